@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrowatt.features.calendar import with_calendar_features
-from morrowatt.operators.blocks import HourBlocks
+from morrowatt.operators.blocks import BLOCK, HourBlocks
 from morrowatt.operators.windows import with_trailing_mean
-from morrowatt.warehouse.marts import DEMAND_COLUMNS
 
 DEMAND_FEATURES = ("lag_48h", "lag_168h", "lag_48h_rel", "lag_168h_rel", "lag_48h_was_off", "lag_168h_was_off")
 
@@ -24,12 +23,6 @@ LEVEL_MIN_HOURS = 150
 LOOK_BACK_HOURS = KNOWN_AFTER_HOURS + WEEK_HOURS - 1
 
 
-def demand_axis(grid: DataFrame, spans: DataFrame, blocks: HourBlocks) -> DataFrame:
-    """The hourly demand columns, spread into ``blocks`` and extended with empty hours to fill ``spans``."""
-    hourly = blocks.resample(grid, spans, {name: F.max(name) for name in DEMAND_COLUMNS})
-    return hourly.withColumn("is_interpolated", F.coalesce("is_interpolated", F.lit(False)))
-
-
 def with_level(hours: DataFrame, blocks: HourBlocks) -> DataFrame:
     """Add ``level_7d``, the mean demand of the last known week, and ``n_hours``, the number of values in it."""
     averaged = with_trailing_mean(
@@ -44,10 +37,10 @@ def with_level(hours: DataFrame, blocks: HourBlocks) -> DataFrame:
     return averaged.withColumn("level_7d", F.when(F.col("n_hours") >= LEVEL_MIN_HOURS, F.col("level_7d")))
 
 
-def demand_features(grid: DataFrame, spans: DataFrame, keys: Sequence[str] = ("zone_id",)) -> DataFrame:
-    """One row per hour of ``spans`` with the demand columns, the level, and the calendar and demand features."""
+def with_demand_features(axis: DataFrame, keys: Sequence[str] = ("zone_id",)) -> DataFrame:
+    """Add the level and the calendar and demand features to series that have a row for every hour."""
     blocks = HourBlocks(keys, before=LOOK_BACK_HOURS)
-    hours = with_calendar_features(demand_axis(grid, spans, blocks))
+    hours = with_calendar_features(blocks.spread(axis).repartition(*keys, BLOCK))
     lags, ratios = {}, {}
     for lag in (KNOWN_AFTER_HOURS, WEEK_HOURS):
         lags[f"lag_{lag}h"] = F.lag("consumption_mw", lag).over(blocks.window)

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from morrowatt.features import table
 from morrowatt.features.calendar import CALENDAR_FEATURES, day_calendar, with_calendar_features
-from morrowatt.features.demand import demand_features
+from morrowatt.features.demand import with_demand_features
 from morrowatt.features.training import TrainingSet, recency_weight, usable_rows
 from morrowatt.features.weather import WEATHER_FEATURES, with_weather_features
 from morrowatt.functions.clock import local_today, start_of_day
-from morrowatt.operators.blocks import every_hour
+from morrowatt.operators.blocks import every_hour, series_spans
 from morrowatt.runtime import materialize
 from morrowatt.sources.lake import SNAPSHOT_TIME, Lake
-from morrowatt.warehouse.marts import ZONE_HOUR, Marts, lake_area_temperature
+from morrowatt.warehouse.marts import ZONE_HOUR, Marts, lake_area_temperature, with_area
 from morrowatt.warehouse.staging import measured_instants
 
 
@@ -42,14 +42,14 @@ def temperature_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day mean, slow average, and heating and cooling degrees for every hour of every zone."""
     lake = Lake(spark, data_dir)
     temperature = materialize(lake_area_temperature(lake), "temperature")
-    spans = _spans_without_grid(lake, temperature)
+    spans = materialize(_spans_without_grid(lake, temperature), "spans")
     return with_weather_features(every_hour(spans), temperature, spans).select(*ZONE_HOUR, *WEATHER_FEATURES)
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lagged demand and the recent weekly level for every hour of every zone."""
     marts = Marts.derive(Lake(spark, data_dir))
-    return demand_features(marts.grid, table.zone_spans(marts)).select(
+    return with_demand_features(table.demand_axis(marts.grid, table.zone_spans(marts))).select(
         *ZONE_HOUR,
         "lag_48h",
         "lag_168h",
@@ -88,5 +88,7 @@ def check_features_complete(spark: SparkSession, data_dir: str, now: datetime =
 
 def _spans_without_grid(lake: Lake, temperature: DataFrame) -> DataFrame:
     """A zone's axis depends only on when it has raw rows, so the hourly grid table need not be built to find it."""
-    instants = measured_instants(lake).withColumnRenamed("date_heure", "hour_utc")
-    return table.zone_spans(Marts(instants, temperature, lake.zones.read()))
+    zones = lake.zones.read()
+    own = with_area(series_spans(measured_instants(lake), ["zone_id"], "date_heure"), zones)
+    ends = own.withColumn("hour_utc", F.explode(F.array("first_hour", "last_hour")))
+    return table.zone_spans(Marts(ends, temperature, zones))

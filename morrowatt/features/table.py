@@ -2,63 +2,79 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrowatt.features.calendar import CALENDAR_FEATURES
-from morrowatt.features.demand import DEMAND_FEATURES, LOOK_BACK_HOURS, demand_axis, demand_features
+from morrowatt.features.demand import DEMAND_FEATURES, LOOK_BACK_HOURS, with_demand_features
 from morrowatt.features.weather import WEATHER_FEATURES, with_weather_features
-from morrowatt.functions.clock import target_day_bounds
-from morrowatt.operators.blocks import HourBlocks, series_spans
-from morrowatt.warehouse.marts import AREA_HOUR, DEMAND_COLUMNS, ZONE_HOUR, Marts, with_area
+from morrowatt.functions.clock import from_hour_number, hour_number, target_day_bounds, utc_hour
+from morrowatt.operators.blocks import every_hour, series_spans
+from morrowatt.runtime import materialize
+from morrowatt.warehouse.marts import AREA_HOUR, DEMAND_COLUMNS, ZONE_HOUR, Marts
 
 FEATURES = (*CALENDAR_FEATURES, *WEATHER_FEATURES, *DEMAND_FEATURES)
 MODEL_INPUTS = (*FEATURES, "level_7d")
 FEATURE_TABLE_COLUMNS = (*ZONE_HOUR, *DEMAND_COLUMNS, "level_7d", *FEATURES)
 
 
-def zone_spans(marts: Marts) -> DataFrame:
-    """Each measured zone's area and the span that covers both its own hours and its area's temperatures."""
-    weather = series_spans(marts.temperature, ["area_id"]).toDF("area_id", "_first", "_last")
+def zone_spans(marts: Marts, *extras: Column) -> DataFrame:
+    """Each measured zone's axis, which covers both its own hours and its area's temperatures.
+
+    ``grid_first`` and ``grid_last`` bound its own hours. ``extras`` are further aggregates over those.
+    """
+    own = utc_hour(F.min("hour_utc")).alias("grid_first"), utc_hour(F.max("hour_utc")).alias("grid_last")
+    axis = {"first_hour": F.least("first_hour", "grid_first"), "last_hour": F.greatest("last_hour", "grid_last")}
     return (
-        with_area(series_spans(marts.grid, ["zone_id"]), marts.zones)
-        .join(weather, "area_id", "left")
-        .select(
-            "zone_id",
-            "area_id",
-            F.least("first_hour", "_first").alias("first_hour"),
-            F.greatest("last_hour", "_last").alias("last_hour"),
-        )
+        marts.grid.groupBy("zone_id", "area_id")
+        .agg(*own, *extras)
+        .join(series_spans(marts.temperature, ["area_id"]), "area_id", "left")
+        .withColumns(axis)
     )
 
 
+def demand_axis(grid: DataFrame, spans: DataFrame) -> DataFrame:
+    """The demand columns of ``grid``, with empty hours added before and after it to fill :func:`zone_spans`."""
+    first, last = hour_number("first_hour"), hour_number("last_hour")
+    margins = [
+        F.struct(from_hour_number(start).alias("first_hour"), from_hour_number(end).alias("last_hour"))
+        for start, end in (
+            (first, F.least(last, hour_number("grid_first") - 1)),
+            (F.greatest(first, hour_number("grid_last") + 1), last),
+        )
+    ]
+    empty = spans.select("zone_id", "area_id", F.inline(F.array(*margins))).where(first <= last)
+    padding = every_hour(empty).select(*ZONE_HOUR, "area_id", F.lit(False).alias("is_interpolated"))
+    return grid.select(*ZONE_HOUR, "area_id", *DEMAND_COLUMNS).unionByName(padding, allowMissingColumns=True)
+
+
 def aligned_series(marts: Marts) -> DataFrame:
     """Demand and temperature on each zone's axis. Future hours have a temperature and no demand."""
-    blocks = HourBlocks(["zone_id"])
-    demand = blocks.gather(demand_axis(marts.grid, zone_spans(marts), blocks))
+    demand = demand_axis(marts.grid, zone_spans(marts))
     return demand.join(marts.temperature, AREA_HOUR, "left").select(*ZONE_HOUR, *DEMAND_COLUMNS, "temperature_c")
 
 
-def build_features(marts: Marts) -> DataFrame:
-    """The target, the level and all features for every hour of every zone's axis. Missing values are null."""
-    spans = zone_spans(marts)
-    hours = demand_features(marts.grid, spans)
+def build_features(marts: Marts, between: tuple[datetime, datetime] | None = None) -> DataFrame:
+    """The target, the level and all features for every hour of every zone's axis. Missing values are null.
+
+    With ``between``, only the rows from its first to its last hour are computed, from only the demand they need.
+    """
+    spans = materialize(zone_spans(marts), "spans")
+    axis = demand_axis(marts.grid, spans)
+    if between is None:
+        hours = with_demand_features(axis)
+    else:
+        first, last = between
+        needed = axis.where(F.col("hour_utc").between(first - timedelta(hours=LOOK_BACK_HOURS), last))
+        hours = with_demand_features(needed).where(F.col("hour_utc").between(first, last))
     return with_weather_features(hours, marts.temperature, spans).select(*FEATURE_TABLE_COLUMNS)
 
 
 def target_day_features(marts: Marts, issue_date: date) -> DataFrame:
-    """The rows of :func:`build_features` for the local day after ``issue_date``, from only the demand they need."""
-    first, last = target_day_bounds(issue_date)
-    since = first - timedelta(hours=LOOK_BACK_HOURS)
-    spans = zone_spans(marts)
-    recent_spans = spans.where((F.col("first_hour") <= last) & (F.col("last_hour") >= since)).withColumns(
-        {"first_hour": F.greatest("first_hour", F.lit(since)), "last_hour": F.least("last_hour", F.lit(last))}
-    )
-    recent = demand_features(marts.grid.where(F.col("hour_utc").between(since, last)), recent_spans)
-    hours = recent.where(F.col("hour_utc").between(first, last))
-    return with_weather_features(hours, marts.temperature, spans).select(*FEATURE_TABLE_COLUMNS)
+    """The feature rows of the local day after ``issue_date``."""
+    return build_features(marts, target_day_bounds(issue_date))
 
 
 def feature_completeness(target_features: DataFrame, zones: DataFrame, issue_date: date) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from morrowatt.operators.pruning import earliest
 from morrowatt.runtime import materialize
 from morrowatt.sources import schemas
 from morrowatt.sources.drift import conform
@@ -48,10 +49,10 @@ def publish(log: Table, submitted: DataFrame, report_dir: str) -> DataFrame:
     report_findings(accepted.where(replaces), report_dir, "published issues replaced by a repair")
 
     new_rows = (
-        submitted.join(accepted.withColumnRenamed("batch_id", "_accepted"), ISSUE)
-        .where(F.col("batch_id").eqNullSafe(F.col("_accepted")))
-        .select(*schemas.FORECAST.names, "batch_id", "was_repair")
+        submitted.select(*schemas.FORECAST.names, "batch_id")
         .distinct()
+        .join(accepted.withColumnRenamed("batch_id", "_accepted"), ISSUE)
+        .where(F.col("batch_id").eqNullSafe(F.col("_accepted")))
     )
     months = log.periods_of(accepted)
     kept = log.read_or_empty(months).join(accepted, ISSUE, "left_anti")
@@ -87,9 +88,8 @@ def freeze(log: Table, grid: DataFrame) -> DataFrame:
     """
     is_open = F.col("actual_mw").isNull() | F.col("benchmark_published_mw").isNull()
     open_rows = log.read_or_empty().where(is_open)
-    earliest = open_rows.agg(F.unix_seconds(F.min("target_hour_utc"))).first()[0]
-    recent = grid.where(F.col("hour_utc") >= F.timestamp_seconds(F.lit(earliest).cast("long")))
+    recent = grid.where(F.col("hour_utc") >= earliest(open_rows, "target_hour_utc"))
     filled = materialize(with_actuals(open_rows, recent).where("is_filled"), "frozen")
-    if earliest is not None:
+    if log.exists():
         log.upsert(filled, LOG_KEY)
     return filled

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from morrowatt.features.demand import demand_features
-from morrowatt.features.table import zone_spans
+from morrowatt.features.demand import with_demand_features
+from morrowatt.features.table import demand_axis, zone_spans
 from morrowatt.forecasts import audit, scoring
 from morrowatt.forecasts.evaluation import evaluate_log
 from morrowatt.forecasts.issuing import TargetDay
@@ -21,7 +21,7 @@ from morrowatt.models.training import ensure_model
 from morrowatt.runtime import concurrently
 from morrowatt.sources import schemas
 from morrowatt.sources.lake import SNAPSHOT_TIME, Lake
-from morrowatt.warehouse.marts import AREA_HOUR, Marts, lake_hourly_grid
+from morrowatt.warehouse.marts import Marts, lake_hourly_grid, with_temperature
 
 
 def predict_day_ahead(
@@ -129,8 +129,8 @@ def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the inputs logged with each issue differ from the values that training sees today."""
     lake = Lake(spark, data_dir)
     marts = Marts.derive(lake)
-    today = demand_features(marts.grid, zone_spans(marts)).join(marts.temperature, AREA_HOUR, "left")
-    return audit.input_shift(lake.forecast_log.read(), today)
+    lagged = with_demand_features(demand_axis(marts.grid, zone_spans(marts)))
+    return audit.input_shift(lake.forecast_log.read(), with_temperature(lagged, marts.temperature))
 
 
 def model_track_record(spark: SparkSession, data_dir: str) -> DataFrame:

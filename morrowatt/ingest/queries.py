@@ -12,9 +12,10 @@ from morrowatt.functions.clock import utc_date, utc_midnight, utc_month, utc_yea
 from morrowatt.ingest import measurements, weather
 from morrowatt.ingest.job import ingest
 from morrowatt.runtime import scratch_folder
-from morrowatt.sources.drift import stack_by_name
+from morrowatt.sources.drift import conform, stack_by_name
 from morrowatt.sources.lake import SNAPSHOT_TIME, Lake
 from morrowatt.sources.payloads import accept_payloads, parse_payloads, rejected_payloads
+from morrowatt.sources.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 
 # What a lake holds before the day's downloads are merged into it.
 STORED_BEFORE_INGEST = ("cities", "grid_realtime", "weather_archive", "weather_forecasts")
@@ -29,6 +30,18 @@ DRIFTING_MEASURES = (
     "stockage_batterie",
     "destockage_batterie",
 )
+MERGED_ROW = struct(
+    row_id=LONG,
+    zone_id=LONG,
+    month=STRING,
+    date_heure=TIMESTAMP,
+    heure=STRING,
+    consommation=DOUBLE,
+    prevision_j1=LONG,
+    eolien=DOUBLE,
+    hydraulique_fil_eau_eclusee=DOUBLE,
+    destockage_batterie=STRING,
+)
 
 
 def ingest_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,18 +67,8 @@ def ingest_realtime(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT
     snapshot = Lake(spark, data_dir)
     lake = snapshot.working_copy("grid_realtime")
     measurements.load_realtime(lake.grid_realtime, snapshot.grid_exports.read(), now, f"{lake.reports_dir}/drift")
-    return lake.grid_realtime.read(numbers=["consommation", "eolien", "hydraulique_fil_eau_eclusee"]).select(
-        "row_id",
-        "zone_id",
-        utc_month("date_heure").alias("month"),
-        "date_heure",
-        "heure",
-        "consommation",
-        "prevision_j1",
-        "eolien",
-        "hydraulique_fil_eau_eclusee",
-        "destockage_batterie",
-    )
+    merged = lake.grid_realtime.read(numbers=[field.name for field in MERGED_ROW if field.dataType == DOUBLE])
+    return conform(merged.withColumn("month", utc_month("date_heure")), MERGED_ROW)
 
 
 def ingest_weather_archive(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -18,13 +18,9 @@ from morrowatt.models.training import train
 from morrowatt.models.zone_models import train_per_zone
 from morrowatt.runtime import concurrently, scratch_folder
 from morrowatt.sources import schemas
-from morrowatt.sources.lake import SNAPSHOT_TIME, Lake
+from morrowatt.sources.lake import SNAPSHOT_LIBRARY_VERSION, SNAPSHOT_SIGNATURE, SNAPSHOT_TIME, Lake
 from morrowatt.warehouse.marts import ZONE_HOUR, Marts, day_before_temperature
 
-# The model code that is taken to be running against a snapshot's recorded runs, unless another is named.
-SNAPSHOT_SIGNATURE = "c93b5e"
-SNAPSHOT_LIBRARY_VERSION = "2.4.1"
-
 
 def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each recorded candidate passes the gate, with every reason for a rejection."""

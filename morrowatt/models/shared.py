@@ -25,7 +25,8 @@ MAX_ROWS_PER_TASK = 2_000_000
 
 def target(spec: ModelSpec) -> Column:
     """What the trees of ``spec`` learn."""
-    return F.col("label" if spec.relative_target else "consumption_mw")
+    lowest, highest = map(F.lit, spec.label_range)
+    return F.greatest(lowest, F.least("label", highest)) if spec.relative_target else F.col("consumption_mw")
 
 
 def row_weight(spec: ModelSpec, newest: datetime | Column) -> Column:

@@ -17,6 +17,9 @@ class ModelSpec:
     """Boosted regression trees with squared error, and what they learn from.
 
     Trees are limited by depth. With the minimum leaf size, six levels give some 40 to 64 leaves.
+
+    Labels are cut off at ``label_range`` for fitting. Real demand stays well inside it, but a zone that reports zeros
+    or the wrong unit gets labels in the hundreds, and under squared error those would spoil the model of every zone.
     """
 
     rounds: int = 600
@@ -27,6 +30,7 @@ class ModelSpec:
     seed: int = 0
     features: tuple[str, ...] = FEATURES
     relative_target: bool = True
+    label_range: tuple[float, float] = (0.0, 3.0)
     recency_half_life_years: float | None = RECENCY_HALF_LIFE_YEARS
 
     def to_json(self) -> str:

@@ -57,16 +57,21 @@ class HourBlocks:
         """Drop the copies."""
         return rows.where(self.owned).drop(BLOCK)
 
-    def resample(self, points: DataFrame, spans: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+    def resample(
+        self, points: DataFrame, spans: DataFrame, aggregates: Mapping[str, Column], interpolate: Sequence[str] = ()
+    ) -> DataFrame:
         """Spread ``points`` and aggregate them into exactly one row for every hour of each series' span.
 
         ``spans`` has one row per series with ``first_hour`` and ``last_hour``, which must enclose its points. Its
         other columns are repeated on all rows of the series. ``aggregates`` must ignore nulls; in an hour without
-        points each is null or its value over no rows.
+        points each is null or its value over no rows. For those named in ``interpolate``, a null between two hours
+        that have a value becomes their mean.
 
         One shuffle serves the aggregation, the filling and later windows. Empty hours never travel through it: only
-        each block's two end hours do, and the holes are filled on the other side.
+        each block's two end hours do, and every hour then brings forth the empty ones that follow it.
         """
+        if interpolate and min(self.before, self.after) < 1:
+            raise ValueError("to interpolate, the blocks must see one hour on each side")
         constants = [name for name in spans.columns if name not in (*self.keys, "first_hour", "last_hour")]
         hourly = (
             self.spread(points)
@@ -76,18 +81,24 @@ class HourBlocks:
             .groupBy(*self.keys, BLOCK, "_hour")
             .agg(*[F.max(c).alias(c) for c in constants], *[value.alias(name) for name, value in aggregates.items()])
         )
+
         in_order = Window.partitionBy(*self.keys, BLOCK).orderBy("_hour")
-        empty_hours_after = F.coalesce(F.lead("_hour").over(in_order) - F.col("_hour") - 1, F.lit(0))
+        hour, step, empty_after = F.col("_hour"), F.col("_step"), F.col("_empty_after")
+        context = {name: F.first(name).over(in_order) for name in constants}
+        context["_empty_before"] = hour - F.lag(hour).over(in_order) - 1
+        context["_empty_after"] = F.coalesce(F.lead(hour).over(in_order) - hour - 1, F.lit(0))
+        values = {name: F.when(step == 0, F.col(name)) for name in aggregates}
+        for name in interpolate:
+            previous, following = f"_previous_{name}", f"_next_{name}"
+            context |= {previous: F.lag(name).over(in_order), following: F.lead(name).over(in_order)}
+            hour_before = F.when(F.col("_empty_before") + empty_after == 0, F.col(previous))
+            hour_before = hour_before.when((step == 1) & (empty_after == 1), F.col(name))
+            values[name] = F.coalesce(values[name], (hour_before + F.col(following)) / 2)
         return (
-            hourly.withColumns({"_empty": empty_hours_after, **{c: F.first(c).over(in_order) for c in constants}})
-            .withColumn("_step", F.explode(F.sequence(F.lit(0), "_empty")))
-            .select(
-                *self.keys,
-                BLOCK,
-                from_hour_number(F.col("_hour") + F.col("_step")).alias(self.time),
-                *constants,
-                *[F.when(F.col("_step") == 0, F.col(name)).alias(name) for name in aggregates],
-            )
+            hourly.withColumns(context)
+            .withColumn("_step", F.explode(F.sequence(F.lit(0), empty_after)))
+            .withColumns({self.time: from_hour_number(hour + step), **values})
+            .select(*self.keys, BLOCK, self.time, *constants, *aggregates)
         )
 
     def _block_of(self, hour: Column) -> Column:
@@ -107,11 +118,10 @@ def every_hour(spans: DataFrame, time: str = "hour_utc") -> DataFrame:
     Spans are cut into pieces that are dealt out before they are expanded. The number of partitions is stated
     because the pieces are small, and would otherwise be merged into one task that then produces every row.
     """
-    partitions = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last = hour_number("last_hour")
     pieces = spans.withColumn("_start", F.explode(F.sequence(hour_number("first_hour"), last, F.lit(BLOCK_HOURS))))
     return (
-        pieces.repartition(partitions)
+        pieces.repartition(spans.sparkSession.sparkContext.defaultParallelism)
         .withColumn("_hour", F.explode(F.sequence("_start", F.least(last, F.col("_start") + BLOCK_HOURS - 1))))
         .select(*spans.columns, from_hour_number("_hour").alias(time))
     )

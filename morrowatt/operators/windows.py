@@ -1,4 +1,4 @@
-"""Interpolation and moving averages over series that :class:`~morrowatt.operators.blocks.HourBlocks` has spread."""
+"""Moving averages over series that :class:`~morrowatt.operators.blocks.HourBlocks` has spread."""
 
 from __future__ import annotations
 
@@ -15,13 +15,6 @@ from morrowatt.operators.blocks import BLOCK, HourBlocks
 MAX_HALF_LIVES_PER_BLOCK = 512
 
 
-def neighbour_mean(value: str, blocks: HourBlocks) -> Column:
-    """The mean of the previous and the next hour of a gap-free series; null unless both have a value."""
-    if min(blocks.before, blocks.after) < 1:
-        raise ValueError("the blocks must see one hour on each side")
-    return (F.lag(value).over(blocks.window) + F.lead(value).over(blocks.window)) / 2
-
-
 def with_trailing_mean(
     rows: DataFrame, blocks: HourBlocks, value: str, *, hours: int, delay: int, mean_as: str, count_as: str
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from morrowatt.functions import metrics
 from morrowatt.functions.clock import local_month, utc_date, utc_month
+from morrowatt.operators.pruning import earliest
 from morrowatt.warehouse.staging import CONSOLIDATED, DEFINITIVE, REAL_TIME
 
 PRODUCTION = ("nuclear_mw", "wind_mw", "solar_mw", "hydro_mw", "gas_mw", "coal_oil_mw", "bioenergy_mw")
@@ -21,7 +22,7 @@ def revision_gaps(history: DataFrame, realtime: DataFrame) -> DataFrame:
         return measured.groupBy("zone_id", "date_heure").agg(F.max_by("consommation", "row_id").alias(name))
 
     # The two overlap by days, while the history spans years: skip it up to the first real-time instant.
-    overlapping = history.where(F.col("date_heure") >= realtime.agg(F.min("date_heure")).scalar())
+    overlapping = history.where(F.col("date_heure") >= earliest(realtime, "date_heure"))
     revised, first_seen = F.avg("history_mw"), F.avg("realtime_mw")
     return (
         last_versions(overlapping, "history_mw")
@@ -55,7 +56,7 @@ def benchmark_by_version(grid: DataFrame) -> DataFrame:
 
 def weather_skill(archive: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The error of the weather forecasts against later observations, per city and days of lead."""
-    verifiable = archive.where(F.col("time_utc") >= forecasts.agg(F.min("time_utc")).scalar())
+    verifiable = archive.where(F.col("time_utc") >= earliest(forecasts, "time_utc"))
     observed = verifiable.distinct().withColumnRenamed("temperature", "observed")
     return (
         forecasts.distinct()

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from morrowatt.forecasts.log import with_actuals
 from morrowatt.models.gate import with_gate
+from morrowatt.models.registry import current_runs, serving_status
 from morrowatt.quality.hourly import quality_gate, zone_faults
 from morrowatt.reporting import analyses, charts
 from morrowatt.reporting.dashboard import dashboard_documents
 from morrowatt.runtime import scratch_folder
-from morrowatt.sources.lake import SNAPSHOT_TIME, Lake
+from morrowatt.sources.lake import SNAPSHOT_LIBRARY_VERSION, SNAPSHOT_SIGNATURE, SNAPSHOT_TIME, Lake
 from morrowatt.sources.reports import write_report
-from morrowatt.warehouse.marts import DEMAND_COLUMNS, Marts, lake_hourly_grid, with_area, with_temperature
+from morrowatt.warehouse.marts import DEMAND_COLUMNS, Marts, lake_hourly_grid, with_temperature
 
 
 def recent_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +58,12 @@ def missing_issue_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_dashboard_data(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Write each zone's dashboard document, and summarize the documents as they were written."""
     lake = Lake(spark, data_dir)
-    marts = Marts.derive(lake, [*DEMAND_COLUMNS, "co2_g_per_kwh"])
+    marts, runs = Marts.derive(lake, [*DEMAND_COLUMNS, "co2_g_per_kwh"]), with_gate(lake.model_runs.read())
     documents = dashboard_documents(
         marts,
         log=with_actuals(lake.forecast_log.read(), marts.grid),
-        runs=with_gate(lake.model_runs.read()),
+        runs=runs,
+        served=serving_status(marts.zones, current_runs(runs), SNAPSHOT_SIGNATURE, SNAPSHOT_LIBRARY_VERSION),
         gate=quality_gate(marts, zone_faults(marts, now)),
         backtest=None,
         now=now,
@@ -112,4 +114,4 @@ def production_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete, how fine-grained and how final each zone's months of hourly data are."""
     marts = Marts.unstored(Lake(spark, data_dir))
-    return analyses.coverage(with_temperature(with_area(marts.grid, marts.zones), marts.temperature))
+    return analyses.coverage(with_temperature(marts.grid, marts.temperature))

@@ -19,8 +19,21 @@ from morrowatt.runtime import concurrently, scratch_folder
 from morrowatt.sources import schemas
 from morrowatt.sources.table import Partitioning, Table, by_month, by_year
 
-# The run time that queries over a snapshot assume unless they are given another.
+# The run time and the running model code that queries over a snapshot assume unless they are given others.
 SNAPSHOT_TIME = datetime(2025, 5, 3, 10, tzinfo=UTC)
+SNAPSHOT_SIGNATURE = "c93b5e"
+SNAPSHOT_LIBRARY_VERSION = "2.4.1"
+
+# The tables that a lake maintains. The others only pass through its landing folder.
+STORED_TABLES = (
+    "zones",
+    "cities",
+    "grid_history",
+    "grid_realtime",
+    "weather_archive",
+    "weather_forecasts",
+    "forecast_log",
+)
 
 BY_ISSUE_MONTH = Partitioning("issue_month", lambda: month_label("issue_date"))
 BY_VINTAGE = Partitioning("issued", lambda: F.col("issued"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from fnmatch import fnmatch
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,19 +25,23 @@ def sorted_list(*fields: ColumnOrName) -> Column:
 def write_report(documents: DataFrame, folder: str, **labels: str) -> DataFrame:
     """Replace the report in ``folder`` and return it as written. Missing values are explicit nulls.
 
-    The manifest, with the schema and any ``labels``, is written last. A report without one is unfinished.
+    The manifest, with the schema and any ``labels``, is written last. A report without one is unfinished. A folder that
+    holds anything but an earlier report is refused, so that a mistyped location destroys nothing.
     """
     spark = documents.sparkSession
+    storage = Storage(spark, folder)
+    if storage.is_file(folder) or not all(fnmatch(name, "part-*.json") for name in storage.names(folder)):
+        raise FileExistsError(f"{folder} holds something other than a report")
     documents.write.mode("overwrite").options(ignoreNullFields=False, timeZone="UTC").json(folder)
     manifest = {"labels": labels, "schema": documents.schema.jsonValue()}
-    Storage(spark, folder).write_note(f"{folder}/{MANIFEST}", manifest)
+    storage.write_note(f"{folder}/{MANIFEST}", manifest)
     return spark.read.schema(documents.schema).json(folder)
 
 
 def read_report(spark: SparkSession, folder: str, **labels: str) -> DataFrame | None:
     """The finished report in ``folder``, provided that it carries the given labels; else ``None``."""
     manifest = Storage(spark, folder).read_note(f"{folder}/{MANIFEST}")
-    if manifest is None or not labels.items() <= manifest["labels"].items():
+    if not manifest or not labels.items() <= manifest["labels"].items():
         return None
     return spark.read.schema(StructType.fromJson(manifest["schema"])).json(folder)
 

@@ -18,6 +18,10 @@ class Storage:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file at ``path``."""
+        return self._files.isFile(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark treats as hidden; none if it is no folder."""
         if not self._files.isDirectory(self._path(folder)):
@@ -42,14 +46,14 @@ class Storage:
             stream.close()
 
     def read_note(self, path: str) -> dict | None:
-        """Read a small JSON file; ``None`` if it is missing or its writer was stopped half-way."""
+        """Read a small JSON file; ``None`` if it is missing, and empty if its writer was stopped half-way."""
         if not self.exists(path):
             return None
         stream = self._files.open(self._path(path))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         except json.JSONDecodeError:
-            return None
+            return {}
         finally:
             stream.close()
 

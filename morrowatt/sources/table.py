@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from morrowatt.functions.clock import utc_month, utc_year
-from morrowatt.sources.drift import conform, read_drifting
+from morrowatt.sources.drift import as_numbers, conform, read_drifting
 from morrowatt.sources.storage import Storage
 
 
@@ -75,7 +75,8 @@ class Table:
     def exists(self) -> bool:
         """Whether the table is stored and no load of it was left unfinished."""
         self._recover()
-        return self._storage.exists(self.path) and self._last_load().get("finished", True)
+        load = self._last_load()
+        return self._storage.exists(self.path) and (load is None or load.get("finished", False))
 
     def periods(self) -> list[str]:
         """The stored partitions."""
@@ -150,8 +151,8 @@ class Table:
             return read_drifting(self.spark, [self._folder(period) for period in wanted], numbers)
         if stored:
             return read_drifting(self.spark, [self._folder(stored[-1])], numbers).where(F.lit(False))
-        if "schema" in self._last_load() and not self._storage.names(self.path):
-            return empty_frame(self.spark, StructType.fromJson(self._last_load()["schema"]))
+        if (load := self._last_load()) and not self._storage.names(self.path):
+            return as_numbers(empty_frame(self.spark, StructType.fromJson(load["schema"])), numbers)
         return self._within(read_drifting(self.spark, [self.path], numbers), periods)
 
     def _within(self, rows: DataFrame, periods: Sequence[str] | None) -> DataFrame:
@@ -167,11 +168,12 @@ class Table:
         return [name.removeprefix(prefix) for name in self._storage.names(folder) if name.startswith(prefix)]
 
     def _require_partitioned(self) -> None:
-        if self._storage.exists(self.path) and not self._last_load() and not self._periods_in(self.path):
+        if self._storage.exists(self.path) and self._last_load() is None and not self._periods_in(self.path):
             raise ValueError(f"{self.path} is not partitioned by {self.partitioning.name}: import it into a lake first")
 
-    def _last_load(self) -> dict:
-        return self._storage.read_note(f"{self._journal}/load.json") or {}
+    def _last_load(self) -> dict | None:
+        """The note on the last load; ``None`` for files that something else has put there."""
+        return self._storage.read_note(f"{self._journal}/load.json")
 
     def _load(self, rows: DataFrame, overwrite_mode: str) -> None:
         self._recover()

@@ -17,6 +17,7 @@ from morrowatt.sources.table import Table, by_month
 from morrowatt.streaming.job import StreamJob, merge_best
 from morrowatt.streaming.measurements import READING, readings
 
+SUBMISSION = [*ISSUE, "batch_id"]
 FIRST_READING = struct(READING, fetched_at=TIMESTAMP)
 SCORED_FORECAST = struct(
     zone_id=LONG,
@@ -56,7 +57,9 @@ class PublishOnce(StreamJob):
             f"{self.folder}/replaced_issues/batch={batch_number}",
             "published issues replaced",
         )
-        self.log.overwrite_periods(submitted.join(winners, [*ISSUE, "batch_id"]))
+        # Only issues whose winner gained rows are written, so values frozen in the log since then are kept.
+        grown = winners.join(submitted.where(F.col("arrived_in") == batch_number), SUBMISSION, "left_semi")
+        self.log.upsert(submitted.join(grown, SUBMISSION), ISSUE, months)
 
     def result(self) -> DataFrame:
         """One row per published issue, with the number of submissions that competed for it."""

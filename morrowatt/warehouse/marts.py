@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from morrowatt.functions.clock import local_date
 from morrowatt.operators.blocks import HourBlocks, series_spans
-from morrowatt.operators.windows import neighbour_mean
 from morrowatt.runtime import concurrently, materialize
 from morrowatt.sources.city_list import with_area_shares
 from morrowatt.sources.lake import Lake
@@ -27,33 +26,25 @@ def hourly_aggregates(measures: Sequence[str] = MEASURES) -> dict[str, Column]:
     return {**means, "n_points": F.count("consumption_mw"), "nature_rank": F.min("nature_rank")}
 
 
-def hourly_grid(
-    versions: DataFrame, spans: DataFrame | None = None, keys: Sequence[str] = ("zone_id",), newest: str | None = None
-) -> DataFrame:
-    """One row per series and hour of its span, which is by default from its first to its last instant.
+def hourly_grid(staged: DataFrame, spans: DataFrame, keys: Sequence[str] = ("zone_id",)) -> DataFrame:
+    """One row for every hour of each series' span, from one row per instant.
 
     A single missing hour of consumption or benchmark becomes the mean of its neighbours: the source skips one hour
     when the clocks go back, and lags need an unbroken series. Longer gaps stay null.
     """
     blocks = HourBlocks(keys, before=1, after=1)
-    if spans is None:
-        spans = series_spans(versions, keys, "ts_utc")
-    points = most_final(versions, keys, newest).withColumnRenamed("ts_utc", "hour_utc")
-    hourly = blocks.resample(points, spans, hourly_aggregates()).withColumns(
-        {"_consumption": neighbour_mean("consumption_mw", blocks), "_benchmark": neighbour_mean("benchmark_mw", blocks)}
-    )
-    filled = {
-        "is_interpolated": F.col("consumption_mw").isNull() & F.col("_consumption").isNotNull(),
-        "consumption_mw": F.coalesce("consumption_mw", "_consumption"),
-        "benchmark_mw": F.coalesce("benchmark_mw", "_benchmark"),
-        "n_points": F.coalesce("n_points", F.lit(0)),
-    }
-    return blocks.gather(hourly).withColumns(filled).drop("_consumption", "_benchmark")
+    points = staged.withColumnRenamed("ts_utc", "hour_utc")
+    hourly = blocks.resample(points, spans, hourly_aggregates(), interpolate=["consumption_mw", "benchmark_mw"])
+    n_points = F.coalesce("n_points", F.lit(0))
+    is_interpolated = (n_points == 0) & F.col("consumption_mw").isNotNull()
+    return blocks.gather(hourly).withColumns({"n_points": n_points, "is_interpolated": is_interpolated})
 
 
-def lake_hourly_grid(lake: Lake) -> DataFrame:
-    """The hourly grid table, without temperatures, straight from a lake's raw measurements."""
-    return hourly_grid(measurement_versions(lake))
+def lake_hourly_grid(lake: Lake, zones: DataFrame | None = None) -> DataFrame:
+    """Each zone's hours from its first to its last raw row; with its ``area_id`` if ``zones`` is given."""
+    versions = measurement_versions(lake)
+    spans = series_spans(versions, ["zone_id"], "ts_utc")
+    return hourly_grid(most_final(versions), spans if zones is None else with_area(spans, zones))
 
 
 def with_area(rows: DataFrame, zones: DataFrame) -> DataFrame:
@@ -62,9 +53,8 @@ def with_area(rows: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def with_temperature(grid: DataFrame, temperature: DataFrame) -> DataFrame:
-    """Swap the ``area_id`` of hourly rows for that area's temperature and whether it is a forecast."""
-    renamed = temperature.withColumnRenamed("is_forecast", "temperature_is_forecast")
-    return grid.join(renamed, AREA_HOUR, "left").drop("area_id")
+    """Add to hourly rows their area's temperature and whether it is a forecast."""
+    return grid.join(temperature.withColumnRenamed("is_forecast", "temperature_is_forecast"), AREA_HOUR, "left")
 
 
 def weighted_by_area(readings: DataFrame, cities: DataFrame, *extras: Column, keys: Sequence[str] = ()) -> DataFrame:
@@ -106,7 +96,10 @@ def day_before_temperature(forecasts: DataFrame, cities: DataFrame) -> DataFrame
 
 @dataclass(frozen=True)
 class Marts:
-    """What features, tests and reports are computed from: both hourly tables and the zones that link them."""
+    """What features, tests and reports are computed from: both hourly tables and the configured zones.
+
+    Within a zone, ``grid`` has a row for every hour from its first to its last, and carries the zone's ``area_id``.
+    """
 
     grid: DataFrame
     temperature: DataFrame
@@ -115,19 +108,21 @@ class Marts:
     @classmethod
     def unstored(cls, lake: Lake) -> Marts:
         """The tables as plans over the raw lake, for a caller that reads each of them once."""
-        return cls(lake_hourly_grid(lake), lake_area_temperature(lake), lake.zones.read())
+        zones = lake.zones.read()
+        return cls(lake_hourly_grid(lake, zones), lake_area_temperature(lake), zones)
 
     @classmethod
     def derive(cls, lake: Lake, grid_columns: Sequence[str] = DEMAND_COLUMNS) -> Marts:
         """Compute the tables into scratch space, with only the named grid columns, when no warehouse is stored."""
+        zones = lake.zones.read()
         grid, temperature = concurrently(
             lake.spark,
             [
-                lambda: materialize(lake_hourly_grid(lake).select(*ZONE_HOUR, *grid_columns), "grid"),
+                lambda: materialize(lake_hourly_grid(lake, zones).select(*ZONE_HOUR, "area_id", *grid_columns), "grid"),
                 lambda: materialize(lake_area_temperature(lake), "temperature"),
             ],
         )
-        return cls(grid, temperature, lake.zones.read())
+        return cls(grid, temperature, zones)
 
     def only(self, zones: DataFrame) -> Marts:
         """The tables as if only the given zones existed."""

@@ -40,14 +40,13 @@ def temperature_as_issued(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse in scratch space and return its hourly grid table."""
-    return build_warehouse(spark, data_dir, scratch_folder(spark, "warehouse")).grid
+    return build_warehouse(spark, data_dir, scratch_folder(spark, "warehouse")).grid.drop("area_id")
 
 
 def refresh_marts_incremental(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Merge the landed downloads, refresh the hourly table and list the hours whose demand or benchmark changed."""
     snapshot = Lake(spark, data_dir)
     lake = snapshot.working_copy()
-    lake.grid_history = snapshot.grid_history
     warehouse = Warehouse(spark, lake.warehouse_dir)
 
     def merge_downloads() -> DataFrame:
@@ -62,7 +61,7 @@ def refresh_marts_incremental(spark: SparkSession, data_dir: str, now: datetime
     is_new = F.col("old").isNull()
     recounted = F.struct("n_points", "is_interpolated") != F.struct("old.n_points", "old.is_interpolated")
     return (
-        warehouse.refresh(lake, instants)
+        warehouse.refresh(snapshot.grid_history, lake.grid_realtime, instants)
         .where(is_new | recounted | moved("consumption_mw") | moved("benchmark_mw"))
         .select(
             *ZONE_HOUR,
