@@ -36,7 +36,7 @@ from morrowatt.warehouse.store import Warehouse, build_warehouse
 logger = logging.getLogger(__name__)
 
 # Failures that an operator can act on. They end the command with a message instead of a traceback.
-EXPECTED_FAILURES = (DataTestsFailed, InvalidCityList, MissingTable, SourcesFailed, UnusableModel)
+EXPECTED_FAILURES = (DataTestsFailed, FileExistsError, InvalidCityList, MissingTable, SourcesFailed, UnusableModel)
 
 
 @dataclass(frozen=True)

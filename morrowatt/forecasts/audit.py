@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrowatt.forecasts.log import ISSUE, TARGET
@@ -74,6 +74,29 @@ def errors_by_time_of_week(log: DataFrame) -> DataFrame:
     )
 
 
+def peak_errors(log: DataFrame) -> DataFrame:
+    """Per issue whose target day is fully measured, how well it foresaw the height and the hour of the day's peak."""
+    target_day = F.date_add("issue_date", 1)
+
+    def peak_hour(value: str) -> Column:
+        return F.min(F.struct(-F.col(value), "target_hour_utc"))["target_hour_utc"]
+
+    return (
+        log.where(local_date("target_hour_utc") == target_day)
+        .groupBy(*ISSUE)
+        .agg(
+            F.count("actual_mw").alias("_measured"),
+            F.max("actual_mw").alias("actual_peak_mw"),
+            F.max("forecast_mw").alias("forecast_peak_mw"),
+            F.try_divide(100 * (F.max("forecast_mw") - F.max("actual_mw")), F.max("actual_mw")).alias("peak_error_pct"),
+            peak_hour("actual_mw").alias("actual_peak_hour"),
+            (hour_number(peak_hour("forecast_mw")) - hour_number(peak_hour("actual_mw"))).alias("hours_late"),
+        )
+        .where(F.col("_measured") == local_day_hours(target_day))
+        .drop("_measured")
+    )
+
+
 def error_quantiles(log: DataFrame) -> DataFrame:
     """Approximate median and tail of the hourly percentage errors of all zones, by method, per month and overall."""
     errors = [metrics.percentage_error(value, "actual_mw").alias(name) for name, value in logged_forecasts().items()]

@@ -114,6 +114,11 @@ def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.errors_by_time_of_week(Lake(spark, data_dir).forecast_log.read())
 
 
+def peak_accuracy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each issue foresaw the height and the hour of the next day's peak, the dashboard's headline figure."""
+    return audit.peak_errors(Lake(spark, data_dir).forecast_log.read())
+
+
 def error_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and tail of the hourly percentage errors across all zones, by method and month."""
     return audit.error_quantiles(Lake(spark, data_dir).forecast_log.read())

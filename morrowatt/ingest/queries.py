@@ -127,6 +127,12 @@ def ingest_cursors(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_
     )
 
 
+def realtime_revision_reach(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """How many days back the downloads revise each zone's stored consumption, and whether its cursor gets there."""
+    lake = Lake(spark, data_dir)
+    return measurements.revision_reach(lake.grid_realtime.read(), lake.grid_exports.read(), now)
+
+
 def read_drifting_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all three measurement tables, with their drifting measures as doubles."""
     lake = Lake(spark, data_dir)

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morrowatt.functions.clock import utc_hour
-from morrowatt.quality import hourly, raw
+from morrowatt.quality import hourly, raw, weather
 from morrowatt.quality.suite import run_suite
 from morrowatt.runtime import scratch_folder
 from morrowatt.sources.drift import stack_by_name
 from morrowatt.sources.lake import SNAPSHOT_TIME, Lake
 from morrowatt.warehouse.marts import DEMAND_COLUMNS, Marts, lake_hourly_grid
-from morrowatt.warehouse.staging import measured_instants, measurement_versions, most_final
+from morrowatt.warehouse.staging import city_temperatures, measured_instants, measurement_versions, most_final
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +74,12 @@ def check_daily_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.disagreeing_days(lake_hourly_grid(Lake(spark, data_dir)))
 
 
+def temperature_gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cities cost their area its temperature, and how many of their readings are filed under a misspelling."""
+    lake = Lake(spark, data_dir)
+    return weather.gap_causes(city_temperatures(lake), lake.cities.read())
+
+
 def zone_quality_gate(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Whether each zone's data allows publishing, so that one bad series does not stop the rest."""
     marts = Marts.unstored(Lake(spark, data_dir))

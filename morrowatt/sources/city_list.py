@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from morrowatt.operators.assertions import null_rows, repeated_values
 from morrowatt.sources import schemas
 
-# RFC 4180 with a header. White space around a name is part of it, and the header must match the schema.
+# RFC 4180 with a header, which must match the schema. White space around a name is part of it, and only an empty
+# field is null: no text that someone could type stands for a missing value.
 CSV_FORMAT = {
     "header": True,
     "encoding": "UTF-8",
@@ -16,7 +17,7 @@ CSV_FORMAT = {
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "nullValue": "\\N",
+    "nullValue": "\0",
     "enforceSchema": False,
     "mode": "FAILFAST",
 }

@@ -43,9 +43,10 @@ def as_numbers(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the columns of ``schema``; those that ``rows`` lacks are null."""
+    """Exactly the columns and types of ``schema``; columns that ``rows`` lacks are null."""
     present = set(rows.columns)
-    return rows.select(*[f.name if f.name in present else F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in present}
+    return rows.withColumns(absent).to(schema)
 
 
 def stack_by_name(frames: Sequence[DataFrame]) -> DataFrame:

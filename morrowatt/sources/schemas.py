@@ -29,12 +29,32 @@ def struct(base: StructType | None = None, /, **columns: DataType) -> StructType
 ZONES = struct(zone_id=LONG, zone_name=STRING, area_id=LONG, min_mw=DOUBLE, max_mw=DOUBLE)
 CITIES = struct(city=STRING, area_id=LONG, request_pos=INT, latitude=DOUBLE, longitude=DOUBLE, weight=DOUBLE)
 
-# Stored measurements are read with their files' own types. A stream must declare the columns that it uses.
+# Stored measurements are read with their files' own types, but a stream must declare its columns: all of a download's,
+# and of the two stored tables those that demand is computed from.
 _MEASUREMENT = struct(row_id=LONG, zone_id=LONG, date_heure=TIMESTAMP, date=STRING, heure=STRING, nature=STRING)
 HISTORY_FEED = struct(_MEASUREMENT, consommation=INT, prevision_j1=INT)
 REALTIME_FEED = struct(_MEASUREMENT, consommation=DOUBLE, prevision_j1=LONG)
 EXPORT_FEED = struct(
-    REALTIME_FEED, consommation=STRING, eolien=STRING, hydraulique_fil_eau_eclusee=STRING, fetched_at=TIMESTAMP
+    _MEASUREMENT,
+    consommation=STRING,
+    prevision_j1=LONG,
+    nucleaire=LONG,
+    eolien=STRING,
+    solaire=LONG,
+    hydraulique=LONG,
+    gaz=LONG,
+    charbon=LONG,
+    fioul=LONG,
+    bioenergies=LONG,
+    ech_physiques=LONG,
+    taux_co2=LONG,
+    ech_comm_allemagne_belgique=STRING,
+    hydraulique_fil_eau_eclusee=STRING,
+    eolien_terrestre=LONG,
+    eolien_offshore=LONG,
+    stockage_batterie=DOUBLE,
+    destockage_batterie=STRING,
+    fetched_at=TIMESTAMP,
 )
 
 WEATHER_ARCHIVE = struct(time_utc=TIMESTAMP, city=STRING, temperature=DOUBLE)

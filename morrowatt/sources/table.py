@@ -2,13 +2,12 @@
 
 Spark replaces a partition by removing the old files and then moving the new ones in. If the new rows were computed
 from the old ones, a stop in between loses data. :meth:`Table.update` therefore writes the new partitions to a journal
-beside the table first, and whoever opens the table next finishes an update that was cut short. One job at a time may
-work on a table.
+beside the table first. While an update is unfinished, readers take those partitions from the journal, and the next
+writer finishes it. Reading never writes; only one job at a time may write to a table.
 """
 
 from __future__ import annotations
 
-import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -18,9 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from morrowatt.functions.clock import utc_month, utc_year
-from morrowatt.sources.drift import as_numbers, conform, read_drifting
+from morrowatt.sources.drift import as_numbers, conform, read_drifting, stack_by_name
 from morrowatt.sources.storage import Storage
 
+# A period's series are dealt into this many groups, so that even a period that fits one task is written by several.
+WRITE_GROUPS = 8
+
 
 class MissingTable(LookupError):
     """The table was never written, or its last rebuild did not finish."""
@@ -49,6 +51,19 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(spark.range(1).select(), schema).where(F.lit(False))
 
 
+@dataclass(frozen=True)
+class _Change:
+    """A journal entry: new rows for some partitions, or for the whole table if ``periods`` is ``None``."""
+
+    folder: str
+    periods: list[str] | None
+    schema: dict
+
+    @property
+    def rows_dir(self) -> str:
+        return f"{self.folder}/rows"
+
+
 class Table:
     """Parquet data at ``path``, sorted by ``order`` within each file. Without a ``schema``, its files may drift.
 
@@ -70,18 +85,18 @@ class Table:
         self.order = order
         self._journal = f"{self.path}.journal"
         self._storage = Storage(spark, path)
-        self._recovery = threading.Lock()
 
     def exists(self) -> bool:
         """Whether the table is stored and no load of it was left unfinished."""
-        self._recover()
         load = self._last_load()
-        return self._storage.exists(self.path) and (load is None or load.get("finished", False))
+        if load is not None and not load.get("finished"):
+            return False
+        return self._storage.exists(self.path) or self._unfinished_change() is not None
 
     def periods(self) -> list[str]:
         """The stored partitions."""
-        self._recover()
-        return self._periods_in(self.path)
+        change = self._unfinished_change()
+        return sorted({*self._periods_in(self.path), *(self._periods_in(change.rows_dir) if change else ())})
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` would fall."""
@@ -91,18 +106,13 @@ class Table:
         """The stored rows, of all partitions or of some. ``numbers`` names drifting columns to read as doubles."""
         if not self.exists():
             raise MissingTable(f"no complete table at {self.path}")
-        if self.schema is None:
-            return self._read_drifting(periods, numbers)
-        if periods is None:
-            return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-        stored = self._periods_in(self.path)
-        if not stored:
-            return self._within(self.read(), periods)
-        folders = [self._folder(period) for period in stored if period in periods]
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        change = self._unfinished_change()
+        if change is None:
+            return self._scan(self.path, periods, numbers)
+        if change.periods is None:
+            return self._scan(change.rows_dir, periods, numbers)
+        unchanged = [p for p in (self.periods() if periods is None else periods) if p not in change.periods]
+        return stack_by_name([self._scan(change.rows_dir, periods, numbers), self._scan(self.path, unchanged, numbers)])
 
     def read_or_empty(self, periods: Sequence[str] | None = None) -> DataFrame:
         """Like :meth:`read`, but a table with a schema that is not stored yet has no rows."""
@@ -114,28 +124,24 @@ class Table:
 
     def overwrite_periods(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, with rows that were not computed from the table."""
-        self._require_partitioned()
         self._load(rows, "dynamic")
 
     def update(self, rows: DataFrame, periods: Sequence[str] | None = None) -> None:
         """Replace the given partitions, or else everything, with rows that may be computed from the table itself.
 
-        Afterwards either all of the change is in place, or none of it. Frames read before must be read again.
+        Afterwards either all of the change is visible, or none of it. Frames read before must be read again.
         """
         if not self.exists():
             self.overwrite(rows)
-            return
-        if periods is not None:
-            if not periods:
-                return
-            self._require_partitioned()
-        entry = f"{self._journal}/update-{uuid.uuid4().hex}"
-        laid_out = self._lay_out(rows)
-        self._write(laid_out, f"{entry}/rows", "static")
-        change = {"periods": periods and list(periods), "schema": laid_out.schema.jsonValue()}
-        self._storage.write_note(f"{entry}/change.json", change)
-        self._apply(entry, change)
-        self._storage.remove(entry)
+        elif periods is None or periods:
+            self._prepare_to_write()
+            laid_out = self._lay_out(rows)
+            details = {"periods": periods and list(periods), "schema": laid_out.schema.jsonValue()}
+            change = _Change(f"{self._journal}/update-{uuid.uuid4().hex}", **details)
+            self._write(laid_out, change.rows_dir, "static")
+            self._storage.write_note(f"{change.folder}/change.json", details)
+            self._apply(change)
+            self._storage.remove(change.folder)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], periods: Sequence[str] | None = None) -> None:
         """Let ``rows`` replace all stored rows with the same keys, rewriting only the partitions they fall into."""
@@ -144,52 +150,66 @@ class Table:
         kept = self.read_or_empty(periods).join(rows.select(*keys).distinct(), list(keys), "left_anti")
         self.update(kept.unionByName(conform(rows, self.schema)), periods)
 
-    def _read_drifting(self, periods: Sequence[str] | None, numbers: Sequence[str]) -> DataFrame:
-        stored = self._periods_in(self.path)
-        wanted = [period for period in stored if periods is None or period in periods]
-        if wanted:
-            return read_drifting(self.spark, [self._folder(period) for period in wanted], numbers)
-        if stored:
-            return read_drifting(self.spark, [self._folder(stored[-1])], numbers).where(F.lit(False))
-        if (load := self._last_load()) and not self._storage.names(self.path):
-            return as_numbers(empty_frame(self.spark, StructType.fromJson(load["schema"])), numbers)
-        return self._within(read_drifting(self.spark, [self.path], numbers), periods)
-
-    def _within(self, rows: DataFrame, periods: Sequence[str] | None) -> DataFrame:
-        return rows if periods is None else rows.where(self.partitioning.period().cast("string").isin(list(periods)))
-
-    def _folder(self, period: str) -> str:
-        return f"{self.path}/{self.partitioning.name}={period}"
+    def _scan(self, root: str, periods: Sequence[str] | None, numbers: Sequence[str]) -> DataFrame:
+        stored = self._periods_in(root)
+        folders = [f"{root}/{self.partitioning.name}={p}" for p in stored if periods is None or p in periods]
+        is_plain = not stored and (self._storage.is_file(root) or self._storage.names(root))
+        if not folders and not is_plain:
+            return as_numbers(empty_frame(self.spark, self.schema or self._known_schema()), numbers)
+        if self.schema is None:
+            rows = read_drifting(self.spark, folders or [root], numbers)
+        else:
+            reader = self.spark.read.schema(self.schema)
+            rows = reader.option("basePath", root).parquet(*folders) if folders else reader.parquet(root)
+            rows = rows.select(*self.schema.names)
+        if is_plain and periods is not None:
+            return rows.where(self.partitioning.period().cast("string").isin(list(periods)))
+        return rows
+
+    def _known_schema(self) -> StructType:
+        load = self._last_load()
+        return StructType.fromJson(load["schema"]) if load else self.spark.read.parquet(self.path).schema
 
-    def _periods_in(self, folder: str) -> list[str]:
+    def _periods_in(self, root: str) -> list[str]:
         if not self.partitioning:
             return []
         prefix = f"{self.partitioning.name}="
-        return [name.removeprefix(prefix) for name in self._storage.names(folder) if name.startswith(prefix)]
-
-    def _require_partitioned(self) -> None:
-        if self._storage.exists(self.path) and self._last_load() is None and not self._periods_in(self.path):
-            raise ValueError(f"{self.path} is not partitioned by {self.partitioning.name}: import it into a lake first")
+        return [name.removeprefix(prefix) for name in self._storage.names(root) if name.startswith(prefix)]
 
     def _last_load(self) -> dict | None:
-        """The note on the last load; ``None`` for files that something else has put there."""
+        """The note on the last load; ``None`` if there was none, even if something else has put files there."""
         return self._storage.read_note(f"{self._journal}/load.json")
 
+    def _unfinished_change(self) -> _Change | None:
+        for name in self._storage.names(self._journal):
+            folder = f"{self._journal}/{name}"
+            if name.startswith("update-") and (details := self._storage.read_note(f"{folder}/change.json")):
+                return _Change(folder, **details)
+        return None
+
+    def _prepare_to_write(self) -> None:
+        """Refuse to touch files that no load has put there, such as a snapshot's, and finish a stopped update."""
+        if self._last_load() is None and (self._storage.is_file(self.path) or self._storage.names(self.path)):
+            raise FileExistsError(f"{self.path} was not written as a table: import it into a lake first")
+        if change := self._unfinished_change():
+            self._apply(change)
+
     def _load(self, rows: DataFrame, overwrite_mode: str) -> None:
-        self._recover()
+        self._prepare_to_write()
         laid_out = self._lay_out(rows)
         self._storage.write_note(f"{self._journal}/load.json", {"finished": False})
         self._write(laid_out, self.path, overwrite_mode)
         self._storage.write_note(f"{self._journal}/load.json", {"finished": True, "schema": rows.schema.jsonValue()})
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Bring each period's rows together. Rebalancing splits a large period over as many tasks as it needs."""
+        """Bring each period's rows together. Rebalancing splits a large group over as many tasks as it needs."""
         if self.schema is not None:
             rows = conform(rows, self.schema)
         if not self.partitioning:
             return rows
-        name = self.partitioning.name
-        return rows.withColumn(name, self.partitioning.period()).hint("rebalance", name)
+        name, group = self.partitioning.name, F.pmod(F.xxhash64(F.lit(0), *self.order[:1]), WRITE_GROUPS)
+        placed = rows.withColumns({name: self.partitioning.period(), "_group": group})
+        return placed.hint("rebalance", name, "_group").drop("_group")
 
     def _write(self, rows: DataFrame, folder: str, overwrite_mode: str) -> None:
         partition = [self.partitioning.name] if self.partitioning else []
@@ -198,21 +218,11 @@ class Table:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(partition).parquet(folder, compression="zstd")
 
-    def _apply(self, entry: str, change: dict) -> None:
-        rows = self.spark.read.schema(StructType.fromJson(change["schema"])).parquet(f"{entry}/rows")
-        if change["periods"] is None:
-            self._write(rows, self.path, "static")
-        else:
-            self._write(rows, self.path, "dynamic")
-            emptied = set(change["periods"]) - set(self._periods_in(f"{entry}/rows"))
-            for period in emptied.intersection(self._periods_in(self.path)):
-                rows.drop(self.partitioning.name).limit(0).write.mode("overwrite").parquet(self._folder(period))
-        self._storage.write_note(f"{entry}/change.json", {})
-
-    def _recover(self) -> None:
-        """Finish an update whose rows reached the journal but perhaps not the table."""
-        with self._recovery:
-            for name in self._storage.names(self._journal):
-                entry = f"{self._journal}/{name}"
-                if name.startswith("update-") and (change := self._storage.read_note(f"{entry}/change.json")):
-                    self._apply(entry, change)
+    def _apply(self, change: _Change) -> None:
+        rows = self.spark.read.schema(StructType.fromJson(change.schema)).parquet(change.rows_dir)
+        self._write(rows, self.path, "static" if change.periods is None else "dynamic")
+        emptied = set(change.periods or ()) - set(self._periods_in(change.rows_dir))
+        for period in emptied.intersection(self._periods_in(self.path)):
+            name = self.partitioning.name
+            rows.drop(name).where(F.lit(False)).write.mode("overwrite").parquet(f"{self.path}/{name}={period}")
+        self._storage.write_note(f"{change.folder}/change.json", {})

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from morrowatt.forecasts.log import ISSUE, LOG_KEY, TARGET, winning_submissions
 from morrowatt.functions.clock import utc_hour
 from morrowatt.functions.metrics import percentage_error
-from morrowatt.ingest.measurements import INSTANT
+from morrowatt.ingest.measurements import INSTANT, readings
 from morrowatt.sources.drift import conform
 from morrowatt.sources.lake import BY_ISSUE_MONTH, forecast_log_at
 from morrowatt.sources.reports import report_findings
 from morrowatt.sources.schemas import DATE, DOUBLE, FORECAST_BATCHES, LONG, TIMESTAMP, struct
 from morrowatt.sources.table import Table, by_month
 from morrowatt.streaming.job import StreamJob, merge_best
-from morrowatt.streaming.measurements import READING, readings
+from morrowatt.streaming.measurements import READING
 
 SUBMISSION = [*ISSUE, "batch_id"]
+SUBMITTED_ROW = struct(FORECAST_BATCHES, arrived_in=LONG)
 FIRST_READING = struct(READING, fetched_at=TIMESTAMP)
 SCORED_FORECAST = struct(
     zone_id=LONG,
@@ -38,7 +39,7 @@ class PublishOnce(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.submitted = Table(spark, f"{folder}/submitted", struct(FORECAST_BATCHES, arrived_in=LONG), BY_ISSUE_MONTH)
+        self.submitted = Table(spark, f"{folder}/submitted", SUBMITTED_ROW, BY_ISSUE_MONTH, LOG_KEY)
         self.log = forecast_log_at(spark, f"{folder}/log")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ class FirstActuals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, log: Table):
         super().__init__(spark, folder)
         self.log = log
-        self.first_readings = Table(spark, f"{folder}/first_readings", FIRST_READING, by_month("date_heure"))
+        self.first_readings = Table(spark, f"{folder}/first_readings", FIRST_READING, by_month("date_heure"), INSTANT)
         self.scores = Table(spark, f"{folder}/scores", SCORED_FORECAST, by_month("target_hour_utc"), TARGET)
 
     def prepare(self, rows: DataFrame) -> DataFrame:

@@ -48,8 +48,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="15 minutes"``."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self.merge).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        writer = stream.writeStream.foreachBatch(lambda rows, number: self.merge(self.prepare(rows), number))
+        return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Process everything that has landed and is not processed yet, then return the result."""

@@ -10,29 +10,20 @@ from pyspark.sql import functions as F
 
 from morrowatt.features.demand import KNOWN_AFTER_HOURS, LOOK_BACK_HOURS, with_level
 from morrowatt.functions.clock import from_hour_number, hour_number, hours_between, utc_hour, utc_month
-from morrowatt.ingest.measurements import INSTANT, LATE_AFTER_HOURS, timestamped
+from morrowatt.ingest.measurements import INSTANT, LATE_AFTER_HOURS, readings, timestamped
 from morrowatt.operators.blocks import HourBlocks, series_spans
 from morrowatt.operators.gaps import activity_runs
 from morrowatt.quality.hourly import STALE_AFTER_HOURS
 from morrowatt.sources.drift import as_numbers, conform
-from morrowatt.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
+from morrowatt.sources.schemas import BOOLEAN, DOUBLE, EXPORT_FEED, INT, LONG, STRING, TIMESTAMP, struct
 from morrowatt.sources.table import Table, by_month
 from morrowatt.streaming.job import StreamJob, merge_best
 from morrowatt.warehouse.marts import ZONE_HOUR, hourly_aggregates
 from morrowatt.warehouse.staging import local_time_matches, type_measurements, version_preference
 
 READING = struct(zone_id=LONG, date_heure=TIMESTAMP, row_id=LONG, consommation=DOUBLE)
-NEWEST_ROW = struct(
-    zone_id=LONG,
-    date_heure=TIMESTAMP,
-    row_id=LONG,
-    fetched_at=TIMESTAMP,
-    consommation=DOUBLE,
-    prevision_j1=LONG,
-    eolien=DOUBLE,
-    hydraulique_fil_eau_eclusee=DOUBLE,
-    clock_agrees=BOOLEAN,
-)
+SENT_AS_TEXT = ("consommation", "eolien", "ech_comm_allemagne_belgique", "hydraulique_fil_eau_eclusee")
+NEWEST_ROW = struct(EXPORT_FEED, **dict.fromkeys(SENT_AS_TEXT, DOUBLE))
 DEMAND = {"consumption_mw": DOUBLE, "benchmark_mw": DOUBLE}
 FINAL_POINT = struct(
     zone_id=LONG, ts_utc=TIMESTAMP, source=STRING, row_id=LONG, nature_rank=INT, local_time_matches=BOOLEAN, **DEMAND
@@ -43,11 +34,6 @@ ACTIVITY_RUN = struct(zone_id=LONG, run_start=TIMESTAMP, run_end=TIMESTAMP)
 SILENCE = struct(zone_id=LONG, silent_from=TIMESTAMP, resumed_at=TIMESTAMP, silent_hours=DOUBLE, severity=STRING)
 
 
-def readings(raw: DataFrame) -> DataFrame:
-    """The raw rows that have a timestamp and a numeric consumption."""
-    return as_numbers(timestamped(raw), ["consommation"]).where(F.col("consommation").isNotNull())
-
-
 class RealtimeUpsert(StreamJob):
     """Keeps one row per zone and instant: that of the newest download, however late an older one lands."""
 
@@ -60,15 +46,14 @@ class RealtimeUpsert(StreamJob):
         self.merge(self.prepare(stored), batch_number=-1)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        typed = as_numbers(timestamped(rows), [field.name for field in NEWEST_ROW if field.dataType == DOUBLE])
-        return conform(typed.withColumn("clock_agrees", local_time_matches().eqNullSafe(True)), NEWEST_ROW)
+        return conform(as_numbers(timestamped(rows), SENT_AS_TEXT), NEWEST_ROW)
 
     def merge(self, batch: DataFrame, batch_number: int) -> None:
-        preference = [F.desc_nulls_last("fetched_at"), F.desc("clock_agrees"), F.desc("row_id")]
+        preference = [F.desc_nulls_last("fetched_at"), local_time_matches().eqNullSafe(True).desc(), F.desc("row_id")]
         merge_best(self.table, batch, INSTANT, preference)
 
     def result(self) -> DataFrame:
-        return self.table.read_or_empty().drop("clock_agrees")
+        return self.table.read_or_empty()
 
 
 class HourlyConsumption(StreamJob):
@@ -76,7 +61,7 @@ class HourlyConsumption(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.points = Table(spark, f"{folder}/points", FINAL_POINT, by_month("ts_utc"))
+        self.points = Table(spark, f"{folder}/points", FINAL_POINT, by_month("ts_utc"), ["zone_id", "ts_utc"])
         self.hours = Table(spark, f"{folder}/hours", DEMAND_HOUR, by_month("hour_utc"), ZONE_HOUR)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -97,7 +82,7 @@ class RollingLevel(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.points = Table(spark, f"{folder}/points", READING, by_month("date_heure"))
+        self.points = Table(spark, f"{folder}/points", READING, by_month("date_heure"), INSTANT)
         self.levels = Table(spark, f"{folder}/levels", LEVEL, by_month("hour_utc"), ZONE_HOUR)
 
     def prepare(self, rows: DataFrame) -> DataFrame:

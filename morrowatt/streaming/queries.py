@@ -24,7 +24,8 @@ def stream_realtime_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         [lambda: replay(lake.grid_exports, schemas.EXPORT_FEED, "row_id"), lambda: job.seed(lake.grid_realtime.read())],
     )
-    return job.drain(downloads)
+    measures = ("consommation", "prevision_j1", "eolien", "hydraulique_fil_eau_eclusee")
+    return job.drain(downloads).select("zone_id", "date_heure", "row_id", "fetched_at", *measures)
 
 
 def stream_hourly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ class AreaTemperature(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, cities: DataFrame):
         super().__init__(spark, folder)
         self.cities = cities
-        self.readings = Table(spark, f"{folder}/readings", CITY_READING, by_month("hour_utc"))
+        self.readings = Table(spark, f"{folder}/readings", CITY_READING, by_month("hour_utc"), ["city", "hour_utc"])
         self.temperature = Table(spark, f"{folder}/temperature", TEMPERATURE_HOURLY, by_month("hour_utc"), AREA_HOUR)
 
     def prepare(self, rows: DataFrame) -> DataFrame:

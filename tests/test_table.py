@@ -58,17 +58,21 @@ def test_an_update_that_stops_while_computing_changes_nothing(spark, table):
     assert rows(open_table(spark, table.path).read()) == STORED
 
 
-def test_an_update_that_stops_after_losing_a_partition_is_finished_by_the_next_reader(spark, table, monkeypatch):
-    def stop_half_way(entry, change):
+@pytest.mark.parametrize("periods", [["2025-02"], None])
+def test_an_update_that_stops_after_losing_a_partition_loses_nothing(spark, table, monkeypatch, periods):
+    def stop_half_way(change):
         frame(spark, [], SCHEMA).write.mode("overwrite").parquet(f"{table.path}/month=2025-02")
         raise Stop
 
     monkeypatch.setattr(table, "_apply", stop_half_way)
     with pytest.raises(Stop):
-        table.upsert(frame(spark, [(FEBRUARY, 20)], SCHEMA), ["ts"])
+        table.update(table.read(periods).replace(2, 20), periods)
 
-    reopened = open_table(spark, table.path)
+    reopened, files = open_table(spark, table.path), data_files(table.path)
     assert rows(reopened.read()) == [(JANUARY, 1), (FEBRUARY, 20), (LATE_FEBRUARY, 3)]
+    assert data_files(table.path) == files
+    reopened.upsert(frame(spark, [(JANUARY, 10)], SCHEMA), ["ts"])
+    assert rows(spark.read.parquet(table.path), "ts", "value") == [(JANUARY, 10), (FEBRUARY, 20), (LATE_FEBRUARY, 3)]
     reopened.upsert(frame(spark, [(FEBRUARY, 21)], SCHEMA), ["ts"])
     assert (FEBRUARY, 21) in rows(open_table(spark, table.path).read())
 
@@ -94,6 +98,6 @@ def test_a_plain_file_can_be_read_by_period_but_not_updated(spark, tmp_path):
     pq.write_table(frame(spark, STORED, SCHEMA).toArrow(), path)
     plain = open_table(spark, path)
     assert rows(plain.read(["2025-01"])) == [(JANUARY, 1)]
-    with pytest.raises(ValueError, match="not partitioned"):
+    with pytest.raises(FileExistsError, match="import it"):
         plain.upsert(frame(spark, [(MARCH, 4)], SCHEMA), ["ts"])
     assert list(tmp_path.iterdir()) == [path]
