@@ -8,7 +8,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from morrowatt.catalog import all_queries, run_query
 from morrowatt.forecasts.evaluation import evaluate
@@ -41,7 +42,7 @@ EXPECTED_FAILURES = (DataTestsFailed, FileExistsError, InvalidCityList, MissingT
 
 @dataclass(frozen=True)
 class Commands:
-    """The commands, bound to a session and to the parsed options."""
+    """The commands, bound to a session and to the parsed options. The first rows of what they return are shown."""
 
     spark: SparkSession
     lake: Lake
@@ -84,59 +85,64 @@ class Commands:
         report_dir = f"{self.lake.reports_dir}/data_tests"
         run_suite(self.lake, self._marts, self.options.now, report_dir, self.options.freshness).raise_on_failure()
 
-    def backtest(self) -> None:
+    def backtest(self) -> DataFrame:
         """Train before a date, score everything after it and write the report."""
         options, report_dir = self.options, f"{self.lake.reports_dir}/backtest"
-        backtest(self._marts, self._spec, options.now, report_dir, start=options.start, if_stale=options.if_stale)
+        switches = {"start": options.start, "if_stale": options.if_stale}
+        return backtest(self._marts, self._spec, options.now, report_dir, **switches).select("zone_id", "overall.*")
 
-    def train(self) -> None:
+    def train(self) -> DataFrame | None:
         """Train a candidate and promote it where it passes the gate. Fails if no zone has a model afterwards."""
-        options, registry = self.options, self._registry
-        train(self._marts, registry, self._spec, options.now, self.lake.reports_dir, if_stale=options.if_stale)
+        options, registry, reports = self.options, self._registry, self.lake.reports_dir
+        outcome = train(self._marts, registry, self._spec, options.now, reports, if_stale=options.if_stale)
         if registry.current.read().isEmpty():
             raise UnusableModel("no zone has a promoted model")
+        return outcome
 
-    def predict(self) -> None:
+    def predict(self) -> DataFrame:
         """Forecast the day after the issue date and add it to the log."""
         options, lake = self.options, self.lake
         inputs = self._marts, self._registry, self._spec, lake.forecast_log
-        predict(*inputs, options.now, lake.reports_dir, issue_date=options.date, replace=options.replace)
+        return predict(*inputs, options.now, lake.reports_dir, issue_date=options.date, replace=options.replace)
 
-    def publish(self) -> None:
+    def publish(self) -> DataFrame:
         """Add the forecasts that were handed in through the landing folder to the log."""
         submitted = Lake(self.spark, self.options.landing or self.lake.landing_dir).forecast_batches.read()
-        publish(self.lake.forecast_log, submitted, f"{self.lake.reports_dir}/replaced_issues")
+        return publish(self.lake.forecast_log, submitted, f"{self.lake.reports_dir}/replaced_issues")
 
-    def evaluate(self) -> None:
+    def evaluate(self) -> DataFrame:
         """Freeze measured values in the log and write the live scores."""
-        lake = self.lake
-        evaluate(self.spark, lake.forecast_log.path, lake.warehouse_dir, f"{lake.reports_dir}/live", self.options.now)
+        lake, report_dir = self.lake, f"{self.lake.reports_dir}/live"
+        report = evaluate(self.spark, lake.forecast_log.path, lake.warehouse_dir, report_dir, self.options.now)
+        return report.select("zone_id", F.inline("trailing"))
 
     def dashboard(self) -> None:
         """Write each zone's dashboard document."""
         output_dir = self.options.out or self.lake.dashboard_dir
         publish_dashboard(self.spark, self.lake.folder, output_dir, self.options.now, spec=self._spec)
 
-    def intraday(self) -> None:
+    def intraday(self) -> DataFrame:
         """Merge real-time downloads and refresh only the hours that they change."""
-        run_intraday(self.spark, self.lake.folder, self.options.now, landing_dir=self.options.landing)
+        return run_intraday(self.spark, self.lake.folder, self.options.now, landing_dir=self.options.landing)
 
-    def daily(self) -> None:
+    def daily(self) -> DataFrame:
         """Ingest, rebuild, test, forecast, evaluate and write the dashboard."""
-        run_daily(self.spark, self.lake.folder, self.options.now, landing_dir=self.options.landing, spec=self._spec)
+        options = self.options
+        return run_daily(self.spark, options.lake, options.now, landing_dir=options.landing, spec=self._spec)
 
-    def weekly(self) -> None:
+    def weekly(self) -> DataFrame:
         """Reload the history, rebuild, test, backtest and retrain."""
-        run_weekly(self.spark, self.lake.folder, self.options.now, landing_dir=self.options.landing, spec=self._spec)
+        options = self.options
+        return run_weekly(self.spark, options.lake, options.now, landing_dir=options.landing, spec=self._spec)
 
-    def query(self) -> None:
-        """Run a ready-made query over the folder, and show or save its result."""
+    def query(self) -> DataFrame:
+        """Run a ready-made query over the folder, and save its result if asked to."""
         options = self.options
         result = run_query(options.name, self.spark, options.lake, now=options.now, spec=self._spec)
-        if options.out:
-            result.write.parquet(options.out)
-        else:
-            result.show(truncate=False)
+        if not options.out:
+            return result
+        result.write.parquet(options.out)
+        return self.spark.read.parquet(options.out)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -186,10 +192,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("morrowatt").setLevel(logging.INFO)
     spark = spark or build_session()
     try:
-        options.run(Commands(spark, Lake(spark, options.lake), options))
+        outcome = options.run(Commands(spark, Lake(spark, options.lake), options))
     except EXPECTED_FAILURES as failure:
         logger.error("%s", failure)
         return 1
+    if outcome is not None:
+        outcome.show(truncate=False)
     return 0
 
 

@@ -6,6 +6,7 @@ hours old. Lags count elapsed hours, whatever the local clock does.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ KNOWN_AFTER_HOURS = 48
 WEEK_HOURS = 168
 LEVEL_MIN_HOURS = 150
 LOOK_BACK_HOURS = KNOWN_AFTER_HOURS + WEEK_HOURS - 1
+LOOK_BACK_DAYS = math.ceil(LOOK_BACK_HOURS / 24)
 
 
 def with_level(hours: DataFrame, blocks: HourBlocks) -> DataFrame:

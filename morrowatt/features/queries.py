@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morrowatt.features import table
 from morrowatt.features.calendar import CALENDAR_FEATURES, day_calendar, with_calendar_features
-from morrowatt.features.demand import with_demand_features
+from morrowatt.features.demand import LOOK_BACK_HOURS, with_demand_features
 from morrowatt.features.training import TrainingSet, recency_weight, usable_rows
 from morrowatt.features.weather import WEATHER_FEATURES, with_weather_features
-from morrowatt.functions.clock import local_today, start_of_day
+from morrowatt.functions.clock import local_today, start_of_day, target_day_bounds
 from morrowatt.operators.blocks import every_hour, series_spans
 from morrowatt.runtime import materialize
 from morrowatt.sources.lake import SNAPSHOT_TIME, Lake
@@ -82,7 +82,9 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_features_complete(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Whether each zone has every model input for tomorrow, and which ones it lacks."""
-    marts, issue_date = Marts.derive(Lake(spark, data_dir)), local_today(now)
+    issue_date = local_today(now)
+    look_back_start = target_day_bounds(issue_date)[0] - timedelta(hours=LOOK_BACK_HOURS)
+    marts = Marts.derive(Lake(spark, data_dir), since=F.lit(look_back_start))
     return table.feature_completeness(table.target_day_features(marts, issue_date), marts.zones, issue_date)
 
 

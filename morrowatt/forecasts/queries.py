@@ -7,17 +7,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from morrowatt.features.demand import with_demand_features
+from morrowatt.features.demand import LOOK_BACK_HOURS, with_demand_features
 from morrowatt.features.table import demand_axis, zone_spans
 from morrowatt.forecasts import audit, scoring
 from morrowatt.forecasts.evaluation import evaluate_log
 from morrowatt.forecasts.issuing import TargetDay
 from morrowatt.forecasts.log import FROZEN_FROM, LOG_KEY, freeze, publish, with_actuals
-from morrowatt.functions.clock import local_month, local_today
+from morrowatt.functions.clock import from_hour_number, hour_number, local_month, local_today
 from morrowatt.models.gate import with_gate
 from morrowatt.models.registry import Registry
 from morrowatt.models.spec import QUICK_SPEC, ModelSpec
 from morrowatt.models.training import ensure_model
+from morrowatt.operators.pruning import earliest
 from morrowatt.runtime import concurrently
 from morrowatt.sources import schemas
 from morrowatt.sources.lake import SNAPSHOT_TIME, Lake
@@ -54,7 +55,7 @@ def freeze_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freeze the measured values in the log and return the whole log, marking the rows that gained their actual."""
     snapshot = Lake(spark, data_dir)
     log = snapshot.working_copy("forecast_log").forecast_log
-    filled = freeze(log, lake_hourly_grid(snapshot))
+    filled = freeze(log, _logged_hours(snapshot))
     return (
         log.read()
         .join(filled.select(*LOG_KEY, "newly_frozen"), LOG_KEY, "left")
@@ -67,14 +68,14 @@ def evaluate_forecasts(spark: SparkSession, data_dir: str, now: datetime = SNAPS
     """Run the evaluation job and return the scores of each fully measured day from its report."""
     snapshot = Lake(spark, data_dir)
     lake = snapshot.working_copy("forecast_log")
-    report = evaluate_log(lake.forecast_log, lake_hourly_grid(snapshot), f"{lake.reports_dir}/live", now)
+    report = evaluate_log(lake.forecast_log, _logged_hours(snapshot), f"{lake.reports_dir}/live", now)
     return report.select("zone_id", F.inline("days"))
 
 
 def trailing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's live error over its last 7, last 30 and all scored days."""
     lake = Lake(spark, data_dir)
-    days = scoring.scored_days(with_actuals(lake.forecast_log.read(), lake_hourly_grid(lake)))
+    days = scoring.scored_days(with_actuals(lake.forecast_log.read(), _logged_hours(lake)))
     return scoring.track_records(days).select("zone_id", F.inline("trailing"))
 
 
@@ -127,13 +128,14 @@ def error_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def frozen_versus_revised_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the track record would shift if frozen actuals were replaced by consolidated ones."""
     lake = Lake(spark, data_dir)
-    return audit.revision_effect(lake.forecast_log.read(), lake_hourly_grid(lake))
+    return audit.revision_effect(lake.forecast_log.read(), _logged_hours(lake))
 
 
 def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the inputs logged with each issue differ from the values that training sees today."""
     lake = Lake(spark, data_dir)
-    marts = Marts.derive(lake)
+    first_target = hour_number(earliest(lake.forecast_log.read(), "target_hour_utc"))
+    marts = Marts.derive(lake, since=from_hour_number(first_target - LOOK_BACK_HOURS))
     lagged = with_demand_features(demand_axis(marts.grid, zone_spans(marts)))
     return audit.input_shift(lake.forecast_log.read(), with_temperature(lagged, marts.temperature))
 
@@ -144,5 +146,10 @@ def model_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.version_track_record(lake.forecast_log.read(), with_gate(lake.model_runs.read()))
 
 
+def _logged_hours(lake: Lake) -> DataFrame:
+    """The hourly grid table from the log's first target hour on. The log spans months, the history years."""
+    return lake_hourly_grid(lake, since=earliest(lake.forecast_log.read(), "target_hour_utc"))
+
+
 def _scored_rows(lake: Lake) -> DataFrame:
-    return scoring.against_current_demand(lake.forecast_log.read(), lake_hourly_grid(lake))
+    return scoring.against_current_demand(lake.forecast_log.read(), _logged_hours(lake))

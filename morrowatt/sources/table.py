@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from morrowatt.functions.clock import utc_month, utc_year
+from morrowatt.functions.clock import utc_date, utc_month, utc_year
 from morrowatt.sources.drift import as_numbers, conform, read_drifting, stack_by_name
 from morrowatt.sources.storage import Storage
 
@@ -46,6 +46,11 @@ def by_month(time: str) -> Partitioning:
     return Partitioning("month", lambda: utc_month(time))
 
 
+def by_day(time: str) -> Partitioning:
+    """One partition per UTC day of a timestamp."""
+    return Partitioning("day", lambda: utc_date(time))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
     return conform(spark.range(1).select(), schema).where(F.lit(False))
@@ -102,6 +107,10 @@ class Table:
         """The partitions into which ``rows`` would fall."""
         return sorted(row[0] for row in rows.select(self.partitioning.period().cast("string")).distinct().collect())
 
+    def within(self, rows: DataFrame, periods: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` that would fall into the given partitions."""
+        return rows.where(self.partitioning.period().cast("string").isin(list(periods)))
+
     def read(self, periods: Sequence[str] | None = None, numbers: Sequence[str] = ()) -> DataFrame:
         """The stored rows, of all partitions or of some. ``numbers`` names drifting columns to read as doubles."""
         if not self.exists():
@@ -162,9 +171,7 @@ class Table:
             reader = self.spark.read.schema(self.schema)
             rows = reader.option("basePath", root).parquet(*folders) if folders else reader.parquet(root)
             rows = rows.select(*self.schema.names)
-        if is_plain and periods is not None:
-            return rows.where(self.partitioning.period().cast("string").isin(list(periods)))
-        return rows
+        return self.within(rows, periods) if is_plain and periods is not None else rows
 
     def _known_schema(self) -> StructType:
         load = self._last_load()

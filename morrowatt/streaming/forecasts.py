@@ -14,7 +14,7 @@ from morrowatt.sources.lake import BY_ISSUE_MONTH, forecast_log_at
 from morrowatt.sources.reports import report_findings
 from morrowatt.sources.schemas import DATE, DOUBLE, FORECAST_BATCHES, LONG, TIMESTAMP, struct
 from morrowatt.sources.table import Table, by_month
-from morrowatt.streaming.job import StreamJob, merge_best
+from morrowatt.streaming.job import PartitionBy, StreamJob, merge_best
 from morrowatt.streaming.measurements import READING
 
 SUBMISSION = [*ISSUE, "batch_id"]
@@ -80,19 +80,19 @@ class PublishOnce(StreamJob):
 class FirstActuals(StreamJob):
     """Scores the log's open forecasts by the earliest download that measured their hour, whenever it lands."""
 
-    def __init__(self, spark: SparkSession, folder: str, log: Table):
+    def __init__(self, spark: SparkSession, folder: str, log: Table, partition_by: PartitionBy = by_month):
         super().__init__(spark, folder)
         self.log = log
-        self.first_readings = Table(spark, f"{folder}/first_readings", FIRST_READING, by_month("date_heure"), INSTANT)
-        self.scores = Table(spark, f"{folder}/scores", SCORED_FORECAST, by_month("target_hour_utc"), TARGET)
+        self.readings = Table(spark, f"{folder}/readings", FIRST_READING, partition_by("date_heure"), INSTANT)
+        self.scores = Table(spark, f"{folder}/scores", SCORED_FORECAST, partition_by("target_hour_utc"), TARGET)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return conform(readings(rows), FIRST_READING)
 
     def merge(self, batch: DataFrame, batch_number: int) -> None:
-        months = merge_best(self.first_readings, batch, INSTANT, ["fetched_at", F.desc("row_id")])
+        periods = merge_best(self.readings, batch, INSTANT, ["fetched_at", F.desc("row_id")])
         frozen = (
-            self.first_readings.read(months)
+            self.readings.read(periods)
             .groupBy("zone_id", utc_hour("date_heure").alias("target_hour_utc"), "fetched_at")
             .agg(F.avg("consommation").alias("actual_mw"))
             .groupBy(*TARGET)

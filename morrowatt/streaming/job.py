@@ -4,13 +4,16 @@ Revisions arrive months late, so no watermark is safe: it would either drop them
 store. Each job keeps its state in partitioned Parquet tables instead, and merges every micro-batch into the partitions
 that it touches. All merges are idempotent and ignore the order of arrival. Spark repeats the batch that was running
 when a job stopped, and that is all the recovery there is to do.
+
+A batch costs as much as the partitions it touches. Jobs with a ``partition_by`` argument use months by default, which
+suits backfills and daily triggers; give a live feed with frequent triggers :func:`~morrowatt.sources.table.by_day`.
 """
 
 from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +24,9 @@ from morrowatt.operators.ranking import first_per_key
 from morrowatt.runtime import scratch_folder
 from morrowatt.sources.drift import conform
 from morrowatt.sources.storage import Storage
-from morrowatt.sources.table import Table
+from morrowatt.sources.table import Partitioning, Table
+
+PartitionBy = Callable[[str], Partitioning]
 
 REPLAY_BATCHES = 3
 REPLAY_FILE_BYTES = 8 * 2**20

@@ -8,8 +8,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from morrowatt.features.demand import KNOWN_AFTER_HOURS, LOOK_BACK_HOURS, with_level
-from morrowatt.functions.clock import from_hour_number, hour_number, hours_between, utc_hour, utc_month
+from morrowatt.features.demand import KNOWN_AFTER_HOURS, LOOK_BACK_DAYS, LOOK_BACK_HOURS, with_level
+from morrowatt.functions.clock import from_hour_number, hour_number, hours_between, utc_date, utc_hour, utc_midnight
 from morrowatt.ingest.measurements import INSTANT, LATE_AFTER_HOURS, readings, timestamped
 from morrowatt.operators.blocks import HourBlocks, series_spans
 from morrowatt.operators.gaps import activity_runs
@@ -17,7 +17,7 @@ from morrowatt.quality.hourly import STALE_AFTER_HOURS
 from morrowatt.sources.drift import as_numbers, conform
 from morrowatt.sources.schemas import BOOLEAN, DOUBLE, EXPORT_FEED, INT, LONG, STRING, TIMESTAMP, struct
 from morrowatt.sources.table import Table, by_month
-from morrowatt.streaming.job import StreamJob, merge_best
+from morrowatt.streaming.job import PartitionBy, StreamJob, merge_best
 from morrowatt.warehouse.marts import ZONE_HOUR, hourly_aggregates
 from morrowatt.warehouse.staging import local_time_matches, type_measurements, version_preference
 
@@ -37,9 +37,9 @@ SILENCE = struct(zone_id=LONG, silent_from=TIMESTAMP, resumed_at=TIMESTAMP, sile
 class RealtimeUpsert(StreamJob):
     """Keeps one row per zone and instant: that of the newest download, however late an older one lands."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, partition_by: PartitionBy = by_month):
         super().__init__(spark, folder)
-        self.table = Table(spark, f"{folder}/realtime", NEWEST_ROW, by_month("date_heure"), INSTANT)
+        self.table = Table(spark, f"{folder}/realtime", NEWEST_ROW, partition_by("date_heure"), INSTANT)
 
     def seed(self, stored: DataFrame) -> None:
         """Start from rows loaded earlier. Those without a ``fetched_at`` are older than any download."""
@@ -59,17 +59,17 @@ class RealtimeUpsert(StreamJob):
 class HourlyConsumption(StreamJob):
     """Keeps hourly means of the most final version of each instant. Input rows name their ``source``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, partition_by: PartitionBy = by_month):
         super().__init__(spark, folder)
-        self.points = Table(spark, f"{folder}/points", FINAL_POINT, by_month("ts_utc"), ["zone_id", "ts_utc"])
-        self.hours = Table(spark, f"{folder}/hours", DEMAND_HOUR, by_month("hour_utc"), ZONE_HOUR)
+        self.points = Table(spark, f"{folder}/points", FINAL_POINT, partition_by("ts_utc"), ["zone_id", "ts_utc"])
+        self.hours = Table(spark, f"{folder}/hours", DEMAND_HOUR, partition_by("hour_utc"), ZONE_HOUR)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return conform(type_measurements(rows, F.col("source")), FINAL_POINT)
 
     def merge(self, batch: DataFrame, batch_number: int) -> None:
-        months = merge_best(self.points, batch, ["zone_id", "ts_utc"], version_preference())
-        hours = self.points.read(months).groupBy("zone_id", utc_hour("ts_utc").alias("hour_utc"))
+        periods = merge_best(self.points, batch, ["zone_id", "ts_utc"], version_preference())
+        hours = self.points.read(periods).groupBy("zone_id", utc_hour("ts_utc").alias("hour_utc"))
         aggregates = [value.alias(name) for name, value in hourly_aggregates(list(DEMAND)).items()]
         self.hours.overwrite_periods(hours.agg(*aggregates))
 
@@ -80,26 +80,29 @@ class HourlyConsumption(StreamJob):
 class RollingLevel(StreamJob):
     """Keeps each zone's seven-day demand level, correcting every hour whose week a late row falls into."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, partition_by: PartitionBy = by_month):
         super().__init__(spark, folder)
-        self.points = Table(spark, f"{folder}/points", READING, by_month("date_heure"), INSTANT)
-        self.levels = Table(spark, f"{folder}/levels", LEVEL, by_month("hour_utc"), ZONE_HOUR)
+        self.points = Table(spark, f"{folder}/points", READING, partition_by("date_heure"), INSTANT)
+        self.levels = Table(spark, f"{folder}/levels", LEVEL, partition_by("hour_utc"), ZONE_HOUR)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return conform(readings(rows), READING)
 
     def merge(self, batch: DataFrame, batch_number: int) -> None:
         merge_best(self.points, batch, INSTANT, [F.desc("row_id")])
-        reach = [from_hour_number(hour_number("date_heure") + later) for later in (KNOWN_AFTER_HOURS, LOOK_BACK_HOURS)]
-        months = self.levels.periods_of(batch.select(F.explode(F.array(*reach)).alias("hour_utc")))
-        points = self.points.read([*months, *map(_month_before, months)]).withColumnRenamed("date_heure", "hour_utc")
+        days = batch.select(utc_date("date_heure").alias("day")).distinct()
+        reach = F.sequence(F.date_add("day", KNOWN_AFTER_HOURS // 24), F.date_add("day", LOOK_BACK_DAYS))
+        reached = days.select(F.explode(reach).alias("day")).select(utc_midnight("day").alias("hour_utc"))
+        affected = self.levels.periods_of(reached)
+        needed = {earlier for period in affected for earlier in _with_look_back(period)}
+        points = self.points.read(sorted(needed)).withColumnRenamed("date_heure", "hour_utc")
 
         blocks = HourBlocks(["zone_id"], before=LOOK_BACK_HOURS)
         last_level = from_hour_number(hour_number("last_hour") + LOOK_BACK_HOURS)
         spans = series_spans(points, ["zone_id"]).withColumn("last_hour", last_level)
         hours = blocks.resample(points, spans, {"consumption_mw": F.avg("consommation")})
         levels = blocks.gather(with_level(hours, blocks)).where(F.col("level_7d").isNotNull())
-        self.levels.overwrite_periods(levels.where(utc_month("hour_utc").isin(months)))
+        self.levels.overwrite_periods(self.levels.within(levels, affected))
 
     def result(self) -> DataFrame:
         return self.levels.read_or_empty()
@@ -139,6 +142,7 @@ class FeedSilences(StreamJob):
         return self.silences.read_or_empty()
 
 
-def _month_before(month: str) -> str:
-    first_day = date.fromisoformat(f"{month}-01")
-    return f"{first_day - timedelta(days=1):%Y-%m}"
+def _with_look_back(period: str) -> set[str]:
+    """A year, month or day, and the earlier ones that hold the look-back of its first hour."""
+    first_day = date.fromisoformat(f"{period}-01-01"[:10])
+    return {(first_day - timedelta(days=back)).isoformat()[: len(period)] for back in range(LOOK_BACK_DAYS + 1)}

@@ -11,7 +11,7 @@ from morrowatt.runtime import materialize
 from morrowatt.sources.payloads import accept_payloads
 from morrowatt.sources.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
 from morrowatt.sources.table import Table, by_month, by_year
-from morrowatt.streaming.job import StreamJob, merge_best
+from morrowatt.streaming.job import PartitionBy, StreamJob, merge_best
 from morrowatt.warehouse.marts import AREA_HOUR, area_temperature
 from morrowatt.warehouse.store import TEMPERATURE_HOURLY
 
@@ -25,11 +25,12 @@ SMOOTHED = struct(OBSERVATION, n_readings=LONG, temp_smooth=DOUBLE, heating_degr
 class AreaTemperature(StreamJob):
     """Keeps each area's hourly temperature from JSON answers. Observations replace forecasts, newer answers older."""
 
-    def __init__(self, spark: SparkSession, folder: str, cities: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, cities: DataFrame, partition_by: PartitionBy = by_month):
         super().__init__(spark, folder)
         self.cities = cities
-        self.readings = Table(spark, f"{folder}/readings", CITY_READING, by_month("hour_utc"), ["city", "hour_utc"])
-        self.temperature = Table(spark, f"{folder}/temperature", TEMPERATURE_HOURLY, by_month("hour_utc"), AREA_HOUR)
+        partitioning = partition_by("hour_utc")
+        self.readings = Table(spark, f"{folder}/readings", CITY_READING, partitioning, ["city", "hour_utc"])
+        self.temperature = Table(spark, f"{folder}/temperature", TEMPERATURE_HOURLY, partitioning, AREA_HOUR)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("kind").isin("archive", "forecast"))
@@ -38,8 +39,8 @@ class AreaTemperature(StreamJob):
         arrived = accept_payloads(batch, self.cities, f"{self.folder}/rejected/batch={batch_number}")
         preference = [F.col("kind") != "archive", F.desc("fetched_at"), F.desc("payload_id"), F.desc("pos")]
         hourly = arrived.withColumnRenamed("time_utc", "hour_utc")
-        months = merge_best(self.readings, hourly, ["city", "hour_utc"], preference)
-        self.temperature.overwrite_periods(area_temperature(self.readings.read(months), self.cities))
+        periods = merge_best(self.readings, hourly, ["city", "hour_utc"], preference)
+        self.temperature.overwrite_periods(area_temperature(self.readings.read(periods), self.cities))
 
     def result(self) -> DataFrame:
         return self.temperature.read_or_empty()

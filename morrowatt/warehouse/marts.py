@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from morrowatt.functions.clock import local_date
+from morrowatt.functions.clock import from_hour_number, hour_number, local_date
 from morrowatt.operators.blocks import HourBlocks, series_spans
 from morrowatt.runtime import concurrently, materialize
 from morrowatt.sources.city_list import with_area_shares
@@ -40,10 +40,18 @@ def hourly_grid(staged: DataFrame, spans: DataFrame, keys: Sequence[str] = ("zon
     return blocks.gather(hourly).withColumns({"n_points": n_points, "is_interpolated": is_interpolated})
 
 
-def lake_hourly_grid(lake: Lake, zones: DataFrame | None = None) -> DataFrame:
-    """Each zone's hours from its first to its last raw row; with its ``area_id`` if ``zones`` is given."""
+def lake_hourly_grid(lake: Lake, zones: DataFrame | None = None, since: Column | None = None) -> DataFrame:
+    """Each zone's hours from its first to its last raw row; with its ``area_id`` if ``zones`` is given.
+
+    A caller that looks at no hour before ``since`` saves staging the older rows. Earlier hours are then absent or
+    empty, but every zone keeps its last hour, so that it is still known to exist.
+    """
     versions = measurement_versions(lake)
     spans = series_spans(versions, ["zone_id"], "ts_utc")
+    if since is not None:
+        with_neighbour = from_hour_number(hour_number(since) - 1)
+        versions = versions.where(F.col("ts_utc") >= with_neighbour)
+        spans = spans.withColumn("first_hour", F.least("last_hour", F.greatest("first_hour", with_neighbour)))
     return hourly_grid(most_final(versions), spans if zones is None else with_area(spans, zones))
 
 
@@ -112,13 +120,13 @@ class Marts:
         return cls(lake_hourly_grid(lake, zones), lake_area_temperature(lake), zones)
 
     @classmethod
-    def derive(cls, lake: Lake, grid_columns: Sequence[str] = DEMAND_COLUMNS) -> Marts:
-        """Compute the tables into scratch space, with only the named grid columns, when no warehouse is stored."""
-        zones = lake.zones.read()
+    def derive(cls, lake: Lake, grid_columns: Sequence[str] = DEMAND_COLUMNS, since: Column | None = None) -> Marts:
+        """Without a warehouse, compute the tables into scratch space: the named grid columns from ``since`` on."""
+        zones, columns = lake.zones.read(), [*ZONE_HOUR, "area_id", *grid_columns]
         grid, temperature = concurrently(
             lake.spark,
             [
-                lambda: materialize(lake_hourly_grid(lake, zones).select(*ZONE_HOUR, "area_id", *grid_columns), "grid"),
+                lambda: materialize(lake_hourly_grid(lake, zones, since).select(columns), "grid"),
                 lambda: materialize(lake_area_temperature(lake), "temperature"),
             ],
         )

@@ -34,7 +34,7 @@ from tests.builders import (
 HEALTHY, UNCONFIGURED, ZEROS, RAGGED, UNDATED, BRAND_NEW, BENCHMARK_ONLY, WEIGHTLESS, ISSUED_TODAY = range(9001, 9010)
 FULL_AREA, ZERO_WEIGHT_AREA, NEW_AREA, ABANDONED_AREA = range(9001, 9005)
 
-# Made-up damage of the kinds that the sources produce.
+# Damage of the kinds that the sources produce, made up for the tests.
 ODD_TEXTS = ["ND", "", "NaN", "Infinity", "1e999", "1,5", "1 204", "12f", "0x10", " 12 ", "12.5", "+1e1", ".5", None]
 ODD_LABELS = [None, "DONNÉES DÉFINITIVES", " données consolidées ", "Donnees definitives", "Données définitives"]
 
@@ -187,7 +187,7 @@ class _Maker:
         yield landed(answer("2024-12-27", "2024-12-30"), area_id=ABANDONED_AREA)
         times = ["2025-04-30T01:00"] * 2 + ["2025-02-30T00:00", "2025-4-30T02:00", "2025-04-30T24:00", None]
         yield landed(location([*times, "2025-04-30T05:00"], [1, 2.5, 3, 4, 5, 6, None]), area_id=NEW_AREA)
-        # Bodies that are broken on purpose.
+        # Broken bodies, made up for the tests.
         for body in (None, "", "[]", "null", '{"error": true}', "[{", [answer("2025-04-30", "2025-05-01"), 7]):
             yield landed(body, age=QUARTER)
         yield landed([location(times[:1], [1, 2])], "forecast", age=QUARTER)

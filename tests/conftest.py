@@ -19,7 +19,7 @@ from morrowatt.warehouse.marts import DEMAND_COLUMNS, Marts
 from tests.awkward import write_awkward_snapshot
 from tests.comparing import SqlTables
 
-CONCURRENT_QUERIES = 5
+CONCURRENT_QUERIES = 4
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session. Its time zone is neither UTC nor Paris, since no result may depend on it."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.driver.memory": "6g",
         "spark.log.level": "OFF",
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -71,7 +72,12 @@ def training(marts: Marts) -> TrainingSet:
     return TrainingSet.from_marts(marts)
 
 
-@pytest.fixture(scope="session")
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Run the tests that wait for a query's result last, so that the others overlap with computing it."""
+    items.sort(key=lambda item: "result" in item.fixturenames)
+
+
+@pytest.fixture(scope="session", autouse=True)
 def running_queries(
     request: pytest.FixtureRequest, spark: SparkSession, snapshot_dir: str, data_root: Path
 ) -> Iterator[dict[str, Future]]:

@@ -60,6 +60,7 @@ def test_holidays_and_bridge_days(spark):
 
 def test_only_finite_decimal_texts_are_numbers(spark):
     numbers = {"12": 12.0, " 12 ": 12.0, "12.5": 12.5, "12e0": 12.0, "-1.5E+2": -150.0, "+.5": 0.5, "3.": 3.0}
+    # Corrupted values, made up for this test.
     others = ["ND", "-", "", " ", "NaN", "Infinity", "inf", "1e999", "1,5", "1 204", "12f", "1d", "0x1p3", "12\n", "."]
     texts = frame(spark, zip([*numbers, *others]), "text string")
     assert dict(rows(texts.withColumn("number", finite_number("text", STRING)))) == numbers | dict.fromkeys(others)
