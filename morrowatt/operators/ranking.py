@@ -1,4 +1,4 @@
-"""Picking the best rows of each group."""
+"""Ordering rows: picking the best of each group, and cutting a sort order into even ranges."""
 
 from __future__ import annotations
 
@@ -25,3 +25,13 @@ def top_per_key(
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """One whole row per key: the first in the given order."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def in_even_ranges(rows: DataFrame, order: Sequence[str], ranges: int | None = None) -> DataFrame:
+    """Repartition into consecutive ranges of ``order`` that hold about equally many rows.
+
+    Ties are broken by the task that a row comes from, so that even the copies of a single key are spread out. A
+    retried task has the same number and the same rows, and sends them to the same places.
+    """
+    count = [] if ranges is None else [ranges]
+    return rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(*count, *order, "_task").drop("_task")

@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from morrowatt.functions.clock import utc_date, utc_month, utc_year
+from morrowatt.operators.ranking import in_even_ranges
 from morrowatt.sources.drift import as_numbers, conform, read_drifting, stack_by_name
 from morrowatt.sources.storage import Storage
 
-# A period's series are dealt into this many groups, so that even a period that fits one task is written by several.
-WRITE_GROUPS = 8
-
 
 class MissingTable(LookupError):
     """The table was never written, or its last rebuild did not finish."""
@@ -70,7 +68,7 @@ class _Change:
 
 
 class Table:
-    """Parquet data at ``path``, sorted by ``order`` within each file. Without a ``schema``, its files may drift.
+    """Parquet data at ``path``, each partition sorted by ``order``. Without a ``schema``, its files may drift.
 
     Partitions are calendar periods, so their names are few however large the table grows.
     """
@@ -209,14 +207,13 @@ class Table:
         self._storage.write_note(f"{self._journal}/load.json", {"finished": True, "schema": rows.schema.jsonValue()})
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Bring each period's rows together. Rebalancing splits a large group over as many tasks as it needs."""
+        """Add the partition column and give each task a range of the sort order, so that it writes few files."""
         if self.schema is not None:
             rows = conform(rows, self.schema)
         if not self.partitioning:
             return rows
-        name, group = self.partitioning.name, F.pmod(F.xxhash64(F.lit(0), *self.order[:1]), WRITE_GROUPS)
-        placed = rows.withColumns({name: self.partitioning.period(), "_group": group})
-        return placed.hint("rebalance", name, "_group").drop("_group")
+        name = self.partitioning.name
+        return in_even_ranges(rows.withColumn(name, self.partitioning.period()), [name, *self.order])
 
     def _write(self, rows: DataFrame, folder: str, overwrite_mode: str) -> None:
         partition = [self.partitioning.name] if self.partitioning else []

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from morrowatt.functions import ColumnOrName
-from morrowatt.operators.ranking import first_per_key
+from morrowatt.operators.ranking import first_per_key, in_even_ranges
 from morrowatt.runtime import scratch_folder
 from morrowatt.sources.drift import conform
 from morrowatt.sources.storage import Storage
@@ -87,5 +87,5 @@ def replay(table: Table, schema: StructType, arrival: str, batches: int = REPLAY
         files = batches * max(1, math.ceil(storage.size(folder) / (batches * REPLAY_FILE_BYTES)))
         folder = scratch_folder(spark, "replay")
         rows = spark.read.schema(schema).parquet(table.path)
-        rows.repartitionByRange(files, arrival).write.mode("append").parquet(folder)
+        in_even_ranges(rows, [arrival], files).write.mode("append").parquet(folder)
     return landed_files(spark, folder, schema, files // batches)

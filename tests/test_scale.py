@@ -7,6 +7,8 @@ from morrowatt.catalog import run_query
 from morrowatt.features.demand import with_demand_features
 from morrowatt.features.table import build_features
 from morrowatt.functions.clock import from_hour_number
+from morrowatt.operators.ranking import in_even_ranges
+from morrowatt.runtime import materialize
 from morrowatt.warehouse.staging import most_final
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "EvalPython")
@@ -58,3 +60,20 @@ def test_an_instant_sent_a_million_times_becomes_one_row(spark):
     versions = spark.range(1_000_000).toDF("row_id").withColumns({name: F.lit(v) for name, v in constants.items()})
     staged = most_final(versions.withColumn("ts_utc", from_hour_number(F.col("row_id") * 0)))
     assert [row.row_id for row in staged.collect()] == [999_999]
+
+
+def test_the_copies_of_one_key_are_written_by_several_tasks(fixed_partitions):
+    keys = fixed_partitions.range(90_000, numPartitions=24).select(F.greatest("id", F.lit(30_000)).alias("key"))
+    tasks = in_even_ranges(keys, ["key"]).groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < 90_000 / 5
+
+
+def test_a_hot_instant_is_split_when_it_meets_a_stored_lookup(fixed_partitions, capsys):
+    fixed_partitions.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    fixed_partitions.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    fixed_partitions.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    fixed_partitions.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    raw = fixed_partitions.range(90_000).withColumn("instant", F.greatest("id", F.lit(80_000)))
+    kept = raw.join(materialize(raw.select("instant").distinct(), "instants"), "instant", "left_semi")
+    assert len(kept.collect()) == 90_000
+    assert "skew=true" in plan_of(kept, capsys)
