@@ -30,7 +30,11 @@ from morrowatt.reporting.dashboard import publish_dashboard
 from morrowatt.runtime import build_session
 from morrowatt.sources.city_list import InvalidCityList, read_city_list
 from morrowatt.sources.lake import STORED_TABLES, Lake
-from morrowatt.sources.table import MissingTable
+from morrowatt.sources.table import MissingTable, by_day
+from morrowatt.streaming.forecasts import FirstActuals, PublishOnce
+from morrowatt.streaming.job import StreamJob
+from morrowatt.streaming.measurements import FeedSilences, HourlyConsumption, RealtimeUpsert, RollingLevel
+from morrowatt.streaming.weather import AreaTemperature, TemperatureSmoothing
 from morrowatt.warehouse.marts import Marts
 from morrowatt.warehouse.store import Warehouse, build_warehouse
 
@@ -39,6 +43,18 @@ logger = logging.getLogger(__name__)
 # Failures that an operator can act on. They end the command with a message instead of a traceback.
 EXPECTED_FAILURES = (DataTestsFailed, FileExistsError, InvalidCityList, MissingTable, SourcesFailed, UnusableModel)
 
+# Each streaming job, made for a lake and the folder that holds its tables.
+STREAM_JOBS: dict[str, Callable[[Lake, str], StreamJob]] = {
+    "realtime": lambda lake, folder: RealtimeUpsert(lake.spark, folder, by_day),
+    "hourly-demand": lambda lake, folder: HourlyConsumption(lake.spark, folder, by_day),
+    "level": lambda lake, folder: RollingLevel(lake.spark, folder, by_day),
+    "silences": lambda lake, folder: FeedSilences(lake.spark, folder, clock=lambda: datetime.now(UTC)),
+    "temperature": lambda lake, folder: AreaTemperature(lake.spark, folder, lake.cities.read(), by_day),
+    "smoothing": lambda lake, folder: TemperatureSmoothing(lake.spark, folder),
+    "publishing": lambda lake, folder: PublishOnce(lake.spark, folder),
+    "actuals": lambda lake, folder: FirstActuals(lake.spark, folder, lake.forecast_log, by_day),
+}
+
 
 @dataclass(frozen=True)
 class Commands:
@@ -135,6 +151,13 @@ class Commands:
         options = self.options
         return run_weekly(self.spark, options.lake, options.now, landing_dir=options.landing, spec=self._spec)
 
+    def stream(self) -> DataFrame:
+        """Run a streaming job on the landing folder. It keeps its tables under LAKE/streams."""
+        options = self.options
+        job = STREAM_JOBS[options.job](self.lake, f"{self.lake.folder}/streams/{options.job}")
+        job.follow(options.landing or self.lake.landing_dir, options.every).awaitTermination()
+        return job.result()
+
     def query(self) -> DataFrame:
         """Run a ready-made query over the folder, and save its result if asked to."""
         options = self.options
@@ -179,6 +202,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.intraday, landed)
     command(Commands.daily, landed, model)
     command(Commands.weekly, landed, model)
+    streaming = command(Commands.stream, landed)
+    streaming.add_argument("job", choices=STREAM_JOBS)
+    streaming.add_argument("--every", help="keep running at this interval, such as '15 minutes' (default: catch up)")
     querying = command(Commands.query, model)
     querying.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     querying.add_argument("--out", help="a new folder in which to save the whole result as Parquet")

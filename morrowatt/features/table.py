@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from morrowatt.features.calendar import CALENDAR_FEATURES
 from morrowatt.features.demand import DEMAND_FEATURES, LOOK_BACK_HOURS, with_demand_features
 from morrowatt.features.weather import WEATHER_FEATURES, with_weather_features
+from morrowatt.functions import any_of
 from morrowatt.functions.clock import from_hour_number, hour_number, target_day_bounds, utc_hour
 from morrowatt.operators.blocks import every_hour, series_spans
 from morrowatt.runtime import materialize
@@ -81,7 +82,7 @@ def feature_completeness(target_features: DataFrame, zones: DataFrame, issue_dat
     """Per zone, how many target hours lack a model input, and which inputs those are. An absent hour lacks all."""
     first, last = target_day_bounds(issue_date)
     target_hours = F.lit((last - first) // timedelta(hours=1) + 1).cast("long")
-    is_complete = F.least(*[F.col(name).isNotNull() for name in MODEL_INPUTS])
+    is_complete = ~any_of(map(F.isnull, MODEL_INPUTS))
     present = target_features.groupBy("zone_id").agg(
         F.count_if(is_complete).alias("_complete"), *[F.count(name).alias(name) for name in MODEL_INPUTS]
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from morrowatt.functions import any_of
 from morrowatt.operators.pruning import earliest
 from morrowatt.runtime import materialize
 from morrowatt.sources import schemas
@@ -74,7 +75,7 @@ def with_actuals(log_rows: DataFrame, grid: DataFrame) -> DataFrame:
     return (
         conform(log_rows, schemas.FORECAST_LOG)
         .join(measured, TARGET, "left")
-        .withColumns({"newly_frozen": gains["actual_mw"], "is_filled": F.greatest(*gains.values())})
+        .withColumns({"newly_frozen": gains["actual_mw"], "is_filled": any_of(gains.values())})
         .withColumns({frozen: F.coalesce(frozen, f"_{frozen}") for frozen in FROZEN_FROM})
         .drop(*[f"_{frozen}" for frozen in FROZEN_FROM])
     )
@@ -86,8 +87,7 @@ def freeze(log: Table, grid: DataFrame) -> DataFrame:
     Consolidated values arrive months later and sit a few percent higher. Keeping the first value seen stops them from
     rewriting old scores. Only months with something to fill are rewritten.
     """
-    is_open = F.col("actual_mw").isNull() | F.col("benchmark_published_mw").isNull()
-    open_rows = log.read_or_empty().where(is_open)
+    open_rows = log.read_or_empty().where(any_of(map(F.isnull, FROZEN_FROM)))
     recent = grid.where(F.col("hour_utc") >= earliest(open_rows, "target_hour_utc"))
     filled = materialize(with_actuals(open_rows, recent).where("is_filled"), "frozen")
     if log.exists():

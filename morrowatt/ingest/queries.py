@@ -155,7 +155,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def realtime_freshness(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """How far each zone's real-time feed lags behind, and whether that is late."""
     lake = Lake(spark, data_dir)
-    return measurements.feed_lag(lake.grid_realtime.read(), now, lake.zones.read())
+    return measurements.feed_lag(lake.grid_realtime.read(numbers=["consommation"]), now, lake.zones.read())
 
 
 def flatten_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,7 @@ class SharedModel:
         if not training.size:
             return cls(spec, None, None)
         spark = training.rows.sparkSession
+        # MLlib cuts its growing lineage every ten trees, provided that the context has a checkpoint folder.
         checkpoint_root(spark)
         # MLlib pairs rows with their running errors by position, so a lost partition must come back in the same order.
         ordered = training.rows.repartition(_task_count(spark, training.size), *ZONE_HOUR)

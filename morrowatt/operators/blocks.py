@@ -68,7 +68,7 @@ class HourBlocks:
         that have a value becomes their mean.
 
         One shuffle serves the aggregation, the filling and later windows. Empty hours never travel through it: only
-        each block's two end hours do, and every hour then brings forth the empty ones that follow it.
+        each block's two end hours do, and each remaining hour is then repeated for the empty ones that follow it.
         """
         if interpolate and min(self.before, self.after) < 1:
             raise ValueError("to interpolate, the blocks must see one hour on each side")
@@ -88,11 +88,12 @@ class HourBlocks:
         context["_empty_before"] = hour - F.lag(hour).over(in_order) - 1
         context["_empty_after"] = F.coalesce(F.lead(hour).over(in_order) - hour - 1, F.lit(0))
         values = {name: F.when(step == 0, F.col(name)) for name in aggregates}
+        has_both_neighbours = (F.col("_empty_before") == 0) & (empty_after == 0)
+        is_lone_empty_hour = (step == 1) & (empty_after == 1)
         for name in interpolate:
             previous, following = f"_previous_{name}", f"_next_{name}"
             context |= {previous: F.lag(name).over(in_order), following: F.lead(name).over(in_order)}
-            hour_before = F.when(F.col("_empty_before") + empty_after == 0, F.col(previous))
-            hour_before = hour_before.when((step == 1) & (empty_after == 1), F.col(name))
+            hour_before = F.when(has_both_neighbours, F.col(previous)).when(is_lone_empty_hour, F.col(name))
             values[name] = F.coalesce(values[name], (hour_before + F.col(following)) / 2)
         return (
             hourly.withColumns(context)

@@ -21,6 +21,7 @@ MAX_CONCURRENT_ACTIONS = 8
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -41,7 +42,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach.
 
-    A cluster must name it in ``spark.checkpoint.dir``. Only a local session falls back to a temporary folder.
+    A cluster must name it in ``spark.checkpoint.dir``. Only a local session falls back to a temporary folder. If the
+    Spark context has no checkpoint folder yet, it is given this one.
     """
     context = spark.sparkContext
     with _checkpoint_lock:

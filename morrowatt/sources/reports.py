@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from fnmatch import fnmatch
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ def write_report(documents: DataFrame, folder: str, **labels: str) -> DataFrame:
     """
     spark = documents.sparkSession
     storage = Storage(spark, folder)
-    if storage.is_file(folder) or not all(fnmatch(name, "part-*.json") for name in storage.names(folder)):
+    if storage.count(folder) > storage.count(folder, "part-*.json"):
         raise FileExistsError(f"{folder} holds something other than a report")
     documents.write.mode("overwrite").options(ignoreNullFields=False, timeZone="UTC").json(folder)
     manifest = {"labels": labels, "schema": documents.schema.jsonValue()}

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+# Spark ignores files and folders whose name starts with an underscore or a dot.
+VISIBLE = "[^_.]*"
+
 
 class Storage:
     """The file system that holds ``location``: local, HDFS or an object store."""
@@ -18,16 +22,15 @@ class Storage:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
-    def is_file(self, path: str) -> bool:
-        """Whether there is a file at ``path``."""
-        return self._files.isFile(self._path(path))
+    def names(self, folder: str, pattern: str = VISIBLE) -> list[str]:
+        """The sorted names in a folder that match a glob pattern. Meant for a few, since each is fetched on its own."""
+        return sorted(status.getPath().getName() for status in self._matches(folder, pattern))
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder, without those that Spark treats as hidden; none if it is no folder."""
-        if not self._files.isDirectory(self._path(folder)):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def count(self, path: str, pattern: str = VISIBLE) -> int:
+        """The number of matching names in a folder, however many there are. A file counts as one visible name."""
+        if self._files.isFile(self._path(path)):
+            return int(pattern == VISIBLE)
+        return len(self._matches(path, pattern))
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
@@ -64,3 +67,6 @@ class Storage:
     def remove_at_exit(self, own_folder: str) -> None:
         """Remove a uniquely named folder that the caller created in this run when the application ends."""
         self._files.deleteOnExit(self._path(own_folder))
+
+    def _matches(self, folder: str, pattern: str) -> Sequence:
+        return self._files.globStatus(self._path(f"{folder}/{pattern}")) or ()

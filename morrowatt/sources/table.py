@@ -160,7 +160,7 @@ class Table:
     def _scan(self, root: str, periods: Sequence[str] | None, numbers: Sequence[str]) -> DataFrame:
         stored = self._periods_in(root)
         folders = [f"{root}/{self.partitioning.name}={p}" for p in stored if periods is None or p in periods]
-        is_plain = not stored and (self._storage.is_file(root) or self._storage.names(root))
+        is_plain = not stored and self._storage.count(root) > 0
         if not folders and not is_plain:
             return as_numbers(empty_frame(self.spark, self.schema or self._known_schema()), numbers)
         if self.schema is None:
@@ -179,22 +179,22 @@ class Table:
         if not self.partitioning:
             return []
         prefix = f"{self.partitioning.name}="
-        return [name.removeprefix(prefix) for name in self._storage.names(root) if name.startswith(prefix)]
+        return [name.removeprefix(prefix) for name in self._storage.names(root, f"{prefix}*")]
 
     def _last_load(self) -> dict | None:
         """The note on the last load; ``None`` if there was none, even if something else has put files there."""
         return self._storage.read_note(f"{self._journal}/load.json")
 
     def _unfinished_change(self) -> _Change | None:
-        for name in self._storage.names(self._journal):
+        for name in self._storage.names(self._journal, "update-*"):
             folder = f"{self._journal}/{name}"
-            if name.startswith("update-") and (details := self._storage.read_note(f"{folder}/change.json")):
+            if details := self._storage.read_note(f"{folder}/change.json"):
                 return _Change(folder, **details)
         return None
 
     def _prepare_to_write(self) -> None:
         """Refuse to touch files that no load has put there, such as a snapshot's, and finish a stopped update."""
-        if self._last_load() is None and (self._storage.is_file(self.path) or self._storage.names(self.path)):
+        if self._last_load() is None and self._storage.count(self.path):
             raise FileExistsError(f"{self.path} was not written as a table: import it into a lake first")
         if change := self._unfinished_change():
             self._apply(change)

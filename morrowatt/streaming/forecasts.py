@@ -12,13 +12,14 @@ from morrowatt.ingest.measurements import INSTANT, readings
 from morrowatt.sources.drift import conform
 from morrowatt.sources.lake import BY_ISSUE_MONTH, forecast_log_at
 from morrowatt.sources.reports import report_findings
-from morrowatt.sources.schemas import DATE, DOUBLE, FORECAST_BATCHES, LONG, TIMESTAMP, struct
+from morrowatt.sources.schemas import DATE, DOUBLE, FORECAST_BATCHES, LONG, STRING, TIMESTAMP, struct
 from morrowatt.sources.table import Table, by_month
+from morrowatt.streaming.feeds import DOWNLOADS, SUBMISSIONS
 from morrowatt.streaming.job import PartitionBy, StreamJob, merge_best
 from morrowatt.streaming.measurements import READING
 
 SUBMISSION = [*ISSUE, "batch_id"]
-SUBMITTED_ROW = struct(FORECAST_BATCHES, arrived_in=LONG)
+SUBMITTED_ROW = struct(FORECAST_BATCHES, arrived_in=STRING)
 FIRST_READING = struct(READING, fetched_at=TIMESTAMP)
 SCORED_FORECAST = struct(
     zone_id=LONG,
@@ -37,6 +38,8 @@ class PublishOnce(StreamJob):
     Rows of losing submissions are kept too, because a submission may turn out to be a repair with its very last row.
     """
 
+    feeds = (SUBMISSIONS,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.submitted = Table(spark, f"{folder}/submitted", SUBMITTED_ROW, BY_ISSUE_MONTH, LOG_KEY)
@@ -45,21 +48,22 @@ class PublishOnce(StreamJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         return conform(rows, FORECAST_BATCHES)
 
-    def merge(self, batch: DataFrame, batch_number: int) -> None:
-        arrived = batch.withColumn("arrived_in", F.lit(batch_number).cast("long"))
-        months = merge_best(self.submitted, arrived, [*LOG_KEY, "batch_id"], ["arrived_in"])
+    def merge(self, batch: DataFrame, batch_name: str) -> None:
+        is_new = F.col("arrived_in") == batch_name
+        arrived = batch.withColumn("arrived_in", F.lit(batch_name))
+        months = merge_best(self.submitted, arrived, [*LOG_KEY, "batch_id"], [is_new])
         submitted = self.submitted.read(months)
         winners = winning_submissions(submitted)
         # What was published before is worked out from the arrivals, so a repeated batch reports the same issues.
-        before = winning_submissions(submitted.where(F.col("arrived_in") < batch_number))
+        before = winning_submissions(submitted.where(~is_new))
         replaced = winners.join(before.select(*ISSUE, F.col("batch_id").alias("replaced_batch_id")), ISSUE)
         report_findings(
             replaced.where(F.col("batch_id") != F.col("replaced_batch_id")),
-            f"{self.folder}/replaced_issues/batch={batch_number}",
+            f"{self.folder}/replaced_issues/batch={batch_name}",
             "published issues replaced",
         )
         # Only issues whose winner gained rows are written, so values frozen in the log since then are kept.
-        grown = winners.join(submitted.where(F.col("arrived_in") == batch_number), SUBMISSION, "left_semi")
+        grown = winners.join(submitted.where(is_new), SUBMISSION, "left_semi")
         self.log.upsert(submitted.join(grown, SUBMISSION), ISSUE, months)
 
     def result(self) -> DataFrame:
@@ -80,6 +84,8 @@ class PublishOnce(StreamJob):
 class FirstActuals(StreamJob):
     """Scores the log's open forecasts by the earliest download that measured their hour, whenever it lands."""
 
+    feeds = (DOWNLOADS,)
+
     def __init__(self, spark: SparkSession, folder: str, log: Table, partition_by: PartitionBy = by_month):
         super().__init__(spark, folder)
         self.log = log
@@ -89,7 +95,7 @@ class FirstActuals(StreamJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         return conform(readings(rows), FIRST_READING)
 
-    def merge(self, batch: DataFrame, batch_number: int) -> None:
+    def merge(self, batch: DataFrame, batch_name: str) -> None:
         periods = merge_best(self.readings, batch, INSTANT, ["fetched_at", F.desc("row_id")])
         frozen = (
             self.readings.read(periods)

@@ -11,29 +11,30 @@ suits backfills and daily triggers; give a live feed with frequent triggers :fun
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from morrowatt.functions import ColumnOrName
-from morrowatt.operators.ranking import first_per_key, in_even_ranges
-from morrowatt.runtime import scratch_folder
-from morrowatt.sources.drift import conform
-from morrowatt.sources.storage import Storage
+from morrowatt.operators.ranking import first_per_key
+from morrowatt.runtime import concurrently, scratch_folder
+from morrowatt.sources.drift import conform, stack_by_name
 from morrowatt.sources.table import Partitioning, Table
+from morrowatt.streaming.feeds import Feed
 
 PartitionBy = Callable[[str], Partitioning]
 
-REPLAY_BATCHES = 3
-REPLAY_FILE_BYTES = 8 * 2**20
+FILES_PER_BATCH = 1000
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its stream checkpoint under ``folder``."""
+    """A job that reads ``feeds`` and keeps its tables and its stream checkpoint under ``folder``."""
+
+    feeds: ClassVar[tuple[Feed, ...]]
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -44,23 +45,35 @@ class StreamJob(ABC):
         """Filter and type input rows, one by one."""
 
     @abstractmethod
-    def merge(self, batch: DataFrame, batch_number: int) -> None:
-        """Merge prepared rows into the stored tables."""
+    def merge(self, batch: DataFrame, batch_name: str) -> None:
+        """Merge prepared rows into the stored tables. A repeated batch has the same name as before."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The maintained table as it stands."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the job, with a trigger such as ``processingTime="15 minutes"``."""
-        writer = stream.writeStream.foreachBatch(lambda rows, number: self.merge(self.prepare(rows), number))
-        return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint").start()
+    def follow(
+        self, landing_dir: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    ) -> StreamingQuery:
+        """Start or resume the job on a landing folder.
+
+        With an interval such as ``every="15 minutes"`` it keeps running; otherwise it ends when it has caught up.
+        """
+        streams = [feed.follow(self.spark, landing_dir, files_per_batch) for feed in self.feeds]
+        return self._start(streams, f"{self.folder}/checkpoints/live", every)
 
-    def drain(self, stream: DataFrame) -> DataFrame:
-        """Process everything that has landed and is not processed yet, then return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+    def backfill(self, snapshot_dir: str) -> DataFrame:
+        """Stream all of a snapshot's rows through the job and return the result. To resume a backfill, repeat it."""
+        streams = concurrently(self.spark, [partial(feed.replay, self.spark, snapshot_dir) for feed in self.feeds])
+        self._start(streams, scratch_folder(self.spark, "backfill"), every=None).awaitTermination()
         return self.result()
 
+    def _start(self, streams: Sequence[DataFrame], checkpoint: str, every: str | None) -> StreamingQuery:
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = stack_by_name(streams).writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+        run = checkpoint.rpartition("/")[2]
+        return writer.foreachBatch(lambda rows, number: self.merge(self.prepare(rows), f"{run}-{number}")).start()
+
 
 def merge_best(table: Table, batch: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> list[str]:
     """Keep in ``table`` the first row per key among stored and new rows, and return the partitions it touched."""
@@ -68,24 +81,3 @@ def merge_best(table: Table, batch: DataFrame, keys: Sequence[str], order: Seque
     rivals = table.read_or_empty(periods).unionByName(conform(batch, table.schema))
     table.update(first_per_key(rivals, keys, order), periods)
     return periods
-
-
-def landed_files(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-
-def replay(table: Table, schema: StructType, arrival: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All rows of an unpartitioned table as a stream of about ``batches`` batches, for backfilling a job.
-
-    A table with enough files is streamed where it lies. One with fewer is first cut up along the ``arrival`` column.
-    """
-    spark, folder = table.spark, table.path
-    storage = Storage(spark, folder)
-    files = len(storage.names(folder))
-    if files < batches:
-        files = batches * max(1, math.ceil(storage.size(folder) / (batches * REPLAY_FILE_BYTES)))
-        folder = scratch_folder(spark, "replay")
-        rows = spark.read.schema(schema).parquet(table.path)
-        in_even_ranges(rows, [arrival], files).write.mode("append").parquet(folder)
-    return landed_files(spark, folder, schema, files // batches)

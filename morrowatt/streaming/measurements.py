@@ -17,6 +17,7 @@ from morrowatt.quality.hourly import STALE_AFTER_HOURS
 from morrowatt.sources.drift import as_numbers, conform
 from morrowatt.sources.schemas import BOOLEAN, DOUBLE, EXPORT_FEED, INT, LONG, STRING, TIMESTAMP, struct
 from morrowatt.sources.table import Table, by_month
+from morrowatt.streaming.feeds import DOWNLOADS, HISTORY, REALTIME
 from morrowatt.streaming.job import PartitionBy, StreamJob, merge_best
 from morrowatt.warehouse.marts import ZONE_HOUR, hourly_aggregates
 from morrowatt.warehouse.staging import local_time_matches, type_measurements, version_preference
@@ -37,18 +38,20 @@ SILENCE = struct(zone_id=LONG, silent_from=TIMESTAMP, resumed_at=TIMESTAMP, sile
 class RealtimeUpsert(StreamJob):
     """Keeps one row per zone and instant: that of the newest download, however late an older one lands."""
 
+    feeds = (DOWNLOADS,)
+
     def __init__(self, spark: SparkSession, folder: str, partition_by: PartitionBy = by_month):
         super().__init__(spark, folder)
         self.table = Table(spark, f"{folder}/realtime", NEWEST_ROW, partition_by("date_heure"), INSTANT)
 
     def seed(self, stored: DataFrame) -> None:
         """Start from rows loaded earlier. Those without a ``fetched_at`` are older than any download."""
-        self.merge(self.prepare(stored), batch_number=-1)
+        self.merge(self.prepare(stored), batch_name="seed")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return conform(as_numbers(timestamped(rows), SENT_AS_TEXT), NEWEST_ROW)
 
-    def merge(self, batch: DataFrame, batch_number: int) -> None:
+    def merge(self, batch: DataFrame, batch_name: str) -> None:
         preference = [F.desc_nulls_last("fetched_at"), local_time_matches().eqNullSafe(True).desc(), F.desc("row_id")]
         merge_best(self.table, batch, INSTANT, preference)
 
@@ -57,7 +60,9 @@ class RealtimeUpsert(StreamJob):
 
 
 class HourlyConsumption(StreamJob):
-    """Keeps hourly means of the most final version of each instant. Input rows name their ``source``."""
+    """Keeps hourly means of the most final version of each instant, however late it comes."""
+
+    feeds = (HISTORY, REALTIME)
 
     def __init__(self, spark: SparkSession, folder: str, partition_by: PartitionBy = by_month):
         super().__init__(spark, folder)
@@ -67,7 +72,7 @@ class HourlyConsumption(StreamJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         return conform(type_measurements(rows, F.col("source")), FINAL_POINT)
 
-    def merge(self, batch: DataFrame, batch_number: int) -> None:
+    def merge(self, batch: DataFrame, batch_name: str) -> None:
         periods = merge_best(self.points, batch, ["zone_id", "ts_utc"], version_preference())
         hours = self.points.read(periods).groupBy("zone_id", utc_hour("ts_utc").alias("hour_utc"))
         aggregates = [value.alias(name) for name, value in hourly_aggregates(list(DEMAND)).items()]
@@ -80,6 +85,8 @@ class HourlyConsumption(StreamJob):
 class RollingLevel(StreamJob):
     """Keeps each zone's seven-day demand level, correcting every hour whose week a late row falls into."""
 
+    feeds = (REALTIME,)
+
     def __init__(self, spark: SparkSession, folder: str, partition_by: PartitionBy = by_month):
         super().__init__(spark, folder)
         self.points = Table(spark, f"{folder}/points", READING, partition_by("date_heure"), INSTANT)
@@ -88,7 +95,7 @@ class RollingLevel(StreamJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         return conform(readings(rows), READING)
 
-    def merge(self, batch: DataFrame, batch_number: int) -> None:
+    def merge(self, batch: DataFrame, batch_name: str) -> None:
         merge_best(self.points, batch, INSTANT, [F.desc("row_id")])
         days = batch.select(utc_date("date_heure").alias("day")).distinct()
         reach = F.sequence(F.date_add("day", KNOWN_AFTER_HOURS // 24), F.date_add("day", LOOK_BACK_DAYS))
@@ -115,6 +122,8 @@ class FeedSilences(StreamJob):
     join or add to. ``clock`` gives the time up to which a silence that has not ended is measured.
     """
 
+    feeds = (REALTIME,)
+
     def __init__(self, spark: SparkSession, folder: str, clock: Callable[[], datetime]):
         super().__init__(spark, folder)
         self.clock = clock
@@ -124,7 +133,7 @@ class FeedSilences(StreamJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         return readings(rows).select(*INSTANT)
 
-    def merge(self, batch: DataFrame, batch_number: int) -> None:
+    def merge(self, batch: DataFrame, batch_name: str) -> None:
         now = F.lit(self.clock())
         measured, known = batch.where(F.col("date_heure") <= now), self.runs.read_or_empty()
         self.runs.update(activity_runs(measured, ["zone_id"], "date_heure", LATE_AFTER_HOURS, known))

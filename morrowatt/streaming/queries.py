@@ -1,80 +1,57 @@
-"""Each query replays a snapshot's tables through a streaming job in scratch space and returns the job's result."""
+"""Each query backfills a streaming job from a snapshot, in scratch space, and returns the table that it maintains."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from morrowatt.runtime import concurrently, scratch_folder
-from morrowatt.sources import schemas
-from morrowatt.sources.drift import stack_by_name
+from morrowatt.runtime import scratch_folder
 from morrowatt.sources.lake import SNAPSHOT_TIME, Lake
 from morrowatt.streaming.forecasts import FirstActuals, PublishOnce
-from morrowatt.streaming.job import replay
 from morrowatt.streaming.measurements import FeedSilences, HourlyConsumption, RealtimeUpsert, RollingLevel
 from morrowatt.streaming.weather import AreaTemperature, TemperatureSmoothing
 
 
 def stream_realtime_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real-time table after a stream of overlapping downloads that land in any order."""
-    lake, job = Lake(spark, data_dir), RealtimeUpsert(spark, scratch_folder(spark, "stream"))
-    downloads, _ = concurrently(
-        spark,
-        [lambda: replay(lake.grid_exports, schemas.EXPORT_FEED, "row_id"), lambda: job.seed(lake.grid_realtime.read())],
-    )
+    job = RealtimeUpsert(spark, scratch_folder(spark, "stream"))
+    job.seed(Lake(spark, data_dir).grid_realtime.read())
     measures = ("consommation", "prevision_j1", "eolien", "hydraulique_fil_eau_eclusee")
-    return job.drain(downloads).select("zone_id", "date_heure", "row_id", "fetched_at", *measures)
+    return job.backfill(data_dir).select("zone_id", "date_heure", "row_id", "fetched_at", *measures)
 
 
 def stream_hourly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly demand from a stream in which final versions replace real-time values, however late."""
-    lake = Lake(spark, data_dir)
-    feeds = concurrently(
-        spark,
-        [
-            lambda: replay(lake.grid_history, schemas.HISTORY_FEED, "date_heure"),
-            lambda: replay(lake.grid_realtime, schemas.REALTIME_FEED, "date_heure"),
-        ],
-    )
-    named = [feed.withColumn("source", F.lit(source)) for source, feed in zip(("history", "realtime"), feeds)]
-    return HourlyConsumption(spark, scratch_folder(spark, "stream")).drain(stack_by_name(named))
+    return HourlyConsumption(spark, scratch_folder(spark, "stream")).backfill(data_dir)
 
 
 def stream_rolling_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's sliding seven-day demand level from the real-time feed."""
-    feed = replay(Lake(spark, data_dir).grid_realtime, schemas.REALTIME_FEED, "date_heure")
-    return RollingLevel(spark, scratch_folder(spark, "stream")).drain(feed)
+    return RollingLevel(spark, scratch_folder(spark, "stream")).backfill(data_dir)
 
 
 def stream_feed_silences(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The stretches of more than six hours in which a zone's real-time feed has no measurement."""
-    feed = replay(Lake(spark, data_dir).grid_realtime, schemas.REALTIME_FEED, "date_heure")
-    return FeedSilences(spark, scratch_folder(spark, "stream"), clock=lambda: now).drain(feed)
+    return FeedSilences(spark, scratch_folder(spark, "stream"), clock=lambda: now).backfill(data_dir)
 
 
 def stream_area_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area temperatures from a stream of JSON weather answers, with observations replacing forecasts."""
-    lake = Lake(spark, data_dir)
-    answers = replay(lake.weather_payloads, schemas.WEATHER_PAYLOADS, "payload_id")
-    return AreaTemperature(spark, scratch_folder(spark, "stream"), lake.cities.read()).drain(answers)
+    cities = Lake(spark, data_dir).cities.read()
+    return AreaTemperature(spark, scratch_folder(spark, "stream"), cities).backfill(data_dir)
 
 
 def stream_temperature_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's slow temperature average and heating degrees, carried forward as observations arrive."""
-    observations = replay(Lake(spark, data_dir).weather_archive, schemas.WEATHER_ARCHIVE, "time_utc")
-    return TemperatureSmoothing(spark, scratch_folder(spark, "stream")).drain(observations)
+    return TemperatureSmoothing(spark, scratch_folder(spark, "stream")).backfill(data_dir)
 
 
 def stream_publish_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issues published from a stream of submitted forecasts: one per zone and day, honouring repairs."""
-    submissions = replay(Lake(spark, data_dir).forecast_batches, schemas.FORECAST_BATCHES, "batch_id")
-    return PublishOnce(spark, scratch_folder(spark, "stream")).drain(submissions)
+    return PublishOnce(spark, scratch_folder(spark, "stream")).backfill(data_dir)
 
 
 def stream_freeze_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open forecasts, scored by the first value that the stream of downloads published for their hour."""
-    lake = Lake(spark, data_dir)
-    downloads = replay(lake.grid_exports, schemas.EXPORT_FEED, "row_id")
-    return FirstActuals(spark, scratch_folder(spark, "stream"), lake.forecast_log).drain(downloads)
+    return FirstActuals(spark, scratch_folder(spark, "stream"), Lake(spark, data_dir).forecast_log).backfill(data_dir)

@@ -11,6 +11,7 @@ from morrowatt.runtime import materialize
 from morrowatt.sources.payloads import accept_payloads
 from morrowatt.sources.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
 from morrowatt.sources.table import Table, by_month, by_year
+from morrowatt.streaming.feeds import ANSWERS, OBSERVATIONS
 from morrowatt.streaming.job import PartitionBy, StreamJob, merge_best
 from morrowatt.warehouse.marts import AREA_HOUR, area_temperature
 from morrowatt.warehouse.store import TEMPERATURE_HOURLY
@@ -25,6 +26,8 @@ SMOOTHED = struct(OBSERVATION, n_readings=LONG, temp_smooth=DOUBLE, heating_degr
 class AreaTemperature(StreamJob):
     """Keeps each area's hourly temperature from JSON answers. Observations replace forecasts, newer answers older."""
 
+    feeds = (ANSWERS,)
+
     def __init__(self, spark: SparkSession, folder: str, cities: DataFrame, partition_by: PartitionBy = by_month):
         super().__init__(spark, folder)
         self.cities = cities
@@ -35,8 +38,8 @@ class AreaTemperature(StreamJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("kind").isin("archive", "forecast"))
 
-    def merge(self, batch: DataFrame, batch_number: int) -> None:
-        arrived = accept_payloads(batch, self.cities, f"{self.folder}/rejected/batch={batch_number}")
+    def merge(self, batch: DataFrame, batch_name: str) -> None:
+        arrived = accept_payloads(batch, self.cities, f"{self.folder}/rejected/batch={batch_name}")
         preference = [F.col("kind") != "archive", F.desc("fetched_at"), F.desc("payload_id"), F.desc("pos")]
         hourly = arrived.withColumnRenamed("time_utc", "hour_utc")
         periods = merge_best(self.readings, hourly, ["city", "hour_utc"], preference)
@@ -53,6 +56,8 @@ class TemperatureSmoothing(StreamJob):
     resumes just before a city's earliest new reading; if that one is late, the rows after it are smoothed again.
     """
 
+    feeds = (OBSERVATIONS,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.smoothed = Table(spark, f"{folder}/smoothed", SMOOTHED, by_year("time_utc"), ["city", "time_utc"])
@@ -60,7 +65,7 @@ class TemperatureSmoothing(StreamJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.select(*OBSERVATION.names)
 
-    def merge(self, batch: DataFrame, batch_number: int) -> None:
+    def merge(self, batch: DataFrame, batch_name: str) -> None:
         touched = self.smoothed.periods_of(batch)
         if not touched:
             return

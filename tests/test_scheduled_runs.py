@@ -2,11 +2,14 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from morrowatt.catalog import run_query
 from morrowatt.cli import main
 from morrowatt.models.registry import Registry
+from morrowatt.models.spec import QUICK_SPEC
 from morrowatt.sources.lake import Lake
 from morrowatt.sql_definitions import sql_definition
 from tests.awkward import HEALTHY, RAGGED
@@ -89,3 +92,45 @@ def test_failures_become_exit_statuses(lake, caplog):
 def test_queries_also_run_over_a_lake(lake, tmp_path):
     assert run(lake, "query", "realtime_freshness", "--out", str(tmp_path / "result")) == 0
     assert data_files(Path(tmp_path, "result"))
+
+
+def test_a_new_lake_gets_to_its_first_dashboard_step_by_step(spark, snapshot_dir, tmp_path):
+    lake, snapshot = Lake(spark, str(tmp_path / "lake")), Lake(spark, snapshot_dir)
+    lake.import_tables(snapshot, ["zones", "grid_realtime", "weather_archive"])
+    snapshot.cities.read().toPandas().to_csv(tmp_path / "cities.csv", index=False)
+    landed, too_small, adequate = ("--landing", snapshot_dir), ("--trees", "1"), ("--trees", str(QUICK_SPEC.rounds))
+    steps = [
+        (0, "cities", str(tmp_path / "cities.csv")),
+        (0, "ingest", *landed),
+        (0, "build"),
+        (0, "backtest", *too_small, "--start", "2025-03-01"),
+        (1, "train", *too_small),
+        (0, "train", *adequate),
+        (0, "predict", *adequate),
+        (0, "publish", *landed),
+        (0, "evaluate"),
+        (0, "dashboard", *adequate),
+    ]
+    for status, *command in steps:
+        assert run(lake, *command) == status, command
+    (zone,) = [document for document in documents(lake.dashboard_dir) if document["zone_id"] == HEALTHY]
+    assert zone["backtest"]["test_from"].startswith("2025-03-01")
+    assert zone["issues"]["last_issue_date"] == "2025-05-03"
+    assert len(zone["registry"]) == 2
+    trained = [each for each in documents(lake.dashboard_dir) if each["model"] and each["registry"]]
+    outcomes = {(any(entry["passed"] for entry in each["registry"]), each["model"]["status"]) for each in trained}
+    assert outcomes == {(True, "ready"), (False, "missing")}
+
+
+def test_a_stream_catches_up_with_the_landing_folder(spark, snapshot_dir, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    Lake(spark, snapshot_dir).forecast_batches.read().write.parquet(f"{lake.landing_dir}/forecast_batches.parquet")
+    assert run(lake, "stream", "publishing") == 0
+    assert data_files(tmp_path / "streams/publishing/log")
+
+
+@pytest.mark.parametrize("name", ["daily_run", "weekly_retrain_run", "ingest_realtime", "stream_rolling_level"])
+def test_tables_without_rows_give_no_rows(spark, snapshot_dir, tmp_path, name):
+    for path in Path(snapshot_dir).iterdir():
+        pq.write_table(pq.read_schema(path).empty_table(), tmp_path / path.name)
+    assert run_query(name, spark, str(tmp_path)).isEmpty()
