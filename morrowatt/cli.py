@@ -79,7 +79,11 @@ class Commands:
     def init(self) -> None:
         """Start the lake from the tables that a snapshot folder holds."""
         snapshot = Lake(self.spark, self.options.snapshot)
-        self.lake.import_tables(snapshot, [name for name in STORED_TABLES if getattr(snapshot, name).exists()])
+        if not snapshot.zones.exists():
+            raise MissingTable(f"{snapshot.folder} holds no zones")
+        if self.lake.forecast_log.exists() and not self.options.replace:
+            raise FileExistsError(f"{self.lake.folder} has published forecasts: pass --replace to start over")
+        self.lake.import_tables(snapshot, STORED_TABLES)
         if snapshot.model_runs.exists():
             self._registry.record(with_gate(snapshot.model_runs.read()))
 
@@ -185,7 +189,9 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command(Commands.init).add_argument("snapshot", help="a folder with one NAME.parquet per table")
+    starting = command(Commands.init)
+    starting.add_argument("snapshot", help="a folder with one NAME.parquet per table")
+    starting.add_argument("--replace", action="store_true", help="even if the lake already has a forecast log")
     command(Commands.cities).add_argument("csv", help="the list, with a header")
     command(Commands.ingest, landed).add_argument("--full-history", action="store_true", help="reload the history")
     command(Commands.build)

@@ -49,7 +49,8 @@ def temperature_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lagged demand and the recent weekly level for every hour of every zone."""
     marts = Marts.derive(Lake(spark, data_dir))
-    return with_demand_features(table.demand_axis(marts.grid, table.zone_spans(marts))).select(
+    axis = table.demand_axis(marts.grid, table.zone_spans(marts.grid, marts.temperature))
+    return with_demand_features(axis).select(
         *ZONE_HOUR,
         "lag_48h",
         "lag_168h",
@@ -90,7 +91,5 @@ def check_features_complete(spark: SparkSession, data_dir: str, now: datetime =
 
 def _spans_without_grid(lake: Lake, temperature: DataFrame) -> DataFrame:
     """A zone's axis depends only on when it has raw rows, so the hourly grid table need not be built to find it."""
-    zones = lake.zones.read()
-    own = with_area(series_spans(measured_instants(lake), ["zone_id"], "date_heure"), zones)
-    ends = own.withColumn("hour_utc", F.explode(F.array("first_hour", "last_hour")))
-    return table.zone_spans(Marts(ends, temperature, zones))
+    own = with_area(series_spans(measured_instants(lake), ["zone_id"], "date_heure"), lake.zones.read())
+    return table.zone_spans(own.withColumn("hour_utc", F.explode(F.array("first_hour", "last_hour"))), temperature)

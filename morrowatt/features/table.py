@@ -21,7 +21,7 @@ MODEL_INPUTS = (*FEATURES, "level_7d")
 FEATURE_TABLE_COLUMNS = (*ZONE_HOUR, *DEMAND_COLUMNS, "level_7d", *FEATURES)
 
 
-def zone_spans(marts: Marts, *extras: Column) -> DataFrame:
+def zone_spans(grid: DataFrame, temperature: DataFrame, *extras: Column) -> DataFrame:
     """Each measured zone's axis, which covers both its own hours and its area's temperatures.
 
     ``grid_first`` and ``grid_last`` bound its own hours. ``extras`` are further aggregates over those.
@@ -29,9 +29,9 @@ def zone_spans(marts: Marts, *extras: Column) -> DataFrame:
     own = utc_hour(F.min("hour_utc")).alias("grid_first"), utc_hour(F.max("hour_utc")).alias("grid_last")
     axis = {"first_hour": F.least("first_hour", "grid_first"), "last_hour": F.greatest("last_hour", "grid_last")}
     return (
-        marts.grid.groupBy("zone_id", "area_id")
+        grid.groupBy("zone_id", "area_id")
         .agg(*own, *extras)
-        .join(series_spans(marts.temperature, ["area_id"]), "area_id", "left")
+        .join(series_spans(temperature, ["area_id"]), "area_id", "left")
         .withColumns(axis)
     )
 
@@ -53,7 +53,7 @@ def demand_axis(grid: DataFrame, spans: DataFrame) -> DataFrame:
 
 def aligned_series(marts: Marts) -> DataFrame:
     """Demand and temperature on each zone's axis. Future hours have a temperature and no demand."""
-    demand = demand_axis(marts.grid, zone_spans(marts))
+    demand = demand_axis(marts.grid, zone_spans(marts.grid, marts.temperature))
     return demand.join(marts.temperature, AREA_HOUR, "left").select(*ZONE_HOUR, *DEMAND_COLUMNS, "temperature_c")
 
 
@@ -62,7 +62,7 @@ def build_features(marts: Marts, between: tuple[datetime, datetime] | None = Non
 
     With ``between``, only the rows from its first to its last hour are computed, from only the demand they need.
     """
-    spans = materialize(zone_spans(marts), "spans")
+    spans = materialize(zone_spans(marts.grid, marts.temperature), "spans")
     axis = demand_axis(marts.grid, spans)
     if between is None:
         hours = with_demand_features(axis)

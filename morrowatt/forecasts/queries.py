@@ -136,7 +136,7 @@ def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     first_target = hour_number(earliest(lake.forecast_log.read(), "target_hour_utc"))
     marts = Marts.derive(lake, since=from_hour_number(first_target - LOOK_BACK_HOURS))
-    lagged = with_demand_features(demand_axis(marts.grid, zone_spans(marts)))
+    lagged = with_demand_features(demand_axis(marts.grid, zone_spans(marts.grid, marts.temperature)))
     return audit.input_shift(lake.forecast_log.read(), with_temperature(lagged, marts.temperature))
 
 
@@ -148,7 +148,7 @@ def model_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _logged_hours(lake: Lake) -> DataFrame:
     """The hourly grid table from the log's first target hour on. The log spans months, the history years."""
-    return lake_hourly_grid(lake, since=earliest(lake.forecast_log.read(), "target_hour_utc"))
+    return lake_hourly_grid(lake, since=earliest(lake.forecast_log.read_or_empty(), "target_hour_utc"))
 
 
 def _scored_rows(lake: Lake) -> DataFrame:

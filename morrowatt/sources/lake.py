@@ -115,10 +115,11 @@ class Lake:
     def import_tables(self, snapshot: Lake, names: Sequence[str]) -> None:
         """Replace the named tables with those of a snapshot, laid out for incremental updates.
 
-        Measurements without a timestamp belong to no partition and are left out. Repeated weather rows are stored
-        once.
+        A table that the snapshot lacks is skipped. Measurements without a timestamp belong to no partition and are
+        left out. Repeated weather rows are stored once.
         """
-        concurrently(self.spark, [partial(self._import_table, snapshot, name) for name in names])
+        present = [name for name in names if getattr(snapshot, name).exists()]
+        concurrently(self.spark, [partial(self._import_table, snapshot, name) for name in present])
 
     def working_copy(self, *names: str) -> Lake:
         """A new lake in scratch space that starts with the named tables, for running jobs without changing this one."""

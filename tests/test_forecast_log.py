@@ -1,11 +1,15 @@
 """The write-once log and the scores that rest on it."""
 
+import shutil
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from morrowatt.forecasts.evaluation import evaluate_log
 from morrowatt.forecasts.log import freeze, publish
+from morrowatt.forecasts.queries import evaluate_forecasts, freeze_actuals
 from morrowatt.reporting.charts import issue_history, latest_forecasts
 from morrowatt.sources import schemas
 from morrowatt.sources.lake import forecast_log_at
@@ -76,6 +80,18 @@ def test_a_missing_log_gives_an_empty_report(spark, log, report_dir):
     assert not log.exists()
 
 
+def test_a_snapshot_may_lack_the_log_or_its_frozen_columns(spark, snapshot_dir, tmp_path):
+    for name in ("grid_history.parquet", "grid_realtime.parquet"):
+        shutil.copy(Path(snapshot_dir, name), tmp_path)
+    assert evaluate_forecasts(spark, str(tmp_path)).isEmpty()
+
+    unfrozen = pq.read_table(Path(snapshot_dir, "forecast_log.parquet"), columns=schemas.FORECAST.names)
+    pq.write_table(unfrozen, tmp_path / "forecast_log.parquet")
+    frozen = freeze_actuals(spark, str(tmp_path)).toPandas()
+    assert len(frozen) == unfrozen.num_rows
+    assert frozen.newly_frozen.any() and (frozen.newly_frozen == frozen.actual_mw.notna()).all()
+
+
 def test_the_real_issue_time_and_the_missed_days(spark):
     issues = [(4, "09:00"), (5, "09:00"), (7, "11:04:39"), (7, "11:30")]
     logged = [forecast(date(2026, 10, d), TARGET, 1.0, issued_at=at(f"2026-10-0{d} {time}")) for d, time in issues]

@@ -80,7 +80,9 @@ def test_a_second_daily_run_publishes_and_trains_nothing(spark, snapshot_dir, la
     assert statuses[HEALTHY] == "kept" and "published" not in statuses.values()
 
 
-def test_failures_become_exit_statuses(lake, caplog):
+def test_failures_become_exit_statuses(lake, snapshot_dir, caplog):
+    assert run(lake, "init", snapshot_dir) == 1
+    assert "has published forecasts" in caplog.text
     assert run(lake, "test") == 1
     assert "consumption_mw between" in caplog.text
     assert run(lake, "predict", "--trees", "2") == 1
