@@ -9,6 +9,7 @@ from morrowatt.forecasts.log import ISSUE, LOG_KEY, TARGET, winning_submissions
 from morrowatt.functions.clock import utc_hour
 from morrowatt.functions.metrics import percentage_error
 from morrowatt.ingest.measurements import INSTANT, readings
+from morrowatt.runtime import materialize
 from morrowatt.sources.drift import conform
 from morrowatt.sources.lake import BY_ISSUE_MONTH, forecast_log_at
 from morrowatt.sources.reports import report_findings
@@ -18,7 +19,6 @@ from morrowatt.streaming.feeds import DOWNLOADS, SUBMISSIONS
 from morrowatt.streaming.job import PartitionBy, StreamJob, merge_best
 from morrowatt.streaming.measurements import READING
 
-SUBMISSION = [*ISSUE, "batch_id"]
 SUBMITTED_ROW = struct(FORECAST_BATCHES, arrived_in=STRING)
 FIRST_READING = struct(READING, fetched_at=TIMESTAMP)
 SCORED_FORECAST = struct(
@@ -62,9 +62,10 @@ class PublishOnce(StreamJob):
             f"{self.folder}/replaced_issues/batch={batch_name}",
             "published issues replaced",
         )
-        # Only issues whose winner gained rows are written, so values frozen in the log since then are kept.
-        grown = winners.join(submitted.where(is_new), SUBMISSION, "left_semi")
-        self.log.upsert(submitted.join(grown, SUBMISSION), ISSUE, months)
+        # Only issues that differ from the log are written, so values frozen in the others are kept.
+        due = submitted.join(winners, [*ISSUE, "batch_id"])
+        unwritten = due.join(self.log.read_or_empty(months), [*LOG_KEY, "batch_id", "was_repair"], "left_anti")
+        self.log.upsert(materialize(due.join(unwritten, ISSUE, "left_semi"), "issues"), ISSUE, months)
 
     def result(self) -> DataFrame:
         """One row per published issue, with the number of submissions that competed for it."""
