@@ -40,6 +40,11 @@ class Storage:
         """Create a folder and its parents."""
         self._files.mkdirs(self._path(folder))
 
+    def move(self, source: str, destination: str) -> None:
+        """Give a file or folder a path that is still free."""
+        if self.exists(destination) or not self._files.rename(self._path(source), self._path(destination)):
+            raise OSError(f"cannot move {source} to {destination}")
+
     def write_note(self, path: str, content: dict) -> None:
         """Write a small JSON file."""
         stream = self._files.create(self._path(path), True)
