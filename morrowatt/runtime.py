@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +33,7 @@ SESSION_SETTINGS = {
 }
 
 _checkpoint_lock = threading.Lock()
+_scratch_parent: ContextVar[str | None] = ContextVar("scratch_parent", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -59,14 +62,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under the checkpoint root that lives as long as the application."""
-    folder = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new, empty shared folder that lives as long as the application, or as the :func:`scratch_scope` around it."""
+    parent = _scratch_parent.get()
+    folder = f"{parent or checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
     storage = Storage(spark, folder)
     storage.make_folder(folder)
-    storage.remove_at_exit(folder)
+    if parent is None:
+        storage.remove_at_exit(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made inside the block when it ends, for work that repeats without end."""
+    folder = f"{checkpoint_root(spark)}/scope-{uuid.uuid4().hex}"
+    outer = _scratch_parent.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_parent.reset(outer)
+        Storage(spark, folder).remove(folder)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them back.
 
@@ -79,8 +96,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_most: int = MAX_CONCURRENT_ACTIONS
+) -> list[T]:
     """Run independent Spark actions side by side, so that one's idle cores work for the others."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(at_most) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -9,8 +9,11 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
+from urllib.parse import quote
 
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +30,7 @@ from pyspark.sql.types import (
 
 from morrowatt.functions.numbers import finite_number
 from morrowatt.runtime import concurrently
-from morrowatt.sources.storage import Storage
+from morrowatt.sources.storage import list_files
 
 
 def quoted(name: str) -> Column:
@@ -66,14 +69,12 @@ def read_drifting(spark: SparkSession, paths: Sequence[str], numbers: Sequence[s
 
     The columns named in ``numbers`` become doubles before the groups are stacked, so they never pass through text.
     """
-    groups: dict[str, list[str]] = defaultdict(list)
-    schemas: dict[str, StructType] = {}
-    for found in concurrently(spark, [partial(_schema_groups, spark, [path]) for path in paths]):
-        for schema, members in found:
-            schemas[schema.json()] = schema
-            groups[schema.json()] += members
-    scans = [spark.read.schema(schemas[key]).parquet(*members) for key, members in groups.items()]
-    return stack_by_name([as_numbers(scan, numbers) for scan in scans])
+    return _read_sets(spark, [[path] for path in paths], numbers)
+
+
+def read_drifting_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Like :func:`read_drifting`, for single files, however many there are."""
+    return _read_sets(spark, [list(files)], ())
 
 
 def _widest(types: set[DataType]) -> DataType:
@@ -82,14 +83,27 @@ def _widest(types: set[DataType]) -> DataType:
     return DoubleType() if all(isinstance(data_type, NumericType) for data_type in types) else StringType()
 
 
+def _read_sets(spark: SparkSession, path_sets: Sequence[list[str]], numbers: Sequence[str]) -> DataFrame:
+    groups: dict[StructType, list[str]] = defaultdict(list)
+    for found in concurrently(spark, [partial(_schema_groups, spark, paths) for paths in path_sets]):
+        for schema, members in found:
+            groups[schema] += members
+    scans = [spark.read.schema(schema).parquet(*members) for schema, members in groups.items()]
+    return stack_by_name([as_numbers(scan, numbers) for scan in scans])
+
+
 def _schema_groups(spark: SparkSession, paths: list[str]) -> list[tuple[StructType, list[str]]]:
-    """Split ``paths`` into sets whose schemas merge. Executors read the footers; a conflict halves the set."""
+    """Split ``paths`` into sets whose schemas merge. On a conflict, executors read each file's footer once more."""
     try:
         return [(spark.read.option("mergeSchema", True).parquet(*paths).schema, paths)]
     except (Py4JJavaError, PySparkException) as failure:
         if "CANNOT_MERGE" not in str(failure):
             raise
-    if len(paths) == 1:
-        paths = [f"{paths[0]}/{name}" for name in Storage(spark, paths[0]).names(paths[0])]
-    halves = [half for half in (paths[: len(paths) // 2], paths[len(paths) // 2 :]) if half]
-    return [group for half in halves for group in _schema_groups(spark, half)]
+
+    def layout(path: str) -> str:
+        store, location = fs.FileSystem.from_uri(quote(path, safe="/:@"))
+        return repr([(field.name, field.type) for field in pq.read_schema(location, filesystem=store)])
+
+    layouts = F.pandas_udf(lambda files: files.map(layout), "string")
+    groups = list_files(spark, paths).groupBy(layouts("path")).agg(F.sort_array(F.collect_list("path"))).collect()
+    return [(spark.read.parquet(files[0]).schema, files) for files in sorted(files for _, files in groups)]

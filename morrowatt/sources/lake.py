@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from morrowatt.functions.clock import month_label
 from morrowatt.runtime import concurrently, scratch_folder
 from morrowatt.sources import schemas
-from morrowatt.sources.table import Partitioning, Table, by_month, by_year
+from morrowatt.sources.table import ONE_PARTITION, Partitioning, Table, by_month, by_year
 
 # The run time and the running model code that queries over a snapshot assume unless they are given others.
 SNAPSHOT_TIME = datetime(2025, 5, 3, 10, tzinfo=UTC)
@@ -33,6 +33,10 @@ STORED_TABLES = (
     "weather_archive",
     "weather_forecasts",
     "forecast_log",
+    "grid_superseded",
+    "history_publications",
+    "realtime_publications",
+    "weather_vintages",
 )
 
 BY_ISSUE_MONTH = Partitioning("issue_month", lambda: month_label("issue_date"))
@@ -53,6 +57,7 @@ class Lake:
         self.folder = folder.rstrip("/")
         self.landing_dir = f"{self.folder}/landing"
         self.warehouse_dir = f"{self.folder}/warehouse"
+        self.merged_files_dir = f"{self.folder}/merged_files"
         self.models_dir = f"{self.folder}/models"
         self.reports_dir = f"{self.folder}/reports"
         self.dashboard_dir = f"{self.folder}/dashboard"
@@ -77,6 +82,21 @@ class Lake:
         """Real-time measurements."""
         return self._table("grid_realtime", None, by_month("date_heure"), MEASUREMENT_ORDER)
 
+    @cached_property
+    def grid_superseded(self) -> Table:
+        """Real-time versions that the real-time table no longer holds, with the time at which each came out."""
+        return self._table("grid_superseded", None, by_month("date_heure"), MEASUREMENT_ORDER)
+
+    @cached_property
+    def history_publications(self) -> Table:
+        """When each row of the history came out."""
+        return self._table("history_publications", schemas.PUBLICATIONS)
+
+    @cached_property
+    def realtime_publications(self) -> Table:
+        """When each row of the real-time table came out."""
+        return self._table("realtime_publications", schemas.PUBLICATIONS)
+
     @cached_property
     def grid_exports(self) -> Table:
         """Real-time downloads that have landed and are not merged yet."""
@@ -92,6 +112,11 @@ class Lake:
         """Forecast hourly temperatures, one vintage per issue date."""
         return self._table("weather_forecasts", schemas.WEATHER_FORECASTS, BY_VINTAGE, ("time_utc", "city"))
 
+    @cached_property
+    def weather_vintages(self) -> Table:
+        """The weather forecasts that are older than those of :attr:`weather_forecasts`."""
+        return self._table("weather_vintages", schemas.WEATHER_FORECASTS, by_year("time_utc"), ("time_utc", "city"))
+
     @cached_property
     def weather_payloads(self) -> Table:
         """JSON answers of the weather service that have landed and are not merged yet."""
@@ -129,7 +154,7 @@ class Lake:
 
     def _import_table(self, snapshot: Lake, name: str) -> None:
         rows = getattr(snapshot, name).read()
-        if name in ("grid_history", "grid_realtime"):
+        if name in ("grid_history", "grid_realtime", "grid_superseded"):
             rows = rows.where(F.col("date_heure").isNotNull())
         elif name in ("weather_archive", "weather_forecasts"):
             rows = rows.distinct()
@@ -139,7 +164,7 @@ class Lake:
         self,
         name: str,
         schema: StructType | None = None,
-        partitioning: Partitioning | None = None,
+        partitioning: Partitioning = ONE_PARTITION,
         order: Sequence[str] = (),
     ) -> Table:
         return Table(self.spark, f"{self.folder}/{name}.parquet", schema, partitioning, order)

@@ -57,6 +57,8 @@ EXPORT_FEED = struct(
     fetched_at=TIMESTAMP,
 )
 
+PUBLICATIONS = struct(row_id=LONG, published_at=TIMESTAMP)
+
 WEATHER_ARCHIVE = struct(time_utc=TIMESTAMP, city=STRING, temperature=DOUBLE)
 WEATHER_FORECASTS = struct(WEATHER_ARCHIVE, issued=DATE)
 WEATHER_PAYLOADS = struct(payload_id=LONG, area_id=LONG, kind=STRING, fetched_at=TIMESTAMP, body=STRING)
@@ -73,7 +75,9 @@ FORECAST = struct(
     model_version=STRING,
 )
 FORECAST_BATCHES = struct(FORECAST, batch_id=LONG, is_repair=BOOLEAN)
-FORECAST_LOG = struct(FORECAST, actual_mw=DOUBLE, benchmark_published_mw=DOUBLE, batch_id=LONG, was_repair=BOOLEAN)
+FORECAST_LOG = struct(
+    FORECAST, actual_mw=DOUBLE, benchmark_published_mw=DOUBLE, batch_id=LONG, was_repair=BOOLEAN, earlier_repair=LONG
+)
 
 SCORES = struct(mape=DOUBLE, mae_mw=DOUBLE, bias_pct=DOUBLE)
 MODEL_RUNS = struct(

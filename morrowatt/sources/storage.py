@@ -5,12 +5,18 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark ignores files and folders whose name starts with an underscore or a dot.
 VISIBLE = "[^_.]*"
 
 
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modified_at`` of all data files at or under ``paths``. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.select("path", "length", files["modificationTime"].alias("modified_at"))
+
+
 class Storage:
     """The file system that holds ``location``: local, HDFS or an object store."""
 
@@ -32,9 +38,10 @@ class Storage:
             return int(pattern == VISIBLE)
         return len(self._matches(path, pattern))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._files.getContentSummary(self._path(path)).getLength()
+    def first_name(self, folder: str) -> str | None:
+        """The first visible name in a folder, however many there are."""
+        matches = self._matches(folder, VISIBLE)
+        return matches[0].getPath().getName() if matches else None
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents."""

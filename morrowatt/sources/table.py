@@ -1,16 +1,16 @@
 """A plain partitioned Parquet table whose writes are safe to stop and retry.
 
-Spark replaces a partition by removing the old files and then moving the new ones in. If the new rows were computed
-from the old ones, a stop in between loses data. :meth:`Table.update` therefore writes the new partitions to a journal
-beside the table first. While an update is unfinished, readers take those partitions from the journal, and the next
-writer finishes it. Reading never writes; only one job at a time may write to a table.
+Every write is one dynamic partition overwrite, so each row is encoded once. Spark writes the new partitions to a hidden
+staging folder, marks that as complete, and only then swaps them in one by one. A stop before the mark changes nothing.
+After a stop behind it, readers take the remaining partitions from the staging folder, and the next writer puts them in
+place. Reading never writes; only one job at a time may write to a table.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +21,13 @@ from morrowatt.operators.ranking import in_even_ranges
 from morrowatt.sources.drift import as_numbers, conform, read_drifting, stack_by_name
 from morrowatt.sources.storage import Storage
 
+STAGING_FOLDERS = ".spark-staging-*"
+STAGED_MARK, RECOVERED_MARK = "_SUCCESS", "_recovered.json"
+WRITE_OPTIONS = {"partitionOverwriteMode": "dynamic", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class MissingTable(LookupError):
-    """The table was never written, or its last rebuild did not finish."""
+    """The table was never written."""
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,9 @@ class Partitioning:
     period: Callable[[], Column]
 
 
+ONE_PARTITION = Partitioning("part", lambda: F.lit("all"))
+
+
 def by_year(time: str) -> Partitioning:
     """One partition per UTC year of a timestamp."""
     return Partitioning("year", lambda: utc_year(time))
@@ -51,20 +58,7 @@ def by_day(time: str) -> Partitioning:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    return conform(spark.range(1).select(), schema).where(F.lit(False))
-
-
-@dataclass(frozen=True)
-class _Change:
-    """A journal entry: new rows for some partitions, or for the whole table if ``periods`` is ``None``."""
-
-    folder: str
-    periods: list[str] | None
-    schema: dict
-
-    @property
-    def rows_dir(self) -> str:
-        return f"{self.folder}/rows"
+    return conform(spark.range(1).select(), schema.toNullable()).where(F.lit(False))
 
 
 class Table:
@@ -78,7 +72,7 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType | None = None,
-        partitioning: Partitioning | None = None,
+        partitioning: Partitioning = ONE_PARTITION,
         order: Sequence[str] = (),
     ):
         self.spark = spark
@@ -86,20 +80,25 @@ class Table:
         self.schema = schema
         self.partitioning = partitioning
         self.order = order
-        self._journal = f"{self.path}.journal"
+        self.journal_dir = f"{self.path}.journal"
         self._storage = Storage(spark, path)
 
     def exists(self) -> bool:
-        """Whether the table is stored and no load of it was left unfinished."""
+        """Whether any write to the table has gone through, or something else has put files there."""
         load = self._last_load()
-        if load is not None and not load.get("finished"):
-            return False
-        return self._storage.exists(self.path) or self._unfinished_change() is not None
+        return self._storage.exists(self.path) if load is None else bool(load or self.periods())
+
+    def is_managed(self) -> bool:
+        """Whether this class wrote the table. Only then may it be changed."""
+        return self._last_load() is not None
 
     def periods(self) -> list[str]:
         """The stored partitions."""
-        change = self._unfinished_change()
-        return sorted({*self._periods_in(self.path), *(self._periods_in(change.rows_dir) if change else ())})
+        return sorted(self._folders())
+
+    def versions(self) -> dict[str, str | None]:
+        """For each stored partition, a text that changes with every write to it."""
+        return {period: self._storage.first_name(folder) for period, folder in self._folders().items()}
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` would fall."""
@@ -113,120 +112,100 @@ class Table:
         """The stored rows, of all partitions or of some. ``numbers`` names drifting columns to read as doubles."""
         if not self.exists():
             raise MissingTable(f"no complete table at {self.path}")
-        change = self._unfinished_change()
-        if change is None:
-            return self._scan(self.path, periods, numbers)
-        if change.periods is None:
-            return self._scan(change.rows_dir, periods, numbers)
-        unchanged = [p for p in (self.periods() if periods is None else periods) if p not in change.periods]
-        return stack_by_name([self._scan(change.rows_dir, periods, numbers), self._scan(self.path, unchanged, numbers)])
+        stored = self._folders()
+        if not stored and self._storage.count(self.path):
+            rows = self._scan([self.path], numbers)
+            return rows if periods is None else self.within(rows, periods)
+        if folders := [folder for period, folder in stored.items() if periods is None or period in periods]:
+            return self._scan(folders, numbers)
+        return as_numbers(empty_frame(self.spark, self.schema or self._known_schema()), numbers)
 
     def read_or_empty(self, periods: Sequence[str] | None = None) -> DataFrame:
         """Like :meth:`read`, but a table with a schema that is not stored yet has no rows."""
         return self.read(periods) if self.exists() else empty_frame(self.spark, self.schema)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table with rows that were not computed from it."""
-        self._load(rows, "static")
+        """Replace the whole table."""
+        self.update(rows)
 
     def overwrite_periods(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into, with rows that were not computed from the table."""
-        self._load(rows, "dynamic")
+        """Replace the partitions that ``rows`` fall into, all or none. Frames read before must be read again."""
+        if not self.is_managed():
+            if self._storage.count(self.path):
+                raise FileExistsError(f"{self.path} was not written as a table: import it into a lake first")
+            self._storage.write_note(f"{self.journal_dir}/load.json", {})
+        self._finish_stopped_write()
+        self._write(rows)
+        self._storage.write_note(f"{self.journal_dir}/load.json", {"schema": rows.schema.jsonValue()})
 
     def update(self, rows: DataFrame, periods: Sequence[str] | None = None) -> None:
-        """Replace the given partitions, or else everything, with rows that may be computed from the table itself.
+        """Replace the given partitions, or else all, with rows that may be computed from the table itself.
 
-        Afterwards either all of the change is visible, or none of it. Frames read before must be read again.
+        Partitions for which there are no rows are emptied last, so a stop may leave their old rows until the retry.
         """
-        if not self.exists():
-            self.overwrite(rows)
-        elif periods is None or periods:
-            self._prepare_to_write()
-            laid_out = self._lay_out(rows)
-            details = {"periods": periods and list(periods), "schema": laid_out.schema.jsonValue()}
-            change = _Change(f"{self._journal}/update-{uuid.uuid4().hex}", **details)
-            self._write(laid_out, change.rows_dir, "static")
-            self._storage.write_note(f"{change.folder}/change.json", details)
-            self._apply(change)
-            self._storage.remove(change.folder)
+        if periods is not None and not periods and self.exists():
+            return
+        self._finish_stopped_write()
+        replaced = [folder for period, folder in self._folders().items() if periods is None or period in periods]
+        before = {folder: self._storage.first_name(folder) for folder in replaced}
+        self.overwrite_periods(rows)
+        for folder, version in before.items():
+            if self._storage.first_name(folder) == version:
+                nothing = empty_frame(self.spark, self.schema or rows.schema).drop(self.partitioning.name)
+                nothing.write.mode("overwrite").parquet(folder)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], periods: Sequence[str] | None = None) -> None:
         """Let ``rows`` replace all stored rows with the same keys, rewriting only the partitions they fall into."""
-        if periods is None and self.partitioning:
+        if periods is None and self.partitioning is not ONE_PARTITION:
             periods = self.periods_of(rows)
         kept = self.read_or_empty(periods).join(rows.select(*keys).distinct(), list(keys), "left_anti")
         self.update(kept.unionByName(conform(rows, self.schema)), periods)
 
-    def _scan(self, root: str, periods: Sequence[str] | None, numbers: Sequence[str]) -> DataFrame:
-        stored = self._periods_in(root)
-        folders = [f"{root}/{self.partitioning.name}={p}" for p in stored if periods is None or p in periods]
-        is_plain = not stored and self._storage.count(root) > 0
-        if not folders and not is_plain:
-            return as_numbers(empty_frame(self.spark, self.schema or self._known_schema()), numbers)
+    def _folders(self) -> dict[str, str]:
+        """Where the current rows of each partition lie."""
+        staging = self._stopped_write()
+        return self._folders_in(self.path) | (self._folders_in(staging) if staging else {})
+
+    def _folders_in(self, root: str) -> dict[str, str]:
+        prefix = f"{self.partitioning.name}="
+        return {name.removeprefix(prefix): f"{root}/{name}" for name in self._storage.names(root, f"{prefix}*")}
+
+    def _scan(self, folders: Sequence[str], numbers: Sequence[str] = ()) -> DataFrame:
         if self.schema is None:
-            rows = read_drifting(self.spark, folders or [root], numbers)
-        else:
-            reader = self.spark.read.schema(self.schema)
-            rows = reader.option("basePath", root).parquet(*folders) if folders else reader.parquet(root)
-            rows = rows.select(*self.schema.names)
-        return self.within(rows, periods) if is_plain and periods is not None else rows
+            return read_drifting(self.spark, folders, numbers)
+        reader = self.spark.read.schema(self.schema)
+        if folders == [self.path]:
+            return reader.parquet(self.path).select(*self.schema.names)
+        roots = groupby(sorted(folders), lambda folder: folder.rpartition("/")[0])
+        scans = [reader.option("basePath", root).parquet(*members) for root, members in roots]
+        return stack_by_name([scan.select(*self.schema.names) for scan in scans])
 
     def _known_schema(self) -> StructType:
         load = self._last_load()
         return StructType.fromJson(load["schema"]) if load else self.spark.read.parquet(self.path).schema
 
-    def _periods_in(self, root: str) -> list[str]:
-        if not self.partitioning:
-            return []
-        prefix = f"{self.partitioning.name}="
-        return [name.removeprefix(prefix) for name in self._storage.names(root, f"{prefix}*")]
-
     def _last_load(self) -> dict | None:
-        """The note on the last load; ``None`` if there was none, even if something else has put files there."""
-        return self._storage.read_note(f"{self._journal}/load.json")
-
-    def _unfinished_change(self) -> _Change | None:
-        for name in self._storage.names(self._journal, "update-*"):
-            folder = f"{self._journal}/{name}"
-            if details := self._storage.read_note(f"{folder}/change.json"):
-                return _Change(folder, **details)
+        """The note on the last write; empty while the first is under way, and ``None`` if there was none."""
+        return self._storage.read_note(f"{self.journal_dir}/load.json")
+
+    def _stopped_write(self) -> str | None:
+        """The staging folder of a write that was stopped while its partitions were being swapped in."""
+        for name in self._storage.names(self.path, STAGING_FOLDERS):
+            marks = self._storage.names(f"{self.path}/{name}", "_*")
+            if STAGED_MARK in marks and RECOVERED_MARK not in marks and self.is_managed():
+                return f"{self.path}/{name}"
         return None
 
-    def _prepare_to_write(self) -> None:
-        """Refuse to touch files that no load has put there, such as a snapshot's, and finish a stopped update."""
-        if self._last_load() is None and self._storage.count(self.path):
-            raise FileExistsError(f"{self.path} was not written as a table: import it into a lake first")
-        if change := self._unfinished_change():
-            self._apply(change)
-
-    def _load(self, rows: DataFrame, overwrite_mode: str) -> None:
-        self._prepare_to_write()
-        laid_out = self._lay_out(rows)
-        self._storage.write_note(f"{self._journal}/load.json", {"finished": False})
-        self._write(laid_out, self.path, overwrite_mode)
-        self._storage.write_note(f"{self._journal}/load.json", {"finished": True, "schema": rows.schema.jsonValue()})
-
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column and give each task a range of the sort order, so that it writes few files."""
-        if self.schema is not None:
-            rows = conform(rows, self.schema)
-        if not self.partitioning:
-            return rows
+    def _finish_stopped_write(self) -> None:
+        if staging := self._stopped_write():
+            if folders := list(self._folders_in(staging).values()):
+                self._write(self._scan(folders))
+            self._storage.write_note(f"{staging}/{RECOVERED_MARK}", {})
+
+    def _write(self, rows: DataFrame) -> None:
+        """Give each task a range of the sort order, so that it writes few files."""
         name = self.partitioning.name
-        return in_even_ranges(rows.withColumn(name, self.partitioning.period()), [name, *self.order])
-
-    def _write(self, rows: DataFrame, folder: str, overwrite_mode: str) -> None:
-        partition = [self.partitioning.name] if self.partitioning else []
-        if partition or self.order:
-            rows = rows.sortWithinPartitions(*partition, *self.order)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(partition).parquet(folder, compression="zstd")
-
-    def _apply(self, change: _Change) -> None:
-        rows = self.spark.read.schema(StructType.fromJson(change.schema)).parquet(change.rows_dir)
-        self._write(rows, self.path, "static" if change.periods is None else "dynamic")
-        emptied = set(change.periods or ()) - set(self._periods_in(change.rows_dir))
-        for period in emptied.intersection(self._periods_in(self.path)):
-            name = self.partitioning.name
-            rows.drop(name).where(F.lit(False)).write.mode("overwrite").parquet(f"{self.path}/{name}={period}")
-        self._storage.write_note(f"{change.folder}/change.json", {})
+        rows = (conform(rows, self.schema) if self.schema else rows).withColumn(name, self.partitioning.period())
+        if self.partitioning is not ONE_PARTITION:
+            rows = in_even_ranges(rows, [name, *self.order]).sortWithinPartitions(name, *self.order)
+        rows.write.options(**WRITE_OPTIONS).parquet(self.path, "overwrite", name, compression="zstd")

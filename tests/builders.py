@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import shutil
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -14,9 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from morrowatt.models.spec import ModelSpec
 from morrowatt.sources.lake import SNAPSHOT_TIME
+from morrowatt.sources.table import Table
 
 NOW = SNAPSHOT_TIME
+SMALL_SPEC = ModelSpec(rounds=20)
+PLAUSIBLE = "plausible"
 HOUR, QUARTER, DAY = timedelta(hours=1), timedelta(minutes=15), timedelta(days=1)
 PARIS = ZoneInfo("Europe/Paris")
 DEFINITIVE, CONSOLIDATED, REAL_TIME = "Données définitives", "Données consolidées", "Données temps réel"
@@ -70,6 +76,21 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("part-*.parquet"))
 
 
+def unreadable(path: Path) -> None:
+    """Spoil a file on purpose but keep its size and date, so that a job fails only if it opens the file."""
+    before = path.stat()
+    path.write_bytes(bytes(before.st_size))
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def stop_while_swapping(table: Table, written: DataFrame) -> None:
+    """Leave behind what Spark does when it is killed after removing the first partition that ``written`` replaces."""
+    name, staging = table.partitioning.name, Path(table.path, ".spark-staging-stopped")
+    written.withColumn(name, table.partitioning.period()).write.parquet(str(staging), partitionBy=name)
+    shutil.rmtree(Path(table.path, min(staging.glob(f"{name}=*")).name))
+    raise Stop
+
+
 def measurement(row_id: int, instant: datetime | None, demand: object, zone_id: int = 1, **others: object) -> dict:
     """A raw real-time row that states its own local time, unless ``others`` says otherwise."""
     local = instant and instant.astimezone(PARIS)

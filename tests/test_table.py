@@ -1,14 +1,17 @@
 """Stored tables: what a write touches, and what a stop in the middle of one leaves behind."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from morrowatt.sources.schemas import LONG, TIMESTAMP, struct
-from morrowatt.sources.table import MissingTable, Table, by_month
-from tests.builders import Stop, at, data_files, frame, rows
+from morrowatt.sources.summaries import summarized
+from morrowatt.sources.table import Table, by_month
+from tests.builders import Stop, at, data_files, frame, rows, stop_while_swapping
 
 SCHEMA = struct(ts=TIMESTAMP, value=LONG)
 JANUARY, FEBRUARY, LATE_FEBRUARY, MARCH = at("2025-01-05"), at("2025-02-01"), at("2025-02-28 23:59"), at("2025-03-01")
@@ -52,19 +55,19 @@ def test_an_update_can_empty_a_partition(spark, table):
     assert rows(table.read()) == [(JANUARY, 1), (MARCH, 4)]
 
 
-def test_an_update_that_stops_while_computing_changes_nothing(spark, table):
+@pytest.mark.parametrize("write", [Table.overwrite, Table.overwrite_periods, partial(Table.upsert, keys=["ts"])])
+def test_a_write_that_stops_while_computing_changes_nothing_and_the_next_loses_nothing(spark, table, write):
     with pytest.raises(Exception, match="stop"):
-        table.update(failing(spark), ["2025-02"])
-    assert rows(open_table(spark, table.path).read()) == STORED
+        write(table, failing(spark))
+    reopened = open_table(spark, table.path)
+    assert rows(reopened.read()) == STORED
+    reopened.upsert(frame(spark, [(MARCH, 4)], SCHEMA), ["ts"])
+    assert rows(reopened.read()) == [*STORED, (MARCH, 4)]
 
 
 @pytest.mark.parametrize("periods", [["2025-02"], None])
 def test_an_update_that_stops_after_losing_a_partition_loses_nothing(spark, table, monkeypatch, periods):
-    def stop_half_way(change):
-        frame(spark, [], SCHEMA).write.mode("overwrite").parquet(f"{table.path}/month=2025-02")
-        raise Stop
-
-    monkeypatch.setattr(table, "_apply", stop_half_way)
+    monkeypatch.setattr(table, "_write", partial(stop_while_swapping, table))
     with pytest.raises(Stop):
         table.update(table.read(periods).replace(2, 20), periods)
 
@@ -77,13 +80,39 @@ def test_an_update_that_stops_after_losing_a_partition_loses_nothing(spark, tabl
     assert (FEBRUARY, 21) in rows(open_table(spark, table.path).read())
 
 
-def test_a_stopped_rebuild_counts_as_missing_until_it_is_repeated(spark, table):
-    with pytest.raises(Exception, match="stop"):
-        table.overwrite(failing(spark))
-    with pytest.raises(MissingTable):
-        table.read()
-    table.overwrite(frame(spark, [(MARCH, 4)], SCHEMA))
-    assert rows(table.read()) == [(MARCH, 4)]
+def test_an_update_encodes_its_rows_once(spark, table, monkeypatch):
+    written, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, path, *arguments, **options):
+        written.append(path)
+        parquet(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    table.upsert(frame(spark, [(FEBRUARY, 20)], SCHEMA), ["ts"])
+    assert [path for path in written if path.startswith(table.path)] == [table.path]
+
+
+def test_a_table_without_periods_can_be_updated_from_itself_and_emptied(spark, tmp_path):
+    whole = Table(spark, str(tmp_path / "whole"), SCHEMA)
+    whole.overwrite(frame(spark, STORED, SCHEMA))
+    whole.update(whole.read().where("value > 1"))
+    assert rows(whole.read()) == STORED[1:]
+    whole.update(whole.read().where("value > 9"))
+    assert whole.exists() and whole.read().isEmpty()
+
+
+def test_a_summary_reads_only_the_partitions_that_changed(spark, table):
+    scanned = []
+
+    def newest(stored, month):
+        scanned.append(sorted(Path(path).parent.name for path in stored.inputFiles()))
+        return stored.groupBy(month).agg(F.max("ts").alias("ts"), F.sum("value").alias("value"))
+
+    assert rows(summarized(table, "sums", SCHEMA, newest)) == [(JANUARY, 1), (LATE_FEBRUARY, 5)]
+    table.upsert(frame(spark, [(FEBRUARY, 20)], SCHEMA), ["ts"])
+    for _ in range(2):
+        assert rows(summarized(table, "sums", SCHEMA, newest)) == [(JANUARY, 1), (LATE_FEBRUARY, 23)]
+    assert scanned == [["month=2025-01", "month=2025-02"], ["month=2025-02"]]
 
 
 def test_a_missing_table_can_be_read_as_empty(spark, tmp_path):
