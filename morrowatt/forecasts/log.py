@@ -38,15 +38,17 @@ def publish(log: Table, submitted: DataFrame, report_dir: str) -> DataFrame:
     """Add submissions to the log, each whole or not at all, and return the accepted issues.
 
     A submission is accepted if the log lacks its issue, or if it is a repair that is newer than any applied before.
-    A repair discards the issue's frozen values. Submissions without a ``batch_id`` count as the newest.
+    A repair discards the issue's frozen values. Submissions without a ``batch_id`` count as the newest; the issue
+    remembers the last numbered repair as ``earlier_repair``, so that handing that one in again undoes nothing.
     """
-    applied_repair = F.max(F.when(F.col("was_repair"), F.col("batch_id"))).alias("_applied")
+    own_repair = F.when(F.col("was_repair"), F.col("batch_id"))
+    applied_repair = F.max(F.greatest(own_repair, "earlier_repair")).alias("earlier_repair")
     stored = log.read_or_empty(log.periods_of(submitted))
     published = stored.groupBy(*ISSUE).agg(F.count("*").alias("replaced_rows"), applied_repair)
     replaces = F.col("replaced_rows").isNotNull()
-    is_new_repair = F.col("was_repair") & F.coalesce(F.col("batch_id") > F.col("_applied"), F.lit(True))
+    is_new_repair = F.col("was_repair") & F.coalesce(F.col("batch_id") > F.col("earlier_repair"), F.lit(True))
     candidates = winning_submissions(submitted).join(published, ISSUE, "left")
-    accepted = materialize(candidates.where(~replaces | is_new_repair).drop("_applied"), "accepted")
+    accepted = materialize(candidates.where(~replaces | is_new_repair), "accepted")
     report_findings(accepted.where(replaces), report_dir, "published issues replaced by a repair")
 
     new_rows = (

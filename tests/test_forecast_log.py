@@ -59,6 +59,17 @@ def test_an_old_or_repeated_repair_does_not_undo_later_work(spark, log, report_d
     assert rows(log.read(), "forecast_mw", "actual_mw") == [(150.0, 90.0)]
 
 
+def test_an_old_repair_does_not_undo_a_later_one_by_hand(spark, log, report_dir):
+    repair = batch(spark, 5, [100.0], is_repair=True)
+    for submitted in (repair, *(batch(spark, None, [megawatts], is_repair=True) for megawatts in (150.0, 200.0))):
+        publish(log, submitted, report_dir)
+    freeze(log, measured(spark, (90.0, 95.0)))
+    assert publish(log, repair, report_dir).isEmpty()
+    assert rows(log.read(), "forecast_mw", "actual_mw") == [(200.0, 90.0)]
+    publish(log, batch(spark, 6, [300.0], is_repair=True), report_dir)
+    assert rows(log.read(), "forecast_mw", "actual_mw") == [(300.0, None)]
+
+
 def test_a_revision_changes_no_score_that_is_already_frozen(spark, log, report_dir):
     log.overwrite(batch(spark, None, [110.0, 160.0]).select(*schemas.FORECAST.names))
     assert evaluate_log(log, measured(spark, (100.0, None)), report_dir, NOW).isEmpty()
