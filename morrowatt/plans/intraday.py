@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from morrowatt.ingest.arrivals import new_arrivals
 from morrowatt.ingest.measurements import load_realtime, timestamped
 from morrowatt.sources.lake import Lake
 from morrowatt.warehouse.store import Warehouse
@@ -14,10 +15,12 @@ from morrowatt.warehouse.store import Warehouse
 def run_intraday(spark: SparkSession, lake_dir: str, now: datetime, *, landing_dir: str | None = None) -> DataFrame:
     """Merge the landed real-time downloads, refresh the hourly grid table and return its changed rows.
 
-    The refresh covers everything that has landed, not only what this run merged. A run that stopped between the two
-    steps has already moved the cursors, and its retry must still repair the same hours.
+    Each of the two steps keeps its own record of the files that it has handled, so the retry of a run that stopped
+    between them still refreshes the same hours.
     """
     lake = Lake(spark, lake_dir)
-    exports = Lake(spark, landing_dir or lake.landing_dir).grid_exports.read()
-    load_realtime(lake.grid_realtime, exports, now, f"{lake.reports_dir}/ingest/schema_drift")
-    return Warehouse(spark, lake.warehouse_dir).refresh(lake.grid_history, lake.grid_realtime, timestamped(exports))
+    landed, warehouse = Lake(spark, landing_dir or lake.landing_dir).grid_exports, Warehouse(spark, lake.warehouse_dir)
+    with new_arrivals(lake, "refresh", landed) as unrefreshed:
+        with new_arrivals(lake, "realtime", landed) as unmerged:
+            load_realtime(lake.grid_realtime, unmerged, now, f"{lake.reports_dir}/ingest/schema_drift")
+        return warehouse.refresh(lake.grid_history, lake.grid_realtime, timestamped(unrefreshed))
