@@ -1,4 +1,4 @@
-"""Where the streaming jobs get their rows: from files as they land, or from a stored table in several batches."""
+"""Where the streaming jobs get their rows: from files as they appear, or from a stored table in several batches."""
 
 from __future__ import annotations
 
@@ -9,54 +9,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from morrowatt.operators.ranking import in_even_ranges
-from morrowatt.runtime import scratch_folder
 from morrowatt.sources import schemas
-from morrowatt.sources.storage import Storage
+from morrowatt.sources.storage import Storage, list_files
+from morrowatt.sources.table import MissingTable
 
 REPLAY_BATCHES = 3
-REPLAY_FILE_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A table of a landing or snapshot folder, with its declared schema and the column that follows its arrival.
+    """A table with its declared schema: one that the lake maintains if ``is_stored``, else one of the landing folder.
 
-    Streamed rows carry the feed's name as ``source``.
+    Streamed rows carry the feed's name as ``source``. A load replaces whole partitions of a stored table, whose rows
+    then arrive once more; the files that it replaced are skipped if they were not read by then.
     """
 
     name: str
     table: str
     schema: StructType
-    arrival: str
+    is_stored: bool
 
     def follow(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
-        """The table's files as they land."""
-        return self._stream(spark, f"{data_dir}/{self.table}.parquet", files_per_batch)
-
-    def replay(self, spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """All rows of the table as a stream of about ``batches`` batches.
-
-        A table with enough files is streamed where it lies. One with fewer is first cut up in order of arrival.
-        """
+        """The table's files as they appear."""
         path = f"{data_dir}/{self.table}.parquet"
-        storage = Storage(spark, path)
-        if (files := storage.count(path)) >= batches:
-            return self._stream(spark, path, files // batches)
-        files_per_batch = max(1, math.ceil(storage.size(path) / (batches * REPLAY_FILE_BYTES)))
-        pieces = in_even_ranges(spark.read.schema(self.schema).parquet(path), [self.arrival], batches * files_per_batch)
-        folder = scratch_folder(spark, "replay")
-        pieces.write.mode("append").parquet(folder)
-        return self._stream(spark, folder, files_per_batch)
-
-    def _stream(self, spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-        files = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        if not Storage(spark, path).exists(path):
+            raise MissingTable(f"no table to follow at {path}")
+        options = dict(maxFilesPerTrigger=files_per_batch, ignoreMissingFiles=self.is_stored, recursiveFileLookup=True)
+        # A stream takes a folder or a pattern. This pattern matches just the table, be it a folder or a single file.
+        files = spark.readStream.schema(self.schema).options(**options).parquet(f"{data_dir}/{{{self.table}}}.parquet")
         return files.withColumn("source", F.lit(self.name))
 
+    def replay(self, spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+        """All files of the table, in the order in which they were written, as a stream of up to ``batches`` batches."""
+        files = list_files(spark, [f"{data_dir}/{self.table}.parquet"]).count()
+        return self.follow(spark, data_dir, max(1, math.ceil(files / batches)))
+
 
-HISTORY = Feed("history", "grid_history", schemas.HISTORY_FEED, "date_heure")
-REALTIME = Feed("realtime", "grid_realtime", schemas.REALTIME_FEED, "date_heure")
-DOWNLOADS = Feed("downloads", "grid_exports", schemas.EXPORT_FEED, "row_id")
-OBSERVATIONS = Feed("observations", "weather_archive", schemas.WEATHER_ARCHIVE, "time_utc")
-ANSWERS = Feed("answers", "weather_payloads", schemas.WEATHER_PAYLOADS, "payload_id")
-SUBMISSIONS = Feed("submissions", "forecast_batches", schemas.FORECAST_BATCHES, "batch_id")
+HISTORY = Feed("history", "grid_history", schemas.HISTORY_FEED, True)
+REALTIME = Feed("realtime", "grid_realtime", schemas.struct(schemas.REALTIME_FEED, fetched_at=schemas.TIMESTAMP), True)
+OBSERVATIONS = Feed("observations", "weather_archive", schemas.WEATHER_ARCHIVE, True)
+DOWNLOADS = Feed("downloads", "grid_exports", schemas.EXPORT_FEED, False)
+ANSWERS = Feed("answers", "weather_payloads", schemas.WEATHER_PAYLOADS, False)
+SUBMISSIONS = Feed("submissions", "forecast_batches", schemas.FORECAST_BATCHES, False)

@@ -9,6 +9,7 @@ from morrowatt.forecasts.log import ISSUE, LOG_KEY, TARGET, winning_submissions
 from morrowatt.functions.clock import utc_hour
 from morrowatt.functions.metrics import percentage_error
 from morrowatt.ingest.measurements import INSTANT, readings
+from morrowatt.operators.pruning import earliest
 from morrowatt.runtime import materialize
 from morrowatt.sources.drift import conform
 from morrowatt.sources.lake import BY_ISSUE_MONTH, forecast_log_at
@@ -20,7 +21,6 @@ from morrowatt.streaming.job import PartitionBy, StreamJob, merge_best
 from morrowatt.streaming.measurements import READING
 
 SUBMITTED_ROW = struct(FORECAST_BATCHES, arrived_in=STRING)
-FIRST_READING = struct(READING, fetched_at=TIMESTAMP)
 SCORED_FORECAST = struct(
     zone_id=LONG,
     issue_date=DATE,
@@ -90,22 +90,23 @@ class FirstActuals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, log: Table, partition_by: PartitionBy = by_month):
         super().__init__(spark, folder)
         self.log = log
-        self.readings = Table(spark, f"{folder}/readings", FIRST_READING, partition_by("date_heure"), INSTANT)
+        self.readings = Table(spark, f"{folder}/readings", READING, partition_by("date_heure"), INSTANT)
         self.scores = Table(spark, f"{folder}/scores", SCORED_FORECAST, partition_by("target_hour_utc"), TARGET)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return conform(readings(rows), FIRST_READING)
+        return conform(readings(rows), READING)
 
     def merge(self, batch: DataFrame, batch_name: str) -> None:
         periods = merge_best(self.readings, batch, INSTANT, ["fetched_at", F.desc("row_id")])
+        touched = self.readings.read(periods).withColumn("target_hour_utc", utc_hour("date_heure"))
         frozen = (
-            self.readings.read(periods)
-            .groupBy("zone_id", utc_hour("date_heure").alias("target_hour_utc"), "fetched_at")
+            touched.groupBy(*TARGET, "fetched_at")
             .agg(F.avg("consommation").alias("actual_mw"))
             .groupBy(*TARGET)
             .agg(F.min_by("actual_mw", "fetched_at").alias("actual_mw"), F.min("fetched_at").alias("frozen_at"))
         )
-        unscored = self.log.read_or_empty().where(F.col("actual_mw").isNull()).select(*LOG_KEY, "forecast_mw")
+        recent = self.log.read_or_empty().where(F.col("target_hour_utc") >= earliest(touched, "target_hour_utc"))
+        unscored = self.scores.within(recent, periods).where(F.isnull("actual_mw")).select(*LOG_KEY, "forecast_mw")
         scores = unscored.join(frozen, TARGET).withColumn("ape_pct", percentage_error("forecast_mw", "actual_mw"))
         self.scores.overwrite_periods(scores)
 

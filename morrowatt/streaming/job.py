@@ -21,8 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from morrowatt.functions import ColumnOrName
 from morrowatt.operators.ranking import first_per_key
-from morrowatt.runtime import concurrently, scratch_folder
+from morrowatt.runtime import concurrently, scratch_folder, scratch_scope
 from morrowatt.sources.drift import conform, stack_by_name
+from morrowatt.sources.lake import Lake
 from morrowatt.sources.table import Partitioning, Table
 from morrowatt.streaming.feeds import Feed
 
@@ -53,13 +54,20 @@ class StreamJob(ABC):
         """The maintained table as it stands."""
 
     def follow(
-        self, landing_dir: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
+        self,
+        lake_dir: str,
+        landing_dir: str | None = None,
+        every: str | None = None,
+        files_per_batch: int = FILES_PER_BATCH,
     ) -> StreamingQuery:
-        """Start or resume the job on a landing folder.
+        """Start or resume the job on a lake's stored tables and its landing folder, whichever its feeds name.
 
         With an interval such as ``every="15 minutes"`` it keeps running; otherwise it ends when it has caught up.
         """
-        streams = [feed.follow(self.spark, landing_dir, files_per_batch) for feed in self.feeds]
+        landing_dir = landing_dir or Lake(self.spark, lake_dir).landing_dir
+        streams = [
+            feed.follow(self.spark, lake_dir if feed.is_stored else landing_dir, files_per_batch) for feed in self.feeds
+        ]
         return self._start(streams, f"{self.folder}/checkpoints/live", every)
 
     def backfill(self, snapshot_dir: str) -> DataFrame:
@@ -72,7 +80,12 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stack_by_name(streams).writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
         run = checkpoint.rpartition("/")[2]
-        return writer.foreachBatch(lambda rows, number: self.merge(self.prepare(rows), f"{run}-{number}")).start()
+
+        def merge_batch(rows: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                self.merge(self.prepare(rows), f"{run}-{number}")
+
+        return writer.foreachBatch(merge_batch).start()
 
 
 def merge_best(table: Table, batch: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> list[str]:

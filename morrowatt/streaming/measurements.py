@@ -22,13 +22,12 @@ from morrowatt.streaming.job import PartitionBy, StreamJob, merge_best
 from morrowatt.warehouse.marts import ZONE_HOUR, hourly_aggregates
 from morrowatt.warehouse.staging import local_time_matches, type_measurements, version_preference
 
-READING = struct(zone_id=LONG, date_heure=TIMESTAMP, row_id=LONG, consommation=DOUBLE)
+READING = struct(zone_id=LONG, date_heure=TIMESTAMP, row_id=LONG, consommation=DOUBLE, fetched_at=TIMESTAMP)
 SENT_AS_TEXT = ("consommation", "eolien", "ech_comm_allemagne_belgique", "hydraulique_fil_eau_eclusee")
 NEWEST_ROW = struct(EXPORT_FEED, **dict.fromkeys(SENT_AS_TEXT, DOUBLE))
 DEMAND = {"consumption_mw": DOUBLE, "benchmark_mw": DOUBLE}
-FINAL_POINT = struct(
-    zone_id=LONG, ts_utc=TIMESTAMP, source=STRING, row_id=LONG, nature_rank=INT, local_time_matches=BOOLEAN, **DEMAND
-)
+ORIGIN = {"source": STRING, "fetched_at": TIMESTAMP, "row_id": LONG}
+FINAL_POINT = struct(zone_id=LONG, ts_utc=TIMESTAMP, **ORIGIN, nature_rank=INT, local_time_matches=BOOLEAN, **DEMAND)
 DEMAND_HOUR = struct(zone_id=LONG, hour_utc=TIMESTAMP, **DEMAND, n_points=LONG, nature_rank=INT)
 LEVEL = struct(zone_id=LONG, hour_utc=TIMESTAMP, n_hours=LONG, level_7d=DOUBLE)
 ACTIVITY_RUN = struct(zone_id=LONG, run_start=TIMESTAMP, run_end=TIMESTAMP)
@@ -44,9 +43,11 @@ class RealtimeUpsert(StreamJob):
         super().__init__(spark, folder)
         self.table = Table(spark, f"{folder}/realtime", NEWEST_ROW, partition_by("date_heure"), INSTANT)
 
-    def seed(self, stored: DataFrame) -> None:
-        """Start from rows loaded earlier. Those without a ``fetched_at`` are older than any download."""
-        self.merge(self.prepare(stored), batch_name="seed")
+    def starting_from(self, stored: Table) -> RealtimeUpsert:
+        """Fill a new job with rows loaded earlier. Those without a ``fetched_at`` are older than any download."""
+        if stored.exists() and not self.table.exists():
+            self.merge(self.prepare(stored.read()), batch_name="start")
+        return self
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return conform(as_numbers(timestamped(rows), SENT_AS_TEXT), NEWEST_ROW)
@@ -70,10 +71,10 @@ class HourlyConsumption(StreamJob):
         self.hours = Table(spark, f"{folder}/hours", DEMAND_HOUR, partition_by("hour_utc"), ZONE_HOUR)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return conform(type_measurements(rows, F.col("source")), FINAL_POINT)
+        return conform(type_measurements(rows, F.col("source"), F.col("fetched_at")), FINAL_POINT)
 
     def merge(self, batch: DataFrame, batch_name: str) -> None:
-        periods = merge_best(self.points, batch, ["zone_id", "ts_utc"], version_preference())
+        periods = merge_best(self.points, batch, ["zone_id", "ts_utc"], version_preference("fetched_at"))
         hours = self.points.read(periods).groupBy("zone_id", utc_hour("ts_utc").alias("hour_utc"))
         aggregates = [value.alias(name) for name, value in hourly_aggregates(list(DEMAND)).items()]
         self.hours.overwrite_periods(hours.agg(*aggregates))
@@ -96,7 +97,7 @@ class RollingLevel(StreamJob):
         return conform(readings(rows), READING)
 
     def merge(self, batch: DataFrame, batch_name: str) -> None:
-        merge_best(self.points, batch, INSTANT, [F.desc("row_id")])
+        merge_best(self.points, batch, INSTANT, [F.desc("fetched_at"), F.desc("row_id")])
         days = batch.select(utc_date("date_heure").alias("day")).distinct()
         reach = F.sequence(F.date_add("day", KNOWN_AFTER_HOURS // 24), F.date_add("day", LOOK_BACK_DAYS))
         reached = days.select(F.explode(reach).alias("day")).select(utc_midnight("day").alias("hour_utc"))

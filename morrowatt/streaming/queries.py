@@ -1,4 +1,7 @@
-"""Each query backfills a streaming job from a snapshot, in scratch space, and returns the table that it maintains."""
+"""Each query backfills a streaming job from a snapshot, in scratch space, and returns the table that it maintains.
+
+The streamed tables are taken from ``feed_dir`` if that is given. A batch is made of whole files.
+"""
 
 from __future__ import annotations
 
@@ -13,45 +16,47 @@ from morrowatt.streaming.measurements import FeedSilences, HourlyConsumption, Re
 from morrowatt.streaming.weather import AreaTemperature, TemperatureSmoothing
 
 
-def stream_realtime_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_realtime_upsert(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """The real-time table after a stream of overlapping downloads that land in any order."""
-    job = RealtimeUpsert(spark, scratch_folder(spark, "stream"))
-    job.seed(Lake(spark, data_dir).grid_realtime.read())
+    job = RealtimeUpsert(spark, scratch_folder(spark, "stream")).starting_from(Lake(spark, data_dir).grid_realtime)
     measures = ("consommation", "prevision_j1", "eolien", "hydraulique_fil_eau_eclusee")
-    return job.backfill(data_dir).select("zone_id", "date_heure", "row_id", "fetched_at", *measures)
+    return job.backfill(feed_dir or data_dir).select("zone_id", "date_heure", "row_id", "fetched_at", *measures)
 
 
-def stream_hourly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_consumption(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Hourly demand from a stream in which final versions replace real-time values, however late."""
-    return HourlyConsumption(spark, scratch_folder(spark, "stream")).backfill(data_dir)
+    return HourlyConsumption(spark, scratch_folder(spark, "stream")).backfill(feed_dir or data_dir)
 
 
-def stream_rolling_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rolling_level(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Each zone's sliding seven-day demand level from the real-time feed."""
-    return RollingLevel(spark, scratch_folder(spark, "stream")).backfill(data_dir)
+    return RollingLevel(spark, scratch_folder(spark, "stream")).backfill(feed_dir or data_dir)
 
 
-def stream_feed_silences(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def stream_feed_silences(
+    spark: SparkSession, data_dir: str, feed_dir: str | None = None, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The stretches of more than six hours in which a zone's real-time feed has no measurement."""
-    return FeedSilences(spark, scratch_folder(spark, "stream"), clock=lambda: now).backfill(data_dir)
+    return FeedSilences(spark, scratch_folder(spark, "stream"), clock=lambda: now).backfill(feed_dir or data_dir)
 
 
-def stream_area_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_area_temperature(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Area temperatures from a stream of JSON weather answers, with observations replacing forecasts."""
     cities = Lake(spark, data_dir).cities.read()
-    return AreaTemperature(spark, scratch_folder(spark, "stream"), cities).backfill(data_dir)
+    return AreaTemperature(spark, scratch_folder(spark, "stream"), cities).backfill(feed_dir or data_dir)
 
 
-def stream_temperature_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_temperature_smoothing(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Each city's slow temperature average and heating degrees, carried forward as observations arrive."""
-    return TemperatureSmoothing(spark, scratch_folder(spark, "stream")).backfill(data_dir)
+    return TemperatureSmoothing(spark, scratch_folder(spark, "stream")).backfill(feed_dir or data_dir)
 
 
-def stream_publish_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_publish_once(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """The issues published from a stream of submitted forecasts: one per zone and day, honouring repairs."""
-    return PublishOnce(spark, scratch_folder(spark, "stream")).backfill(data_dir)
+    return PublishOnce(spark, scratch_folder(spark, "stream")).backfill(feed_dir or data_dir)
 
 
-def stream_freeze_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_freeze_actuals(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """The open forecasts, scored by the first value that the stream of downloads published for their hour."""
-    return FirstActuals(spark, scratch_folder(spark, "stream"), Lake(spark, data_dir).forecast_log).backfill(data_dir)
+    log = Lake(spark, data_dir).forecast_log
+    return FirstActuals(spark, scratch_folder(spark, "stream"), log).backfill(feed_dir or data_dir)

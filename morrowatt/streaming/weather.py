@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morrowatt.features.weather import heating_degrees, with_slow_average
@@ -10,7 +10,8 @@ from morrowatt.operators.blocks import HourBlocks
 from morrowatt.runtime import materialize
 from morrowatt.sources.payloads import accept_payloads
 from morrowatt.sources.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
-from morrowatt.sources.table import Table, by_month, by_year
+from morrowatt.sources.summaries import summarized
+from morrowatt.sources.table import Table, by_month
 from morrowatt.streaming.feeds import ANSWERS, OBSERVATIONS
 from morrowatt.streaming.job import PartitionBy, StreamJob, merge_best
 from morrowatt.warehouse.marts import AREA_HOUR, area_temperature
@@ -21,6 +22,8 @@ CITY_READING = struct(
 )
 OBSERVATION = struct(city=STRING, time_utc=TIMESTAMP, temperature=DOUBLE)
 SMOOTHED = struct(OBSERVATION, n_readings=LONG, temp_smooth=DOUBLE, heating_degrees=DOUBLE)
+STATE = struct(city=STRING, time_utc=TIMESTAMP, n_readings=LONG, temp_smooth=DOUBLE)
+CITY_TIME = ["city", "time_utc"]
 
 
 class AreaTemperature(StreamJob):
@@ -52,47 +55,44 @@ class AreaTemperature(StreamJob):
 class TemperatureSmoothing(StreamJob):
     """Carries each city's slow temperature average forward.
 
-    Every stored row holds the average and the count reached there, so it is also the state to resume from. A batch
-    resumes just before a city's earliest new reading; if that one is late, the rows after it are smoothed again.
+    Every stored row holds the average and the count reached there, and each city's last row of each partition is kept
+    apart as the state to resume from. A batch resumes just before a city's earliest new or revised reading; if that
+    one is late, the rows after it are smoothed again.
     """
 
     feeds = (OBSERVATIONS,)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, partition_by: PartitionBy = by_month):
         super().__init__(spark, folder)
-        self.smoothed = Table(spark, f"{folder}/smoothed", SMOOTHED, by_year("time_utc"), ["city", "time_utc"])
+        self.smoothed = Table(spark, f"{folder}/smoothed", SMOOTHED, partition_by("time_utc"), ["city", "time_utc"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.select(*OBSERVATION.names)
 
     def merge(self, batch: DataFrame, batch_name: str) -> None:
-        touched = self.smoothed.periods_of(batch)
+        known = self.smoothed.read_or_empty(self.smoothed.periods_of(batch))
+        news = batch.join(known, OBSERVATION.names, "left_anti").groupBy(*CITY_TIME)
+        news = materialize(news.agg(F.max("temperature").alias("temperature")), "observations")
+        touched = self.smoothed.periods_of(news)
         if not touched:
             return
-        years = sorted({*touched, *[year for year in self.smoothed.periods() if year > touched[0]]})
-        starts = materialize(batch.groupBy("city").agg(F.min("time_utc").alias("_start")), "starts")
-        stored = self.smoothed.read_or_empty(years).join(starts, "city", "left")
+        periods = sorted({*touched, *[period for period in self.smoothed.periods() if period > touched[0]]})
+        starts = materialize(news.groupBy("city").agg(F.min("time_utc").alias("_start")), "starts")
+        stored = self.smoothed.read_or_empty(periods).join(starts, "city", "left")
         is_outdated = (F.col("time_utc") >= F.col("_start")).eqNullSafe(True)
-        kept = stored.where(~is_outdated)
+        kept = stored.where(~is_outdated).drop("_start")
+        earlier = summarized(self.smoothed, "last_rows", STATE, _last_rows).union(kept.select(*STATE.names))
+        states = _last_rows(earlier.join(starts, "city").where(~is_outdated))
 
         blocks = HourBlocks(["city"], time="time_utc")
-        pending = stored.where(is_outdated).select(*OBSERVATION.names).union(batch).distinct()
-        smoothed = with_slow_average(blocks.spread(pending), blocks, "temperature", self._states(kept, starts, years))
+        unrevised = stored.where(is_outdated).select(*OBSERVATION.names).join(news, CITY_TIME, "left_anti")
+        smoothed = with_slow_average(blocks.spread(unrevised.unionByName(news)), blocks, "temperature", states)
         fresh = blocks.gather(smoothed).withColumn("heating_degrees", heating_degrees())
-        self.smoothed.update(kept.drop("_start").unionByName(fresh), years)
+        self.smoothed.overwrite_periods(kept.unionByName(fresh))
 
     def result(self) -> DataFrame:
         return self.smoothed.read_or_empty()
 
-    def _states(self, kept: DataFrame, starts: DataFrame, years: list[str]) -> DataFrame:
-        """Each touched city's last row before its start. Earlier years are read only if a city has none in these."""
 
-        def last_rows(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("city").agg(*[F.max_by(c, "time_utc").alias(c) for c in ("n_readings", "temp_smooth")])
-
-        states = last_rows(kept.where(F.col("_start").isNotNull()))
-        earlier_years = [year for year in self.smoothed.periods() if year < years[0]]
-        unseen = starts.join(states, "city", "left_anti")
-        if not earlier_years or unseen.isEmpty():
-            return states
-        return states.union(last_rows(self.smoothed.read(earlier_years)).join(unseen, "city", "left_semi"))
+def _last_rows(rows: DataFrame, *within: Column) -> DataFrame:
+    return rows.groupBy("city", *within).agg(*[F.max_by(name, "time_utc").alias(name) for name in STATE.names[1:]])
