@@ -13,8 +13,8 @@ from morrowatt.quality.suite import run_suite
 from morrowatt.runtime import scratch_folder
 from morrowatt.sources.drift import stack_by_name
 from morrowatt.sources.lake import SNAPSHOT_TIME, Lake
-from morrowatt.warehouse.marts import DEMAND_COLUMNS, Marts, lake_hourly_grid
-from morrowatt.warehouse.staging import city_temperatures, measured_instants, measurement_versions, most_final
+from morrowatt.warehouse.marts import Marts, lake_hourly_grid
+from morrowatt.warehouse.staging import Staged, city_temperatures, measured_instants, measurement_versions, most_final
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +89,9 @@ def zone_quality_gate(spark: SparkSession, data_dir: str, now: datetime = SNAPSH
 def run_data_tests(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Build the hourly tables, run the 19 data tests and return the recorded outcome of each."""
     lake = Lake(spark, data_dir)
-    marts = Marts.derive(lake, [*DEMAND_COLUMNS, "co2_g_per_kwh"])
-    return run_suite(lake, marts, now, scratch_folder(spark, "data-tests")).results
+    staged = Staged.derive(lake, hourly.CHECKED_MEASURES)
+    marts = Marts.of_staged(staged, lake.zones.read()).in_scratch()
+    return run_suite(staged, marts, now, f"{scratch_folder(spark, 'reports')}/data_tests").results
 
 
 def _raw_rows(lake: Lake, *sources: str) -> DataFrame:

@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 from morrowatt.forecasts.log import with_actuals
 from morrowatt.models.gate import with_gate
 from morrowatt.models.registry import current_runs, serving_status
-from morrowatt.quality.hourly import quality_gate, zone_faults
+from morrowatt.quality.hourly import CHECKED_MEASURES, quality_gate, zone_faults
+from morrowatt.quality.suite import TEST, run_suite
 from morrowatt.reporting import analyses, charts
 from morrowatt.reporting.dashboard import dashboard_documents
 from morrowatt.runtime import scratch_folder
 from morrowatt.sources.lake import SNAPSHOT_LIBRARY_VERSION, SNAPSHOT_SIGNATURE, SNAPSHOT_TIME, Lake
 from morrowatt.sources.reports import write_report
 from morrowatt.warehouse.marts import DEMAND_COLUMNS, Marts, lake_hourly_grid, with_temperature
+from morrowatt.warehouse.staging import Staged
 
 
 def recent_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's last two weeks of measured and benchmark demand, as the dashboard charts them."""
-    marts = Marts.derive(Lake(spark, data_dir))
+    marts = charts.recent_marts(Lake(spark, data_dir))
     return charts.chart_series(marts.grid, charts.chart_spans(marts))
 
 
@@ -33,7 +35,7 @@ def latest_forecast_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured demand, published forecast and benchmark side by side in gigawatts, for the main chart."""
     lake = Lake(spark, data_dir)
-    marts = Marts.derive(lake)
+    marts = charts.recent_marts(lake)
     spans = charts.chart_spans(marts)
     forecasts = charts.latest_forecasts(charts.since_cutoff(lake.forecast_log.read(), spans, "target_hour_utc"))
     return charts.overlay(charts.chart_series(marts.grid, spans), forecasts)
@@ -58,16 +60,8 @@ def missing_issue_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_dashboard_data(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Write each zone's dashboard document, and summarize the documents as they were written."""
     lake = Lake(spark, data_dir)
-    marts, runs = Marts.derive(lake, [*DEMAND_COLUMNS, "co2_g_per_kwh"]), with_gate(lake.model_runs.read())
-    documents = dashboard_documents(
-        marts,
-        log=with_actuals(lake.forecast_log.read(), marts.grid),
-        runs=runs,
-        served=serving_status(marts.zones, current_runs(runs), SNAPSHOT_SIGNATURE, SNAPSHOT_LIBRARY_VERSION),
-        gate=quality_gate(marts, zone_faults(marts, now)),
-        backtest=None,
-        now=now,
-    )
+    marts = Marts.derive(lake, [*DEMAND_COLUMNS, "co2_g_per_kwh"])
+    documents = _publish(lake, marts, zone_faults(marts, now), scratch_folder(spark, "reports"), now)
     lists = {
         "chart_hours": "chart",
         "forecast_hours": "forecasts",
@@ -76,7 +70,7 @@ def publish_dashboard_data(spark: SparkSession, data_dir: str, now: datetime = S
         "registry_entries": "registry",
     }
     last_30_days = F.get(F.filter("live.trailing", lambda scores: scores.horizon == "last_30_days"), 0)
-    return write_report(documents, scratch_folder(spark, "dashboard")).select(
+    return documents.select(
         "zone_id",
         "last_measured_hour",
         F.get("chart", 0)["local_label"].alias("first_chart_hour"),
@@ -88,6 +82,17 @@ def publish_dashboard_data(spark: SparkSession, data_dir: str, now: datetime = S
     )
 
 
+def publish_test_results(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Record the data tests, write the dashboard, and return each test as each zone's document shows it."""
+    lake, folder = Lake(spark, data_dir), scratch_folder(spark, "reports")
+    staged = Staged.derive(lake, CHECKED_MEASURES)
+    marts = Marts.of_staged(staged, lake.zones.read()).in_scratch()
+    faults = run_suite(staged, marts, now, f"{folder}/data_tests").zone_faults
+    tests = _publish(lake, marts, faults, folder, now).select("zone_id", "tests", F.inline("tests.results"))
+    tally = [F.col(f"tests.{name}").alias(f"tests_{name}") for name in ("passed", "total")]
+    return tests.select("zone_id", *TEST, "failures", "status", "lake_failures", *tally)
+
+
 def revision_gap_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far consolidated consumption sits above the real-time values that it replaces."""
     lake = Lake(spark, data_dir)
@@ -115,3 +120,19 @@ def coverage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete, how fine-grained and how final each zone's months of hourly data are."""
     marts = Marts.unstored(Lake(spark, data_dir))
     return analyses.coverage(with_temperature(marts.grid, marts.temperature))
+
+
+def _publish(lake: Lake, marts: Marts, faults: DataFrame, folder: str, now: datetime) -> DataFrame:
+    runs = with_gate(lake.model_runs.read())
+    documents = dashboard_documents(
+        marts,
+        log=with_actuals(lake.forecast_log.read(), marts.grid),
+        runs=runs,
+        served=serving_status(marts.zones, current_runs(runs), SNAPSHOT_SIGNATURE, SNAPSHOT_LIBRARY_VERSION),
+        last_used=None,
+        gate=quality_gate(marts, faults),
+        backtest=None,
+        tests_dir=f"{folder}/data_tests",
+        now=now,
+    )
+    return write_report(documents, f"{folder}/dashboard")

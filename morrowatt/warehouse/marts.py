@@ -13,7 +13,7 @@ from morrowatt.operators.blocks import HourBlocks, series_spans
 from morrowatt.runtime import concurrently, materialize
 from morrowatt.sources.city_list import with_area_shares
 from morrowatt.sources.lake import Lake
-from morrowatt.warehouse.staging import MEASURES, city_temperatures, measurement_versions, most_final
+from morrowatt.warehouse.staging import MEASURES, Staged, city_temperatures, measurement_versions, most_final
 
 ZONE_HOUR = ["zone_id", "hour_utc"]
 AREA_HOUR = ["area_id", "hour_utc"]
@@ -26,7 +26,9 @@ def hourly_aggregates(measures: Sequence[str] = MEASURES) -> dict[str, Column]:
     return {**means, "n_points": F.count("consumption_mw"), "nature_rank": F.min("nature_rank")}
 
 
-def hourly_grid(staged: DataFrame, spans: DataFrame, keys: Sequence[str] = ("zone_id",)) -> DataFrame:
+def hourly_grid(
+    staged: DataFrame, spans: DataFrame, keys: Sequence[str] = ("zone_id",), measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """One row for every hour of each series' span, from one row per instant.
 
     A single missing hour of consumption or benchmark becomes the mean of its neighbours: the source skips one hour
@@ -34,7 +36,8 @@ def hourly_grid(staged: DataFrame, spans: DataFrame, keys: Sequence[str] = ("zon
     """
     blocks = HourBlocks(keys, before=1, after=1)
     points = staged.withColumnRenamed("ts_utc", "hour_utc")
-    hourly = blocks.resample(points, spans, hourly_aggregates(), interpolate=["consumption_mw", "benchmark_mw"])
+    interpolated = [name for name in ("consumption_mw", "benchmark_mw") if name in measures]
+    hourly = blocks.resample(points, spans, hourly_aggregates(measures), interpolated)
     n_points = F.coalesce("n_points", F.lit(0))
     is_interpolated = (n_points == 0) & F.col("consumption_mw").isNotNull()
     return blocks.gather(hourly).withColumns({"n_points": n_points, "is_interpolated": is_interpolated})
@@ -122,15 +125,22 @@ class Marts:
     @classmethod
     def derive(cls, lake: Lake, grid_columns: Sequence[str] = DEMAND_COLUMNS, since: Column | None = None) -> Marts:
         """Without a warehouse, compute the tables into scratch space: the named grid columns from ``since`` on."""
-        zones, columns = lake.zones.read(), [*ZONE_HOUR, "area_id", *grid_columns]
-        grid, temperature = concurrently(
-            lake.spark,
-            [
-                lambda: materialize(lake_hourly_grid(lake, zones, since).select(columns), "grid"),
-                lambda: materialize(lake_area_temperature(lake), "temperature"),
-            ],
-        )
-        return cls(grid, temperature, zones)
+        zones = lake.zones.read()
+        grid = lake_hourly_grid(lake, zones, since).select(*ZONE_HOUR, "area_id", *grid_columns)
+        return cls(grid, lake_area_temperature(lake), zones).in_scratch()
+
+    @classmethod
+    def of_staged(cls, staged: Staged, zones: DataFrame) -> Marts:
+        """The tables as plans over stored staged rows, with whatever measures those have."""
+        points = staged.measurements
+        spans = with_area(series_spans(points, ["zone_id"], "ts_utc"), zones)
+        grid = hourly_grid(points, spans, measures=[name for name in MEASURES if name in points.columns])
+        return cls(grid, area_temperature(staged.temperatures, staged.cities), zones)
+
+    def in_scratch(self) -> Marts:
+        """The same tables, computed once."""
+        steps = [lambda: materialize(self.grid, "grid"), lambda: materialize(self.temperature, "temperature")]
+        return Marts(*concurrently(self.zones.sparkSession, steps), self.zones)
 
     def only(self, zones: DataFrame) -> Marts:
         """The tables as if only the given zones existed."""

@@ -13,6 +13,7 @@ from morrowatt.sources.lake import SNAPSHOT_TIME, Lake
 from morrowatt.warehouse.marts import ZONE_HOUR, day_before_temperature, lake_area_temperature, lake_hourly_grid
 from morrowatt.warehouse.staging import city_temperatures, measurement_versions, most_final
 from morrowatt.warehouse.store import Warehouse, build_warehouse
+from morrowatt.warehouse.vintages import measurement_history
 
 SMALLEST_CHANGE_MW = 1e-6
 
@@ -22,6 +23,13 @@ def stage_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_final(measurement_versions(Lake(spark, data_dir)))
 
 
+def measurement_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when until when each published version of a measurement was the best one known."""
+    return measurement_history(Lake(spark, data_dir)).select(
+        "zone_id", "ts_utc", "known_from", "known_until", "source", "row_id", "nature_rank", "consumption_mw"
+    )
+
+
 def stage_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """One temperature per city and hour: the observation, else the newest forecast."""
     return city_temperatures(Lake(spark, data_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from morrowatt.functions.clock import local_label
 from morrowatt.operators.ranking import first_per_key
+from morrowatt.runtime import concurrently, materialize
 from morrowatt.sources.drift import as_numbers
 from morrowatt.sources.lake import Lake
 
@@ -100,9 +102,9 @@ def version_preference(newest: str | None = None) -> list[Column]:
     return [F.asc("nature_rank"), F.desc_nulls_last("local_time_matches"), *recency, F.asc("source"), F.desc("row_id")]
 
 
-def most_final(versions: DataFrame, keys: Sequence[str] = ("zone_id",), newest: str | None = None) -> DataFrame:
-    """One whole row per series and instant, chosen by :func:`version_preference`."""
-    return first_per_key(versions, [*keys, "ts_utc"], version_preference(newest))
+def most_final(versions: DataFrame) -> DataFrame:
+    """One whole row per zone and instant, chosen by :func:`version_preference`."""
+    return first_per_key(versions, ["zone_id", "ts_utc"], version_preference())
 
 
 def best_temperatures(archive: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -128,3 +130,25 @@ def best_temperatures(archive: DataFrame, forecasts: DataFrame) -> DataFrame:
 def city_temperatures(lake: Lake) -> DataFrame:
     """The best temperature per city and hour in a lake."""
     return best_temperatures(lake.weather_archive.read(), lake.weather_forecasts.read())
+
+
+@dataclass(frozen=True)
+class Staged:
+    """One row per zone and instant, one per city and hour, and the city list: what the hourly tables are built from."""
+
+    measurements: DataFrame
+    temperatures: DataFrame
+    cities: DataFrame
+
+    @classmethod
+    def unstored(cls, lake: Lake) -> Staged:
+        """The rows as plans over the raw lake, for a caller that reads each of them once."""
+        return cls(most_final(measurement_versions(lake)), city_temperatures(lake), lake.cities.read())
+
+    @classmethod
+    def derive(cls, lake: Lake, measures: Sequence[str] = MEASURES) -> Staged:
+        """Scan each raw table once, into scratch space, for a run that both builds and tests."""
+        plans = cls.unstored(lake)
+        points = plans.measurements.select("zone_id", "ts_utc", "nature_rank", *measures)
+        steps = [lambda: materialize(points, "staged-grid"), lambda: materialize(plans.temperatures, "staged-weather")]
+        return cls(*concurrently(lake.spark, steps), plans.cities)

@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether they survive a hot key and a thousand times the data."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from morrowatt.catalog import run_query
@@ -12,6 +13,16 @@ from morrowatt.runtime import materialize
 from morrowatt.warehouse.staging import most_final
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "EvalPython")
+PLANNED = (
+    "zone_quality_gate",
+    "check_hour_gaps",
+    "naive_baseline_daily",
+    "trailing_scores",
+    "model_track_record",
+    "forecast_overlay",
+    "check_features_complete",
+    "point_in_time_features",
+)
 
 
 def plan_of(result, capsys):
@@ -27,12 +38,29 @@ def fixed_partitions(spark):
     return session
 
 
-@pytest.mark.parametrize(
-    "name", ["zone_quality_gate", "check_hour_gaps", "naive_baseline_daily", "trailing_scores", "model_track_record"]
-)
-def test_no_step_pairs_all_rows_gathers_them_or_leaves_the_jvm(spark, snapshot_dir, capsys, name):
-    plan = plan_of(run_query(name, spark, snapshot_dir), capsys)
-    assert [step for step in UNSCALABLE if step in plan] == []
+@pytest.fixture
+def plans_of(spark, snapshot_dir, monkeypatch):
+    """Gives the plan of a query's result, and those of everything that the query stores on its way."""
+    session, frames, parquet = spark.newSession(), [], DataFrameWriter.parquet
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+
+    def recording(writer, *arguments, **options):
+        frames.append(writer._df)
+        parquet(writer, *arguments, **options)
+
+    def plans(name):
+        frames.append(run_query(name, session, snapshot_dir))
+        own = [rows for rows in frames if rows.sparkSession is session]
+        return "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in own)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+@pytest.mark.parametrize("name", PLANNED)
+def test_no_step_pairs_all_rows_gathers_them_or_leaves_the_jvm(plans_of, name):
+    plans = plans_of(name)
+    assert [step for step in UNSCALABLE if step in plans] == []
 
 
 def test_the_feature_plan_has_no_such_step_either(marts, capsys):
@@ -47,6 +75,12 @@ def test_repeated_versions_are_dropped_before_the_shuffle_and_unused_columns_sta
     assert "eolien" not in plan
 
 
+def test_building_and_testing_scans_each_raw_table_once(plans_of):
+    scans = [line for line in plans_of("run_data_tests").splitlines() if "FileScan" in line]
+    for table in ("grid_history", "grid_realtime", "weather_archive", "weather_forecasts"):
+        assert sum(f"/{table}.parquet" in scan for scan in scans) == 1
+
+
 def test_one_long_series_is_spread_over_all_tasks(fixed_partitions):
     hours = fixed_partitions.range(130_000).select(
         F.lit(1).alias("zone_id"), from_hour_number("id").alias("hour_utc"), F.lit(1.0).alias("consumption_mw")
