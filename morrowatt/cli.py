@@ -36,6 +36,7 @@ from morrowatt.streaming.job import StreamJob
 from morrowatt.streaming.measurements import FeedSilences, HourlyConsumption, RealtimeUpsert, RollingLevel
 from morrowatt.streaming.weather import AreaTemperature, TemperatureSmoothing
 from morrowatt.warehouse.marts import Marts
+from morrowatt.warehouse.staging import Staged
 from morrowatt.warehouse.store import Warehouse, build_warehouse
 
 logger = logging.getLogger(__name__)
@@ -45,7 +46,7 @@ EXPECTED_FAILURES = (DataTestsFailed, FileExistsError, InvalidCityList, MissingT
 
 # Each streaming job, made for a lake and the folder that holds its tables.
 STREAM_JOBS: dict[str, Callable[[Lake, str], StreamJob]] = {
-    "realtime": lambda lake, folder: RealtimeUpsert(lake.spark, folder, by_day),
+    "realtime": lambda lake, folder: RealtimeUpsert(lake.spark, folder, by_day).starting_from(lake.grid_realtime),
     "hourly-demand": lambda lake, folder: HourlyConsumption(lake.spark, folder, by_day),
     "level": lambda lake, folder: RollingLevel(lake.spark, folder, by_day),
     "silences": lambda lake, folder: FeedSilences(lake.spark, folder, clock=lambda: datetime.now(UTC)),
@@ -103,7 +104,8 @@ class Commands:
     def test(self) -> None:
         """Run the data tests, and fail if any does."""
         report_dir = f"{self.lake.reports_dir}/data_tests"
-        run_suite(self.lake, self._marts, self.options.now, report_dir, self.options.freshness).raise_on_failure()
+        staged = Staged.unstored(self.lake)
+        run_suite(staged, self._marts, self.options.now, report_dir, self.options.freshness).raise_on_failure()
 
     def backtest(self) -> DataFrame:
         """Train before a date, score everything after it and write the report."""
@@ -115,14 +117,15 @@ class Commands:
         """Train a candidate and promote it where it passes the gate. Fails if no zone has a model afterwards."""
         options, registry, reports = self.options, self._registry, self.lake.reports_dir
         outcome = train(self._marts, registry, self._spec, options.now, reports, if_stale=options.if_stale)
-        if registry.current.read().isEmpty():
+        if registry.current.read_or_empty().isEmpty():
             raise UnusableModel("no zone has a promoted model")
         return outcome
 
     def predict(self) -> DataFrame:
         """Forecast the day after the issue date and add it to the log."""
         options, lake = self.options, self.lake
-        inputs = self._marts, self._registry, self._spec, lake.forecast_log
+        registry = Registry(self.spark, lake.models_dir, options.promoted_only)
+        inputs = self._marts, registry, self._spec, lake.forecast_log
         return predict(*inputs, options.now, lake.reports_dir, issue_date=options.date, replace=options.replace)
 
     def publish(self) -> DataFrame:
@@ -148,7 +151,8 @@ class Commands:
     def daily(self) -> DataFrame:
         """Ingest, rebuild, test, forecast, evaluate and write the dashboard."""
         options = self.options
-        return run_daily(self.spark, options.lake, options.now, landing_dir=options.landing, spec=self._spec)
+        settings = {"landing_dir": options.landing, "spec": self._spec, "promoted_only": options.promoted_only}
+        return run_daily(self.spark, options.lake, options.now, **settings)
 
     def weekly(self) -> DataFrame:
         """Reload the history, rebuild, test, backtest and retrain."""
@@ -156,10 +160,10 @@ class Commands:
         return run_weekly(self.spark, options.lake, options.now, landing_dir=options.landing, spec=self._spec)
 
     def stream(self) -> DataFrame:
-        """Run a streaming job on the landing folder. It keeps its tables under LAKE/streams."""
+        """Run a streaming job on the lake and its landing folder. It keeps its tables under LAKE/streams."""
         options = self.options
         job = STREAM_JOBS[options.job](self.lake, f"{self.lake.folder}/streams/{options.job}")
-        job.follow(options.landing or self.lake.landing_dir, options.every).awaitTermination()
+        job.follow(self.lake.folder, options.landing, options.every).awaitTermination()
         return job.result()
 
     def query(self) -> DataFrame:
@@ -174,12 +178,13 @@ class Commands:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    common, landed, model, skippable = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    common, landed, model, skippable, serving = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     common.add_argument("lake", help="the lake folder, on any file system that Spark can reach")
     common.add_argument("--now", type=_instant, default=datetime.now(UTC), help="the run time (ISO, UTC by default)")
     landed.add_argument("--landing", help="the folder of landed downloads (default: LAKE/landing)")
     model.add_argument("--trees", type=int, default=ModelSpec.rounds, help="boosted trees (default: %(default)s)")
     skippable.add_argument("--if-stale", action="store_true", help="skip unless the model definition has changed")
+    serving.add_argument("--promoted-only", action="store_true", help="no forecast for a zone without a promoted model")
 
     parser = argparse.ArgumentParser(prog="morrowatt", description="Day-ahead electricity demand forecasting on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -199,14 +204,14 @@ def build_parser() -> argparse.ArgumentParser:
     backtesting = command(Commands.backtest, model, skippable)
     backtesting.add_argument("--start", type=date.fromisoformat, default=BACKTEST_START, help="the first tested day")
     command(Commands.train, model, skippable)
-    predicting = command(Commands.predict, model)
+    predicting = command(Commands.predict, model, serving)
     predicting.add_argument("--date", type=date.fromisoformat, help="the issue date (default: today)")
     predicting.add_argument("--replace", action="store_true", help="repair an issue that is published already")
     command(Commands.publish, landed)
     command(Commands.evaluate)
     command(Commands.dashboard, model).add_argument("--out", help="the output folder (default: LAKE/dashboard)")
     command(Commands.intraday, landed)
-    command(Commands.daily, landed, model)
+    command(Commands.daily, landed, model, serving)
     command(Commands.weekly, landed, model)
     streaming = command(Commands.stream, landed)
     streaming.add_argument("job", choices=STREAM_JOBS)

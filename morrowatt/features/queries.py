@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morrowatt.features import table
+from morrowatt.features.as_known import features_as_known, stored_histories
 from morrowatt.features.calendar import CALENDAR_FEATURES, day_calendar, with_calendar_features
 from morrowatt.features.demand import LOOK_BACK_HOURS, with_demand_features
 from morrowatt.features.training import TrainingSet, recency_weight, usable_rows
 from morrowatt.features.weather import WEATHER_FEATURES, with_weather_features
+from morrowatt.forecasts.log import ISSUE
 from morrowatt.functions.clock import local_today, start_of_day, target_day_bounds
 from morrowatt.operators.blocks import every_hour, series_spans
 from morrowatt.runtime import materialize
@@ -89,6 +91,15 @@ def check_features_complete(spark: SparkSession, data_dir: str, now: datetime =
     return table.feature_completeness(table.target_day_features(marts, issue_date), marts.zones, issue_date)
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model inputs of every published issue, from the measurements and weather known when it was issued."""
+    lake = Lake(spark, data_dir)
+    issues = lake.forecast_log.read().groupBy(*ISSUE).agg(F.min("issued_at").alias("as_of"))
+    issues = materialize(with_area(issues, lake.zones.read()), "issues")
+    hours = features_as_known(issues, *stored_histories(lake), lake.cities.read())
+    return hours.select(*ISSUE, F.col("hour_utc").alias("target_hour_utc"), "as_of", "is_complete", *table.MODEL_INPUTS)
+
+
 def _spans_without_grid(lake: Lake, temperature: DataFrame) -> DataFrame:
     """A zone's axis depends only on when it has raw rows, so the hourly grid table need not be built to find it."""
     own = with_area(series_spans(measured_instants(lake), ["zone_id"], "date_heure"), lake.zones.read())

@@ -17,6 +17,7 @@ from morrowatt.warehouse.marts import Marts
 
 HOLDOUT_DAYS = 56
 RECENCY_HALF_LIFE_YEARS = 2.0
+PLAUSIBLE_LABELS = (0.0, 3.0)
 
 
 def usable_rows(features: DataFrame) -> DataFrame:
@@ -29,6 +30,12 @@ def usable_rows(features: DataFrame) -> DataFrame:
     return complete.withColumn("label", F.try_divide("consumption_mw", "level_7d"))
 
 
+def implausible_labels(usable: DataFrame) -> DataFrame:
+    """The zones with hours far from their level, as wrong units or signs cause. The model learns them as they are."""
+    outside = usable.where(~F.col("label").between(*PLAUSIBLE_LABELS)).groupBy("zone_id")
+    return outside.agg(F.count("*").alias("hours"), F.min("label").alias("lowest"), F.max("label").alias("highest"))
+
+
 def recency_weight(newest: datetime | Column | None, half_life_years: float = RECENCY_HALF_LIFE_YEARS) -> Column:
     """A row's weight by its age in whole days at ``newest``. Habits drift, so old years count less."""
     age_days = F.floor(hours_between("hour_utc", F.lit(newest).cast("timestamp")) / 24)

@@ -15,9 +15,9 @@ from morrowatt.forecasts.issuing import TargetDay
 from morrowatt.forecasts.log import FROZEN_FROM, LOG_KEY, freeze, publish, with_actuals
 from morrowatt.functions.clock import from_hour_number, hour_number, local_month, local_today
 from morrowatt.models.gate import with_gate
-from morrowatt.models.registry import Registry
-from morrowatt.models.spec import QUICK_SPEC, ModelSpec
-from morrowatt.models.training import ensure_model
+from morrowatt.models.registry import Registry, current_runs
+from morrowatt.models.spec import ModelSpec
+from morrowatt.models.training import ensure_model, train
 from morrowatt.operators.pruning import earliest
 from morrowatt.runtime import concurrently
 from morrowatt.sources import schemas
@@ -26,7 +26,7 @@ from morrowatt.warehouse.marts import Marts, lake_hourly_grid, with_temperature
 
 
 def predict_day_ahead(
-    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, spec: ModelSpec = QUICK_SPEC
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, spec: ModelSpec = ModelSpec()
 ) -> DataFrame:
     """Fit and save a model, issue today's forecasts with it, and return the log's rows of today's issue date."""
     snapshot = Lake(spark, data_dir)
@@ -43,12 +43,47 @@ def predict_day_ahead(
     return issued.select(*schemas.FORECAST.names, "is_new")
 
 
+def serve_promoted_models(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, spec: ModelSpec = ModelSpec()
+) -> DataFrame:
+    """Train, then forecast each zone only with the model it has promoted; return the decision and its grounds."""
+    snapshot = Lake(spark, data_dir)
+    lake, marts = concurrently(spark, [lambda: snapshot.working_copy("forecast_log"), lambda: Marts.derive(snapshot)])
+    registry, earlier_runs = Registry(spark, lake.models_dir, promoted_only=True), with_gate(snapshot.model_runs.read())
+    registry.record(earlier_runs)
+    target_day, _ = concurrently(
+        spark,
+        [
+            lambda: TargetDay.prepare(marts, local_today(now), lake.reports_dir),
+            lambda: train(marts, registry, spec, now, lake.reports_dir),
+        ],
+    )
+    issues = target_day.issue(registry, spec, lake.forecast_log, now, lake.reports_dir).groupBy("zone_id")
+    issues = issues.agg(
+        F.count_if("is_new").alias("new_rows"),
+        F.max(F.when(F.col("is_new"), F.col("model_version"))).alias("served_version"),
+        F.max(F.when(F.col("is_new"), F.col("forecast_mw"))).alias("peak_mw"),
+    )
+    entries = registry.entries.read().where(F.col("run_id") == registry.run_id_for(now, spec))
+    entries = entries.withColumn("holdout_hours", F.coalesce("holdout.hours", F.lit(0)))
+    grounds = "version", "holdout_from", "holdout_days", "holdout_hours"
+    decision = "max_mape", "min_gain", "naive_mape", "model_mape", "passed"
+    previous = current_runs(earlier_runs).select("zone_id", F.col("version").alias("previous_version"))
+    outcome = F.when(~F.col("is_complete"), "refused").when(F.col("new_rows") == 0, "kept").otherwise("published")
+    served = F.coalesce("reason", outcome).alias("status"), "new_rows", "served_version", "peak_mw"
+    zones = target_day.completeness
+    for part in (entries, previous, registry.unpromoted(marts.zones, spec), issues):
+        zones = zones.join(part, "zone_id", "left")
+    zones = zones.select("zone_id", *grounds, *decision, "previous_version", "is_complete", *served)
+    return zones.fillna(0, "new_rows")
+
+
 def publish_forecasts_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the submitted forecasts to the log and return the whole log."""
     snapshot = Lake(spark, data_dir)
     lake = snapshot.working_copy("forecast_log")
     publish(lake.forecast_log, snapshot.forecast_batches.read(), f"{lake.reports_dir}/replaced_issues")
-    return lake.forecast_log.read().drop("was_repair")
+    return lake.forecast_log.read().drop("was_repair", "earlier_repair")
 
 
 def freeze_actuals(spark: SparkSession, data_dir: str) -> DataFrame:

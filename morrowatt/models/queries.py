@@ -13,7 +13,7 @@ from morrowatt.models import backtests, experiments, heating
 from morrowatt.models.gate import with_gate
 from morrowatt.models.point_in_time import replay_scores
 from morrowatt.models.registry import ZONE_VERSION, Registry, current_runs, recent_entries, serving_status
-from morrowatt.models.spec import QUICK_SPEC, ModelSpec
+from morrowatt.models.spec import ModelSpec
 from morrowatt.models.training import train
 from morrowatt.models.zone_models import train_per_zone
 from morrowatt.runtime import concurrently, scratch_folder
@@ -55,7 +55,7 @@ def registry_recent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_promote(
-    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, spec: ModelSpec = QUICK_SPEC
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, spec: ModelSpec = ModelSpec()
 ) -> DataFrame:
     """Run the training job against a registry that holds the recorded runs, and return each zone's outcome."""
     lake = Lake(spark, data_dir)
@@ -64,7 +64,7 @@ def train_and_promote(
 
 
 def train_zone_models(
-    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, spec: ModelSpec = QUICK_SPEC
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, spec: ModelSpec = ModelSpec()
 ) -> DataFrame:
     """Train and gate a separate model for every zone, each with its own eight-week holdout."""
     runs = train_per_zone(_usable(spark, data_dir), scratch_folder(spark, "zone-registry"), spec, now)
@@ -80,7 +80,7 @@ def train_zone_models(
     )
 
 
-def backtest_predictions(spark: SparkSession, data_dir: str, spec: ModelSpec = QUICK_SPEC) -> DataFrame:
+def backtest_predictions(spark: SparkSession, data_dir: str, spec: ModelSpec = ModelSpec()) -> DataFrame:
     """Fit the shared model on the rows before 2025 and forecast every later hour."""
     forecasts = backtests.forecasts_after(_training(spark, data_dir), spec)
     return forecasts.select(
@@ -89,7 +89,7 @@ def backtest_predictions(spark: SparkSession, data_dir: str, spec: ModelSpec = Q
 
 
 def backtest_report(
-    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, spec: ModelSpec = QUICK_SPEC
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, spec: ModelSpec = ModelSpec()
 ) -> DataFrame:
     """Run the backtest job and return its report's scores, per zone for each local month and overall."""
     report = backtests.backtest(Marts.derive(Lake(spark, data_dir)), spec, now, scratch_folder(spark, "backtest"))
@@ -106,13 +106,13 @@ def backtest_report(
     )
 
 
-def rolling_origin_backtest(spark: SparkSession, data_dir: str, spec: ModelSpec = QUICK_SPEC) -> DataFrame:
+def rolling_origin_backtest(spark: SparkSession, data_dir: str, spec: ModelSpec = ModelSpec()) -> DataFrame:
     """Backtest with a monthly refit on all earlier data, as regular retraining would have done."""
     return backtests.monthly_refit_scores(_training(spark, data_dir), spec)
 
 
 def walk_forward_with_gate(
-    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, weeks: int = 4, spec: ModelSpec = QUICK_SPEC
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, weeks: int = 4, spec: ModelSpec = ModelSpec()
 ) -> DataFrame:
     """Replay the weekly retraining policy from each of the last Mondays."""
     last_monday = now.date() - timedelta(days=now.weekday())
@@ -120,29 +120,31 @@ def walk_forward_with_gate(
     return backtests.weekly_policy_scores(_training(spark, data_dir), spec, origins)
 
 
-def backtest_with_forecast_weather(spark: SparkSession, data_dir: str, spec: ModelSpec = QUICK_SPEC) -> DataFrame:
+def backtest_with_forecast_weather(spark: SparkSession, data_dir: str, spec: ModelSpec = ModelSpec()) -> DataFrame:
     """How optimistic observed weather makes a backtest, compared with the temperatures forecast the day before."""
     lake = Lake(spark, data_dir)
     issued = day_before_temperature(lake.weather_forecasts.read(), lake.cities.read())
     return backtests.forecast_weather_scores(Marts.derive(lake), issued, spec)
 
 
-def point_in_time_backtest(spark: SparkSession, data_dir: str, spec: ModelSpec = QUICK_SPEC) -> DataFrame:
+def point_in_time_backtest(spark: SparkSession, data_dir: str, spec: ModelSpec = ModelSpec()) -> DataFrame:
     """Replay every published issue with only the measurements, weather and model known at its issue time."""
     return replay_scores(Lake(spark, data_dir), _runs(spark, data_dir), spec)
 
 
-def boosting_early_stop(spark: SparkSession, data_dir: str, spec: ModelSpec = QUICK_SPEC) -> DataFrame:
+def boosting_early_stop(
+    spark: SparkSession, data_dir: str, spec: ModelSpec = ModelSpec(), max_rounds: int = experiments.MAX_ROUNDS
+) -> DataFrame:
     """The holdout error after each boosting round, until it no longer falls."""
-    return experiments.learning_curve(_training(spark, data_dir), spec)
+    return experiments.learning_curve(_training(spark, data_dir), spec, max_rounds)
 
 
-def compare_model_designs(spark: SparkSession, data_dir: str, spec: ModelSpec = QUICK_SPEC) -> DataFrame:
+def compare_model_designs(spark: SparkSession, data_dir: str, spec: ModelSpec = ModelSpec()) -> DataFrame:
     """What the relative target, the recency weights and the weather features are each worth on the holdout."""
     return experiments.design_comparison(_training(spark, data_dir), spec)
 
 
-def feature_importance(spark: SparkSession, data_dir: str, spec: ModelSpec = QUICK_SPEC) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, spec: ModelSpec = ModelSpec()) -> DataFrame:
     """How much the shared model's holdout error grows when one feature is scrambled."""
     return experiments.permutation_importance(_training(spark, data_dir), spec)
 

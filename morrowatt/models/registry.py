@@ -18,10 +18,12 @@ from morrowatt.models.store import ModelStore
 from morrowatt.operators.asof import with_greatest_so_far
 from morrowatt.operators.ranking import first_per_key, top_per_key
 from morrowatt.runtime import concurrently
-from morrowatt.sources.schemas import BOOLEAN, DOUBLE, LONG, MODEL_RUNS, STRING, struct
+from morrowatt.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, MODEL_RUNS, STRING, TIMESTAMP, struct
 from morrowatt.sources.table import Table
 
-GATED_RUNS = struct(MODEL_RUNS, model_mape=DOUBLE, naive_mape=DOUBLE, passed=BOOLEAN, reasons=STRING)
+GATE_TERMS = {"holdout_from": TIMESTAMP, "holdout_days": INT, "max_mape": DOUBLE, "min_gain": DOUBLE}
+GATED_RUNS = struct(MODEL_RUNS, model_mape=DOUBLE, naive_mape=DOUBLE, passed=BOOLEAN, reasons=STRING, **GATE_TERMS)
+USES = struct(zone_id=LONG, artifact=STRING, version=STRING, was_promoted=BOOLEAN, last_used_at=TIMESTAMP)
 ENTRIES = struct(GATED_RUNS, seq=LONG, n_runs=LONG, is_current=BOOLEAN, file_kept=BOOLEAN, saved_artifact=STRING)
 
 ZONE_VERSION = ["zone_id", "version"]
@@ -83,10 +85,16 @@ def with_due_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 class Registry:
-    """The folder that holds the runs, the entries, each zone's current pointer and the saved models."""
+    """The folder that holds the runs, the entries, each zone's current pointer, the saved models and their uses.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A zone is served by the model it last promoted. If it has none that is usable, the newest usable one stands in,
+    unless the registry is opened with ``promoted_only``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, promoted_only: bool = False):
         self.spark = spark
+        self.promoted_only = promoted_only
+        self.uses = Table(spark, f"{folder}/uses", USES)
         self.runs = Table(spark, f"{folder}/runs", GATED_RUNS)
         self.entries = Table(spark, f"{folder}/entries", ENTRIES)
         self.current = Table(spark, f"{folder}/current", GATED_RUNS)
@@ -115,20 +123,35 @@ class Registry:
         return serving_status(zones, self.current.read_or_empty(), spec.signature, self.store.library_version)
 
     def serve(self, rows: DataFrame, spec: ModelSpec) -> Iterator[DataFrame]:
-        """Forecast feature rows, yielding one frame with ``forecast_mw`` and ``model_version`` per model in use.
+        """Forecast the feature rows of the zones that have a model, yielding one frame per model in use.
 
-        A zone is served by the model it last promoted. If it has none that is usable, the newest usable one serves it.
+        Adds ``forecast_mw``, ``model_version``, ``artifact`` and whether that ``was_promoted`` for the zone.
         """
         usable = self.store.usable(spec)
-        if not usable:
-            return
+        stand_ins = [] if self.promoted_only else usable[-1:]
         pointers = self.current.read_or_empty().where(F.col("artifact").isin(usable)).select("zone_id", "artifact")
-        assigned = rows.join(pointers, "zone_id", "left").fillna(usable[-1], "artifact")
-        for artifact in sorted({usable[-1], *self._distinct(pointers, "artifact")}):
+        choice = {"was_promoted": F.isnotnull("artifact"), "artifact": F.coalesce("artifact", *map(F.lit, stand_ins))}
+        assigned = rows.join(pointers, "zone_id", "left").withColumns(choice)
+        for artifact in sorted({*stand_ins, *self._distinct(pointers, "artifact")}):
             model = self.store.load(artifact, spec)
             forecasts = model.predict(assigned.where(F.col("artifact") == artifact))
             yield forecasts.withColumn("model_version", F.lit(model.version))
 
+    def unpromoted(self, zones: DataFrame, spec: ModelSpec) -> DataFrame:
+        """The zones without a promoted model that can be served; their ``reason`` is ``no_model`` or ``unloadable``."""
+        current = zones.select("zone_id").join(self.current.read_or_empty(), "zone_id", "left")
+        lacking = current.where(~F.col("artifact").isin(self.store.usable(spec)).eqNullSafe(True))
+        return lacking.select("zone_id", F.when(F.isnull("run_id"), "no_model").otherwise("unloadable").alias("reason"))
+
+    def record_use(self, forecasts: DataFrame, now: datetime) -> None:
+        """Note which model made the rows of :meth:`serve` for which zone, be it promoted or a stand-in."""
+        uses = forecasts.select("zone_id", "artifact", F.col("model_version").alias("version"), "was_promoted")
+        self.uses.upsert(uses.distinct().withColumn("last_used_at", F.lit(now)), ["zone_id", "artifact"])
+
+    def last_used(self) -> DataFrame:
+        """The model that last made a forecast for each zone."""
+        return first_per_key(self.uses.read_or_empty(), ["zone_id"], [F.desc("last_used_at"), F.desc("artifact")])
+
     def expired_artifacts(self, spec: ModelSpec) -> list[str]:
         """The saved models that no zone keeps any longer. They are safe to delete, which is left to the operator."""
         kept = self._distinct(self.entries.read_or_empty().where("file_kept"), "saved_artifact")

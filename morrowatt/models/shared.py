@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from morrowatt.features.training import TrainingSet, recency_weight
 from morrowatt.models.spec import ModelSpec
-from morrowatt.runtime import checkpoint_root, concurrently
+from morrowatt.runtime import MAX_CONCURRENT_ACTIONS, checkpoint_root, concurrently
 from morrowatt.warehouse.marts import ZONE_HOUR
 
 # Boosting runs thousands of short stages. Tiny tasks waste them on overhead, and huge ones do not fit in memory.
@@ -25,8 +25,7 @@ MAX_ROWS_PER_TASK = 2_000_000
 
 def target(spec: ModelSpec) -> Column:
     """What the trees of ``spec`` learn."""
-    lowest, highest = map(F.lit, spec.label_range)
-    return F.greatest(lowest, F.least("label", highest)) if spec.relative_target else F.col("consumption_mw")
+    return F.col("label" if spec.relative_target else "consumption_mw")
 
 
 def row_weight(spec: ModelSpec, newest: datetime | Column) -> Column:
@@ -94,9 +93,11 @@ class SharedModel:
         return [math.sqrt(loss) for loss in losses]
 
 
-def fit_all(spark: SparkSession, fits: Iterable[tuple[TrainingSet, ModelSpec]]) -> list[SharedModel]:
-    """Fit several models side by side. One fit alone leaves the cluster idle between its many short stages."""
-    return concurrently(spark, [partial(SharedModel.fit, training, spec) for training, spec in fits])
+def fit_all(spark: SparkSession, fits: Sequence[tuple[TrainingSet, ModelSpec]]) -> list[SharedModel]:
+    """Fit several models. Each fit caches its rows, so only as many run side by side as keep the cores busy."""
+    tasks = _task_count(spark, max((training.size for training, _ in fits), default=0))
+    at_most = min(MAX_CONCURRENT_ACTIONS, 1 + spark.sparkContext.defaultParallelism // max(tasks, 1))
+    return concurrently(spark, [partial(SharedModel.fit, training, spec) for training, spec in fits], at_most)
 
 
 def _vector(spec: ModelSpec) -> Column:

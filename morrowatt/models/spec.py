@@ -18,11 +18,11 @@ class ModelSpec:
 
     Trees are limited by depth. With the minimum leaf size, six levels give some 40 to 64 leaves.
 
-    Labels are cut off at ``label_range`` for fitting. Real demand stays well inside it, but a zone that reports zeros
-    or the wrong unit gets labels in the hundreds, and under squared error those would spoil the model of every zone.
+    The default number of rounds is where the holdout error of the sample data stops falling; the query
+    ``boosting_early_stop`` finds that point for other data.
     """
 
-    rounds: int = 600
+    rounds: int = 200
     rate: float = 0.05
     depth: int = 6
     min_leaf_rows: int = 40
@@ -30,7 +30,6 @@ class ModelSpec:
     seed: int = 0
     features: tuple[str, ...] = FEATURES
     relative_target: bool = True
-    label_range: tuple[float, float] = (0.0, 3.0)
     recency_half_life_years: float | None = RECENCY_HALF_LIFE_YEARS
 
     def to_json(self) -> str:
@@ -41,7 +40,3 @@ class ModelSpec:
     def signature(self) -> str:
         """A short digest that changes whenever the definition does, which makes saved models stale."""
         return hashlib.sha256(self.to_json().encode()).hexdigest()[:SIGNATURE_DIGITS]
-
-
-# Every tree costs one Spark job per level, so interactive queries grow few. Scheduled jobs use the default.
-QUICK_SPEC = ModelSpec(rounds=20)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from morrowatt.ingest.queries import STORED_BEFORE_INGEST
 from morrowatt.models.gate import with_gate
 from morrowatt.models.registry import Registry
-from morrowatt.models.spec import QUICK_SPEC, ModelSpec
+from morrowatt.models.spec import ModelSpec
 from morrowatt.plans.daily import run_daily
 from morrowatt.plans.weekly import run_weekly
 from morrowatt.runtime import concurrently
@@ -17,7 +17,7 @@ from morrowatt.sources.lake import SNAPSHOT_TIME, Lake
 
 
 def daily_run(
-    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, spec: ModelSpec = QUICK_SPEC
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, spec: ModelSpec = ModelSpec()
 ) -> DataFrame:
     """The daily run: what became of each zone."""
     lake = Lake(spark, data_dir).working_copy(*STORED_BEFORE_INGEST, "zones", "forecast_log")
@@ -25,7 +25,7 @@ def daily_run(
 
 
 def weekly_retrain_run(
-    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, spec: ModelSpec = QUICK_SPEC
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, spec: ModelSpec = ModelSpec()
 ) -> DataFrame:
     """The weekly run: the backtest scores, gate result and version of each healthy zone."""
     snapshot = Lake(spark, data_dir)

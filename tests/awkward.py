@@ -68,11 +68,13 @@ class _Maker:
         self.ids = itertools.count(10**9)
 
     def tables(self) -> dict[str, Iterator[dict]]:
+        history, stored_history = itertools.tee(self.history())
+        realtime, stored_realtime = itertools.tee(self.realtime())
         return {
             "zones": self.zones(),
             "cities": self.cities(),
-            "grid_history": self.history(),
-            "grid_realtime": self.realtime(),
+            "grid_history": history,
+            "grid_realtime": realtime,
             "grid_exports": self.exports(),
             "weather_archive": self.archive(),
             "weather_forecasts": self.vintages(),
@@ -80,6 +82,10 @@ class _Maker:
             "forecast_log": self.log(),
             "forecast_batches": self.batches(),
             "model_runs": self.runs(),
+            "history_publications": self.publications(stored_history, 9 * DAY),
+            "realtime_publications": self.publications(stored_realtime, HOUR),
+            "grid_superseded": self.superseded(),
+            "weather_vintages": self.old_vintages(),
         }
 
     def row(self, zone_id: int, instant: datetime | None, demand: object, **others: object) -> dict:
@@ -132,6 +138,27 @@ class _Maker:
         yield self.row(BENCHMARK_ONLY, at("2025-02-03"), 900.0)
         yield self.row(UNDATED, None, 5.0)
 
+    def publications(self, stored: Iterator[dict], delay: timedelta) -> Iterator[dict]:
+        for row_id, instant in {row["row_id"]: row["date_heure"] for row in stored}.items():
+            published_at = (instant or NOW) + delay * self.random.choice([1, 1, 2, 3])
+            yield from [{"row_id": row_id, "published_at": published_at}] * self.random.choice([0, 2, *[1] * 98])
+
+    def superseded(self) -> Iterator[dict]:
+        for zone_id, instant in itertools.product((HEALTHY, RAGGED), instants("2025-03-15", "2025-04-03")):
+            for _ in range(self.random.choice([1, 1, 2])):
+                demand = self.sometimes(demand_at(instant) * self.random.uniform(0.96, 0.99), 0.98)
+                published_at = instant + self.random.choice([QUARTER, HOUR, HOUR, HOUR * 999 ** (zone_id == RAGGED)])
+                yield self.row(zone_id, instant, demand, published_at=published_at)
+        yield self.row(UNDATED, None, 5.0, published_at=NOW)
+
+    def old_vintages(self) -> Iterator[dict]:
+        for name, issued in itertools.product((' Saint, "Été" ', "basse"), (*range(-3, 12), *range(15, 29))):
+            day = date(2025, 3, 31) + issued * DAY
+            unobserved = instants("2024-12-01", "2024-12-02") if issued == 20 else []
+            for instant in unobserved + instants(f"{day - DAY}", f"{day + 3 * DAY}"):
+                reading = {"time_utc": instant, "city": name, "temperature": temperature_at(instant) - issued / 30}
+                yield from [{**reading, "issued": day}] * self.random.choice([0, 2, *[1] * 48])
+
     def exports(self) -> Iterator[dict]:
         patchy = instants("2025-04-23", "2025-04-26", QUARTER) + instants("2025-05-01", "2025-05-02", QUARTER)
         for hours_ago in (1, 3, 2):

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -16,7 +19,8 @@ from morrowatt.features.training import TrainingSet
 from morrowatt.runtime import build_session
 from morrowatt.sources.lake import Lake
 from morrowatt.warehouse.marts import DEMAND_COLUMNS, Marts
-from tests.awkward import write_awkward_snapshot
+from tests.awkward import ZEROS, write_awkward_snapshot
+from tests.builders import PLAUSIBLE, SMALL_SPEC
 from tests.comparing import SqlTables
 
 CONCURRENT_QUERIES = 4
@@ -42,7 +46,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    """The folder that holds the sample snapshots."""
+    """The folder that holds the sample snapshots. Tests that need them are skipped if it is not named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -54,6 +60,26 @@ def snapshot_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> s
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def plausible_dir(snapshot_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """That snapshot without the history of the zone that reports zeros, whose labels spoil any shared model."""
+    folder = shutil.copytree(snapshot_dir, tmp_path_factory.mktemp(PLAUSIBLE), dirs_exist_ok=True)
+    history = pq.read_table(folder / "grid_history.parquet", filters=[("zone_id", "!=", ZEROS)])
+    pq.write_table(history, folder / "grid_history.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def feed_dir(snapshot_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """That snapshot with each table in three files. Its rows are in random order, so most of them arrive late."""
+    folder = tmp_path_factory.mktemp("feeds")
+    for path in Path(snapshot_dir).iterdir():
+        table = pq.read_table(path)
+        third = {"max_rows_per_file": len(table) // 3 + 1, "max_rows_per_group": len(table) // 3 + 1}
+        ds.write_dataset(table, folder / path.name, format="parquet", **third)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def sql(snapshot_dir: str) -> SqlTables:
     """That snapshot in DuckDB."""
@@ -78,23 +104,27 @@ def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
 
 
 @pytest.fixture(scope="session", autouse=True)
-def running_queries(
-    request: pytest.FixtureRequest, spark: SparkSession, snapshot_dir: str, data_root: Path
-) -> Iterator[dict[str, Future]]:
+def running_queries(request: pytest.FixtureRequest) -> Iterator[dict[str, Future]]:
     """The queries that the selected tests ask for, started ahead of them. One alone leaves most cores idle."""
-
-    def run(wanted: str) -> pa.Table:
-        sample, _, name = wanted.rpartition("/")
-        return run_query(name, spark, str(data_root / sample) if sample else snapshot_dir).toArrow()
-
     parameters = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
     wanted = dict.fromkeys(params["result"] for params in parameters if "result" in params)
+    if not wanted or "TEST_DATA_DIR" not in os.environ:
+        yield {}
+        return
+    spark, samples, feeds = map(request.getfixturevalue, ("spark", "data_root", "feed_dir"))
+    made = {"": request.getfixturevalue("snapshot_dir"), PLAUSIBLE: request.getfixturevalue("plausible_dir")}
+
+    def run(query: str) -> pa.Table:
+        sample, _, name = query.rpartition("/")
+        folder = made.get(sample, str(samples / sample))
+        return run_query(name, spark, folder, feed_dir=feeds, spec=SMALL_SPEC, max_rounds=SMALL_SPEC.rounds).toArrow()
+
     pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
     yield {name: pool.submit(run, name) for name in wanted}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def result(request: pytest.FixtureRequest, running_queries: dict[str, Future]) -> pa.Table:
+def result(request: pytest.FixtureRequest, data_root: Path, running_queries: dict[str, Future]) -> pa.Table:
     """The rows of the query that :func:`tests.builders.result_of` names."""
     return running_queries[request.param].result()

@@ -1,5 +1,6 @@
 """The daily and the weekly run, and the command line that starts them."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,13 +8,31 @@ import pytest
 from pyspark.sql import functions as F
 
 from morrowatt.catalog import run_query
-from morrowatt.cli import main
+from morrowatt.cli import STREAM_JOBS, main
+from morrowatt.ingest.measurements import load_realtime
 from morrowatt.models.registry import Registry
-from morrowatt.models.spec import QUICK_SPEC
+from morrowatt.sources import schemas
 from morrowatt.sources.lake import Lake
 from morrowatt.sql_definitions import sql_definition
-from tests.awkward import HEALTHY, RAGGED
-from tests.builders import NOW, data_files, documents, result_of, rows
+from morrowatt.streaming import feeds
+from tests.awkward import HEALTHY, ISSUED_TODAY, RAGGED
+from tests.builders import (
+    NOW,
+    SMALL_SPEC,
+    at,
+    city,
+    data_files,
+    documents,
+    forecast,
+    frame,
+    instants,
+    location,
+    measurement,
+    payload,
+    result_of,
+    rows,
+    values,
+)
 from tests.comparing import assert_has_rows
 
 
@@ -71,6 +90,24 @@ def test_the_dashboard_has_ordered_lists_and_explicit_nulls(lake):
     assert zone["data_quality"]["passed"] and not zones[RAGGED]["data_quality"]["passed"]
 
 
+def test_the_dashboard_shows_the_data_tests_and_the_model_that_stood_in(lake):
+    zones = {document["zone_id"]: document for document in documents(lake.dashboard_dir)}
+    healthy, ragged = zones[HEALTHY]["tests"], zones[RAGGED]["tests"]
+    assert (healthy["passed"], healthy["total"], len(healthy["results"])) == (19, 19, 19)
+    assert "no_gaps" in [test["check_name"] for test in ragged["results"] if test["status"] == "fail"]
+    stand_in, saved = zones[HEALTHY]["last_used_model"], Registry(lake.spark, lake.models_dir).store.artifacts()
+    assert not stand_in["was_promoted"] and [stand_in["artifact"]] == saved
+    assert zones[RAGGED]["last_used_model"] is None
+
+
+def test_with_promoted_models_only_a_zone_without_one_gets_no_forecast(lake):
+    files = data_files(lake.forecast_log.path)
+    assert run(lake, "predict", "--trees", "1", "--replace", "--promoted-only") == 0
+    assert data_files(lake.forecast_log.path) == files
+    reasons = {zone["zone_id"]: zone["reason"] for zone in documents(f"{lake.reports_dir}/unpromoted_zones")}
+    assert (reasons[HEALTHY], reasons[ISSUED_TODAY]) == ("unloadable", "no_model")
+
+
 def test_a_second_daily_run_publishes_and_trains_nothing(spark, snapshot_dir, lake):
     log_files, store = data_files(lake.forecast_log.path), Registry(spark, lake.models_dir).store
     saved = store.artifacts()
@@ -96,11 +133,11 @@ def test_queries_also_run_over_a_lake(lake, tmp_path):
     assert data_files(Path(tmp_path, "result"))
 
 
-def test_a_new_lake_gets_to_its_first_dashboard_step_by_step(spark, snapshot_dir, tmp_path):
-    lake, snapshot = Lake(spark, str(tmp_path / "lake")), Lake(spark, snapshot_dir)
+def test_a_new_lake_gets_to_its_first_dashboard_step_by_step(spark, plausible_dir, tmp_path):
+    lake, snapshot = Lake(spark, str(tmp_path / "lake")), Lake(spark, plausible_dir)
     lake.import_tables(snapshot, ["zones", "grid_realtime", "weather_archive"])
     snapshot.cities.read().toPandas().to_csv(tmp_path / "cities.csv", index=False)
-    landed, too_small, adequate = ("--landing", snapshot_dir), ("--trees", "1"), ("--trees", str(QUICK_SPEC.rounds))
+    landed, too_small, adequate = ("--landing", plausible_dir), ("--trees", "1"), ("--trees", str(SMALL_SPEC.rounds))
     steps = [
         (0, "cities", str(tmp_path / "cities.csv")),
         (0, "ingest", *landed),
@@ -124,11 +161,42 @@ def test_a_new_lake_gets_to_its_first_dashboard_step_by_step(spark, snapshot_dir
     assert outcomes == {(True, "ready"), (False, "missing")}
 
 
-def test_a_stream_catches_up_with_the_landing_folder(spark, snapshot_dir, tmp_path):
-    lake = Lake(spark, str(tmp_path))
-    Lake(spark, snapshot_dir).forecast_batches.read().write.parquet(f"{lake.landing_dir}/forecast_batches.parquet")
-    assert run(lake, "stream", "publishing") == 0
-    assert data_files(tmp_path / "streams/publishing/log")
+@pytest.fixture(scope="module")
+def small_lake(spark, tmp_path_factory):
+    """A lake of one zone and one city, with a download, an answer and a submission in its landing folder."""
+    lake, week = Lake(spark, str(tmp_path_factory.mktemp("small-lake"))), instants("2025-04-25", "2025-05-02")
+    issued = forecast(date(2025, 5, 2), NOW, 110.0)
+    lake.cities.overwrite(frame(spark, [city("a")], schemas.CITIES))
+    lake.grid_history.overwrite(frame(spark, [measurement(1, at("2024-06-01"), 5)], schemas.HISTORY_FEED))
+    lake.grid_realtime.overwrite(frame(spark, [measurement(9, hour, 100.0) for hour in week], schemas.REALTIME_FEED))
+    lake.weather_archive.overwrite(frame(spark, [(hour, "a", 9.0) for hour in week], schemas.WEATHER_ARCHIVE))
+    lake.forecast_log.overwrite(frame(spark, [issued], schemas.FORECAST_LOG))
+    landed = {
+        feeds.DOWNLOADS: [measurement(1, hour, "200", fetched_at=NOW) for hour in (week[-1], NOW)],
+        feeds.ANSWERS: [payload(1, location([NOW], [9]))],
+        feeds.SUBMISSIONS: [{**issued, "batch_id": 1}],
+    }
+    for feed, records in landed.items():
+        frame(spark, records, feed.schema).write.parquet(f"{lake.landing_dir}/{feed.table}.parquet")
+    return lake
+
+
+def streamed(lake, job):
+    assert run(lake, "stream", job) == 0
+    return STREAM_JOBS[job](lake, f"{lake.folder}/streams/{job}").result()
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_every_stream_catches_up_with_a_lake_and_its_landing_folder(small_lake, job):
+    sizes = {"realtime": 168 + 1, "hourly-demand": 168 + 1, "level": 1 + 2 * (168 - 150), "smoothing": 168}
+    assert streamed(small_lake, job).count() == sizes.get(job, 1)
+
+
+def test_a_stream_on_a_stored_table_follows_its_revisions(spark, small_lake):
+    lake = small_lake.working_copy("grid_history", "grid_realtime")
+    streamed(lake, "hourly-demand")
+    load_realtime(lake.grid_realtime, Lake(spark, small_lake.landing_dir).grid_exports.read(), NOW, lake.reports_dir)
+    assert values(streamed(lake, "hourly-demand"), "consumption_mw", "hour_utc")[-3:] == [100, 200, 200]
 
 
 @pytest.mark.parametrize("name", ["daily_run", "weekly_retrain_run", "ingest_realtime", "stream_rolling_level"])

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from morrowatt.functions.metrics import mape
 from morrowatt.models.gate import Gate
 from morrowatt.models.registry import Registry
-from morrowatt.models.spec import QUICK_SPEC
 from morrowatt.models.zone_models import predict_per_zone, saved_zone_models, train_per_zone
 from morrowatt.models.zone_trees import apply_trees, fit_trees
 from tests.awkward import HEALTHY, ISSUED_TODAY
-from tests.builders import NOW, result_of, rows
+from tests.builders import NOW, SMALL_SPEC, result_of, rows
 from tests.comparing import assert_has_rows
 
 
@@ -47,11 +46,11 @@ def test_each_zone_is_scored_on_its_own_holdout(result, sql):
 @result_of("train_zone_models")
 def test_a_zone_trains_the_same_alone_and_its_saved_model_serves(spark, result, training, tmp_path):
     two_zones = training.rows.where(F.col("zone_id").isin(HEALTHY, ISSUED_TODAY))
-    train_per_zone(two_zones, str(tmp_path), QUICK_SPEC, NOW, Gate(max_mape=50, max_share_of_naive=9))
+    train_per_zone(two_zones, str(tmp_path), SMALL_SPEC, NOW, Gate(max_mape=50, max_share_of_naive=9))
 
     (among_all,) = [zone["model_mape"] for zone in result.to_pylist() if zone["zone_id"] == HEALTHY]
     entries = rows(Registry(spark, str(tmp_path)).entries.read(), "zone_id", "model_mape", "is_current")
     assert entries == [(HEALTHY, pytest.approx(among_all), True), (ISSUED_TODAY, None, False)]
-    forecasts = predict_per_zone(saved_zone_models(spark, str(tmp_path)).read(), two_zones, QUICK_SPEC)
+    forecasts = predict_per_zone(saved_zone_models(spark, str(tmp_path)).read(), two_zones, SMALL_SPEC)
     errors = dict(rows(forecasts.groupBy("zone_id").agg(mape("forecast_mw", "consumption_mw"))))
     assert errors[HEALTHY] < among_all and errors[ISSUED_TODAY] is None
