@@ -152,7 +152,8 @@ class GrayTree:
         query, node, distance = np.arange(len(queries)), np.zeros(len(queries), int), np.zeros(len(queries), np.uint8)
         for masks, patterns in self.levels:
             children = node[:, None] * CHILDREN + np.arange(CHILDREN)
-            differing = (queries[query, None] ^ patterns.take(children, mode="clip")) & masks.take(children, mode="clip")
+            mask, pattern = masks.take(children, mode="clip"), patterns.take(children, mode="clip")
+            differing = (queries[query, None] ^ pattern) & mask
             distances = distance[:, None] + np.bitwise_count(differing)
             same_key = differing >> np.uint64(64 - layout.key_bits) == 0
             near = (children < len(patterns)) & same_key & (distances <= layout.max_distance)

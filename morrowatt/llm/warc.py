@@ -99,7 +99,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     measured = {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
     headers = materialize(records.withColumns(measured).drop("payload"), "warc-records")
     responses = headers.where(F.col("record_type") == "response")
-    originals = responses.select(F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), *measured)
+    originals = responses.selectExpr("record_id AS original_id", "page_id AS refers_to", *measured)
     revisits = headers.where(F.col("record_type") == "revisit").drop(*measured).join(originals, "original_id", "left")
     return responses.unionByName(revisits, allowMissingColumns=True)
 
