@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -84,11 +84,12 @@ def format_preferences(
     """
     turns = _turns(chosen, "chosen", turns_per_row).unionByName(_turns(rejected, "rejected", turns_per_row))
     parts = turns.groupBy("conv_id", "part").agg(*(_in_order(side) for side in SIDES))
-    forks = parts.where(F.col("chosen") != F.col("rejected")).groupBy("conv_id").agg(F.min("part").alias("fork"))
+    forks = parts.select("conv_id", "part", F.when(F.col("chosen") != F.col("rejected"), F.col("part")).alias("fork"))
+    forks = forks.withColumn("fork", F.min("fork").over(Window.partitionBy("conv_id")))
     agreeing = F.array_position(F.zip_with(*SIDES, lambda left, right: left.eqNullSafe(right)), False) - 1
     part, fork, shared = F.col("part"), F.col("fork"), F.col("prompt_turns")
     prompt_turns = F.when(part > fork, 0).when(part == fork, agreeing).otherwise(F.size("chosen")).cast("int")
-    parts = parts.join(forks, "conv_id", "left").withColumn("prompt_turns", prompt_turns)
+    parts = parts.join(forks, ["conv_id", "part"]).withColumn("prompt_turns", prompt_turns)
     rendered = parts.select(
         "conv_id",
         part,
