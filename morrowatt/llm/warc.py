@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import math
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from morrowatt.llm.arrays import table_of
 from morrowatt.llm.corpus import MEGABYTE
-from morrowatt.runtime import materialize
+from morrowatt.runtime import concurrently, materialize
 from morrowatt.sources.storage import Storage
 
 # The profile that the WARC standard defines for a revisit of an unchanged payload.
@@ -48,14 +49,14 @@ def write_archives(
     folder: str,
     min_revisit_bytes: int = 100,
     captured_at: datetime | None = None,
-    records_per_file: int = 2000,
+    file_bytes: int = 128 * MEGABYTE,
 ) -> None:
     """Write one record for each of ``pages`` (``page_id``, ``url``, ``html``) into ``.warc.gz`` files in a new folder.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is a response and the
     others revisit it; the URL breaks a tie. Only headers are shuffled by digest, after each task has reduced its own,
     so a very frequent payload burdens no task. Every record gets a fresh id, date and digests, and is a gzip member of
-    its own.
+    its own. A file holds as many records as have ``file_bytes`` of payload on average.
 
     A null ``html`` is an empty payload, long ones are stored whole, and a page without a URL gets ``urn:page:<id>``.
     Characters that a URL may not hold are percent-encoded. Repeated rows are written once, rows without an id are left
@@ -71,12 +72,13 @@ def write_archives(
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     members = records.mapInArrow(partial(_gzip_members, date), "member binary")
+    records_per_file = math.ceil(file_bytes / (headers.agg(F.avg("size")).first()[0] or 1))
     # Spark's text writer commits files safely on any store. Its line end supplies each member's last byte.
     writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_file)
     writer.text(folder, compression="none", lineSep="\0")
     storage = Storage(pages.sparkSession, folder)
-    for name in storage.names(folder, "part-*.txt"):
-        storage.move(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    stems = [f"{folder}/{name.removesuffix('.txt')}" for name in storage.names(folder, "part-*.txt")]
+    concurrently(pages.sparkSession, [partial(storage.move, f"{stem}.txt", f"{stem}.warc.gz") for stem in stems])
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:

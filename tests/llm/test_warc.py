@@ -35,7 +35,7 @@ def members(path):
 def test_pages_come_back_exactly_from_deduplicated_archives(spark, tmp_path):
     payloads = [prose(1, 50), prose(1, 50), LOOKS_LIKE_A_RECORD, ""]
     records = [(n, f"https://example.org/{n}?a=%20", payloads[n % 4] if n % 5 else prose(n, 30)) for n in range(200)]
-    stored = archived(spark, tmp_path, records, records_per_file=30)
+    stored = archived(spark, tmp_path, records, file_bytes=5000)
     assert len(list((tmp_path / "out").glob("*.warc.gz"))) >= 7
     assert rows(restore_pages(stored)) == records
     first, expected = {}, []
