@@ -15,6 +15,7 @@ import xxhash
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LONG_WORD_BYTES = 64
+HASH_STEP = 1 << 15
 
 
 def table_of(schema: pa.Schema, *columns: object) -> pa.Table:
@@ -120,13 +121,16 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def hash_slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty ``data[start:stop]``."""
     loads, sizes = eight_bytes(data), (stops - starts).astype(np.uint64)
-    hashes, unread = sizes * ODD_MULTIPLIER, np.arange(len(starts))
-    for done in range(0, LONG_WORD_BYTES, 8):
-        left = sizes[unread] - done
-        hashes[unread] = scramble(hashes[unread] ^ (loads[starts[unread] + done] << (64 - 8 * np.minimum(left, 8))))
-        unread = unread[left > 8]
-    for index in unread:
-        hashes[index] = xxhash.xxh3_64_intdigest(data[starts[index] : stops[index]])
+    hashes = sizes * ODD_MULTIPLIER
+    for first in range(0, len(starts), HASH_STEP):
+        unread, done = np.arange(first, min(first + HASH_STEP, len(starts))), 0
+        while len(unread) and done < LONG_WORD_BYTES:
+            left = sizes[unread] - done
+            next_bytes = loads[starts[unread] + done] << (64 - 8 * np.minimum(left, 8))
+            hashes[unread] = scramble(hashes[unread] ^ next_bytes)
+            unread, done = unread[left > 8], done + 8
+        for index in unread:
+            hashes[index] = xxhash.xxh3_64_intdigest(data[starts[index] : stops[index]])
     return hashes
 
 

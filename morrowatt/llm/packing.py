@@ -48,7 +48,7 @@ def cut_documents(
         content = arrays.binaries(ids.view(np.uint8), ids.itemsize * arrays.bounds_of(length))
         return arrays.table_of(PIECES, batch["doc_id"].take(doc), piece, stop - length, length, content)
 
-    return map_texts(texts(docs), cut, PIECES, 6 * MEGABYTE)
+    return map_texts(texts(docs), cut, PIECES, 2 * MEGABYTE)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 1024, group_size: int = 40_000) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain
+import re
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -17,7 +19,14 @@ from morrowatt.llm import arrays
 from morrowatt.llm.corpus import broadcast_model
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 900_000
+REMEMBERED_WORDS = 800_000
+SLOT_BITS = 22
+SENTENCE_MARKS = ".,;:!?"
+# Latin-1 letters after at most one space. The tokenizer would not split them further, so they go straight to its model.
+UNSPLIT_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+# A byte-level model spells a byte as its Latin-1 character, and the invisible ones as the characters from 256 on.
+INVISIBLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+BYTE_SYMBOLS = [256 + INVISIBLE_BYTES.index(byte) if byte in INVISIBLE_BYTES else byte for byte in range(256)]
 
 
 def broadcast_encoder(spark: SparkSession, path: str | None = None) -> Broadcast[Encoder]:
@@ -29,7 +38,7 @@ def broadcast_encoder(spark: SparkSession, path: str | None = None) -> Broadcast
 class Encoder:
     """Gives the ids that the tokenizer gives to whole texts, without adding special tokens.
 
-    A byte-level tokenizer never merges across the start of a word, so each distinct word is tokenized once, and the
+    A byte-level tokenizer never merges across the border of a word, so each distinct word is tokenized once, and the
     first ``remembered_words`` are kept for later batches. Any other tokenizer gets the texts whole.
     """
 
@@ -37,48 +46,73 @@ class Encoder:
         self._definition = definition
         self._by_word = _splits_before_words(json.loads(definition))
         self._remembered = remembered_words if self._by_word else 0
-        self._tokenizer = None
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._tokenizer = self._slots = None
+        self._words = pa.array([b""], pa.large_binary())
+        self._ids = pa.array([[]], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, end to end, and their bounds."""
+        if self._tokenizer is None:
+            self._tokenizer, self._slots = Tokenizer.from_str(self._definition), np.zeros(1 << SLOT_BITS, np.int32)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
         data, bounds = arrays.flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word and len(data) > 2:
-            # Only beside these ASCII characters is a space certain to lie outside a longer run of white space.
-            before, after = data[:-2], data[2:] | 0x20
-            beside_word = (before > 0x20) & (before < 0x7F) | (after >= ord("a")) & (after <= ord("z"))
-            is_cut[1:-2] = (data[1:-1] == 0x20) & beside_word
+        is_cut = _word_borders(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        ids = self._look_up(arrays.binaries(data, cuts))
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy().astype(np.int64)[np.searchsorted(cuts, bounds)]
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._tokenize(encoded.dictionary[known:])])
-        self._words, self._ids = encoded.dictionary[: self._remembered], ids[: self._remembered]
-        return ids.take(encoded.indices[known:])
+        ids = self._look_up(data, cuts)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
+
+    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
+        """The ids of each word. Its hash points to one remembered word, which counts only if the bytes are equal."""
+        words = arrays.binaries(data, cuts)
+        slots = (arrays.hash_slices(data, cuts[:-1], cuts[1:]) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+        found = self._slots[slots]
+        missed = pc.indices_nonzero(pc.not_equal(self._words.take(found), words)).to_numpy()
+        new, unclaimed = words.take(missed).dictionary_encode(), missed[found[missed] == 0]
+        found[missed] = len(self._words) + new.indices.to_numpy()
+        ids = pa.concat_arrays([self._ids, self._tokenize(new.dictionary)])
+        if len(self._words) < self._remembered:
+            self._words, self._ids = pa.concat_arrays([self._words, new.dictionary]), ids
+            self._slots[slots[unclaimed]] = found[unclaimed]
+        return ids.take(found)
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        encode = self._tokenizer.encode
-        ids = [encode(word.decode(errors="replace"), add_special_tokens=False).ids for word in words.to_pylist()]
-        return arrays.lists(np.fromiter(chain.from_iterable(ids), np.int32), arrays.bounds_of(list(map(len, ids))))
+        merge, ids, bounds = self._tokenizer.model.tokenize, [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            if self._by_word and UNSPLIT_WORD.fullmatch(word):
+                ids += [token.id for token in merge(word.decode("latin-1").translate(BYTE_SYMBOLS))]
+            else:
+                ids += self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+            bounds.append(len(ids))
+        return arrays.lists(np.array(ids, np.int32), np.array(bounds))
+
+
+def _word_borders(data: np.ndarray) -> np.ndarray:
+    """Places at which a byte-level tokenizer splits, as far as neighbours from Latin-1 make that certain.
+
+    They lie before a space that is not inside a run of white space, before a sentence mark that follows a letter, and
+    after a lone line break.
+    """
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_accented = (data[:-1] == 0xC3) & (data[1:] & 0xC0 == 0x80) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    is_letter[:-1] |= is_accented
+    is_letter[1:] |= is_accented
+    is_visible = is_letter | (data > 0x20) & (data < 0x7F)
+    is_mark = reduce(np.logical_or, (data == mark for mark in SENTENCE_MARKS.encode()))
+    borders = np.zeros(len(data) + 1, bool)
+    borders[1:-2] = (data[1:-1] == ord(" ")) & (is_visible[:-2] | is_letter[2:]) | is_mark[1:-1] & is_letter[:-2]
+    borders[2:-1] |= (data[1:-1] == ord("\n")) & is_visible[:-2] & is_visible[2:]
+    return borders
 
 
 def _splits_before_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens", [])
+    added, separators = definition.get("added_tokens", []), {*SENTENCE_MARKS, " ", "\n"}
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] or separators & set(token["content"]) for token in added)
     )

@@ -16,7 +16,8 @@ from morrowatt.llm.tokens import DEFAULT_VOCABULARY, Encoder
 from tests.builders import rows
 from tests.llm.samples import ODD_TEXTS, corpus, prose
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", " ", "\x1c", "a", "Zoo", "é", "'s", "'", "12", "!?", "語", "😀"]
+FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", "\u2003", "\x1c", "a", "Zoo", "é", "'s", "'", "12", "!?", "語", "😀"]
+ENDINGS = [".", ",", "\n", "\r\n", "<|endoftext|>"]
 
 
 def vocabulary(name=DEFAULT_VOCABULARY):
@@ -35,8 +36,9 @@ def plain_pieces(records, capacity):
 @pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, "word_bpe_49k.json"])
 def test_ids_are_those_of_whole_texts(name):
     chance, tokenizer, encoder = random.Random(0), Tokenizer.from_str(vocabulary(name)), Encoder(vocabulary(name), 300)
-    for size in (0, 1, 800, 800):
-        texts = ["".join(chance.choices([*FRAGMENTS, "<|endoftext|>"], k=chance.randrange(25))) for _ in range(size)]
+    for size in (0, 1, 1, 1, 5000, 5000):
+        texts = ["".join(chance.choices(FRAGMENTS + ENDINGS, k=chance.randrange(25))) for _ in range(size)]
+        texts += [f"a{chr(code)}b {chr(code)}.\n{chr(code)}  {chr(code)}" for code in range(size // 10)]
         ids, bounds = encoder.encode(pa.array(texts, pa.string()))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [ids[start:stop].tolist() for start, stop in zip(bounds, bounds[1:])] == expected
