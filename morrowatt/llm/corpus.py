@@ -32,6 +32,8 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, batch_bytes):
             yield from work(batch).to_batches()
+        # Python workers are reused, and Arrow would otherwise keep its freed buffers through all later stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
