@@ -37,8 +37,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     groups = near_duplicates(docs, shingle_words=4, max_distance=4)
     kept = _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    shared = materialize(docs.groupBy("doc_id").count().where(F.col("count") > 1), "shared-ids")
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
-    return kept.select(F.struct("*").alias("row"), copy.alias("copy")).where(F.col("copy") == 1).select("row.*")
+    rivals = kept.join(shared, "doc_id", "left_semi").select(F.struct("*").alias("row"), copy.alias("copy"))
+    alone = kept.join(shared, kept["doc_id"] == shared["doc_id"], "left_anti")
+    return alone.unionByName(rivals.where(F.col("copy") == 1).select("row.*"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
