@@ -16,6 +16,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from morrowatt.llm.arrays import small_batches
 
 MEGABYTE = 1 << 20
+# Spark keeps a record of every partition of a shuffle. Beyond this many, a task takes several blocks in turn.
+MAX_PARTITIONS = 1 << 16
 
 
 def texts(docs: DataFrame, *more: Column) -> DataFrame:
@@ -50,7 +52,7 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows in ``count`` partitions, one for each value of their column ``block``.
+    """Rows that are dealt evenly by their column ``block``, a number below ``count``.
 
     A plan that uses the same blocks several times shuffles them once.
     """
@@ -61,7 +63,7 @@ class Blocks:
     @classmethod
     def deal(cls, rows: DataFrame, count: int) -> Blocks:
         """Send each row to the block that it names."""
-        return cls(rows.repartitionById(count, "block"), count)
+        return cls(rows.repartitionById(min(count, MAX_PARTITIONS), "block"), count)
 
     @classmethod
     def of_texts(cls, rows: DataFrame, block_bytes: int) -> Blocks:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from morrowatt.llm import arrays
+from morrowatt.llm.corpus import MAX_PARTITIONS
 from morrowatt.llm.pruned_graph import PrunedGraph
 from morrowatt.runtime import materialize
 
@@ -43,7 +44,7 @@ def build_index(
     are ignored, and an empty table gives an empty index.
     """
     shards = max(1, math.ceil(vectors.count() / shard_size))
-    dealt = _usable(vectors).withColumn("shard", _bucket(shards)).repartitionById(shards, "shard")
+    dealt = _usable(vectors).withColumn("shard", _bucket(shards)).repartitionById(min(shards, MAX_PARTITIONS), "shard")
 
     def build(rows: pa.Table) -> pa.Table:
         points, node = np.unique(_matrix(rows), axis=0, return_inverse=True)
