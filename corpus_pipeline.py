@@ -7,6 +7,8 @@ whole, rows without a ``doc_id`` go, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from morrowatt.llm.quality import NeighbourVote
 from morrowatt.llm.queries import GOOD_SCORE, read_table
 from morrowatt.llm.simhash import near_duplicates
 from morrowatt.llm.suffix_array import remove_repeated_bytes
-from morrowatt.runtime import materialize
+from morrowatt.runtime import build_session, materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,7 +88,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the placed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.out)
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rejected ids are stored first, so that the planner knows their size and need not shuffle texts for a few."""
     ids = materialize(rejected.select("doc_id"), "rejected-documents")
     return docs.where(F.col("doc_id").isNotNull()).join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
+if __name__ == "__main__":
+    main()
