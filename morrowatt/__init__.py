@@ -1,3 +1,3 @@
 """Day-ahead electricity demand forecasting for many grid zones, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

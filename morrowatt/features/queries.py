@@ -97,7 +97,8 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     issues = lake.forecast_log.read().groupBy(*ISSUE).agg(F.min("issued_at").alias("as_of"))
     issues = materialize(with_area(issues, lake.zones.read()), "issues")
     hours = features_as_known(issues, *stored_histories(lake), lake.cities.read())
-    return hours.select(*ISSUE, F.col("hour_utc").alias("target_hour_utc"), "as_of", "is_complete", *table.MODEL_INPUTS)
+    target_hour = F.col("hour_utc").alias("target_hour_utc")
+    return hours.select(*ISSUE, target_hour, "as_of", "is_complete", "level_7d", *table.FEATURES)
 
 
 def _spans_without_grid(lake: Lake, temperature: DataFrame) -> DataFrame:

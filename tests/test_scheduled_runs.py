@@ -133,17 +133,19 @@ def test_queries_also_run_over_a_lake(lake, tmp_path):
     assert data_files(Path(tmp_path, "result"))
 
 
-def test_a_new_lake_gets_to_its_first_dashboard_step_by_step(spark, plausible_dir, tmp_path):
-    lake, snapshot = Lake(spark, str(tmp_path / "lake")), Lake(spark, plausible_dir)
+def test_a_new_lake_gets_to_its_first_dashboard_step_by_step(spark, snapshot_dir, plausible_dir, tmp_path):
+    lake, snapshot = Lake(spark, str(tmp_path / "lake")), Lake(spark, snapshot_dir)
     lake.import_tables(snapshot, ["zones", "grid_realtime", "weather_archive"])
     snapshot.cities.read().toPandas().to_csv(tmp_path / "cities.csv", index=False)
-    landed, too_small, adequate = ("--landing", plausible_dir), ("--trees", "1"), ("--trees", str(SMALL_SPEC.rounds))
+    landed, too_small, adequate = ("--landing", snapshot_dir), ("--trees", "1"), ("--trees", str(SMALL_SPEC.rounds))
     steps = [
         (0, "cities", str(tmp_path / "cities.csv")),
         (0, "ingest", *landed),
         (0, "build"),
         (0, "backtest", *too_small, "--start", "2025-03-01"),
         (1, "train", *too_small),
+        (0, "ingest", "--full-history", "--landing", plausible_dir),
+        (0, "build"),
         (0, "train", *adequate),
         (0, "predict", *adequate),
         (0, "publish", *landed),
