@@ -16,10 +16,10 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from morrowatt.llm import arrays
-from morrowatt.llm.corpus import broadcast_model
+from morrowatt.llm.corpus import MEGABYTE, broadcast_model
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 800_000
+REMEMBERED_BYTES = 32 * MEGABYTE
 SLOT_BITS = 22
 SENTENCE_MARKS = ".,;:!?"
 # Latin-1 letters after at most one space. The tokenizer would not split them further, so they go straight to its model.
@@ -39,13 +39,13 @@ class Encoder:
     """Gives the ids that the tokenizer gives to whole texts, without adding special tokens.
 
     A byte-level tokenizer never merges across the border of a word, so each distinct word is tokenized once, and the
-    first ``remembered_words`` are kept for later batches. Any other tokenizer gets the texts whole.
+    first ``remembered_bytes`` of words and ids are kept for later batches. Any other tokenizer gets the texts whole.
     """
 
-    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
+    def __init__(self, definition: str, remembered_bytes: int = REMEMBERED_BYTES):
         self._definition = definition
         self._by_word = _splits_before_words(json.loads(definition))
-        self._remembered = remembered_words if self._by_word else 0
+        self._remembered = remembered_bytes if self._by_word else 0
         self._tokenizer = self._slots = None
         self._words = pa.array([b""], pa.large_binary())
         self._ids = pa.array([[]], pa.list_(pa.int32()))
@@ -72,7 +72,7 @@ class Encoder:
         new, unclaimed = words.take(missed).dictionary_encode(), missed[found[missed] == 0]
         found[missed] = len(self._words) + new.indices.to_numpy()
         ids = pa.concat_arrays([self._ids, self._tokenize(new.dictionary)])
-        if len(self._words) < self._remembered:
+        if self._words.nbytes + self._ids.nbytes < self._remembered:
             self._words, self._ids = pa.concat_arrays([self._words, new.dictionary]), ids
             self._slots[slots[unclaimed]] = found[unclaimed]
         return ids.take(found)

@@ -35,7 +35,8 @@ def plain_pieces(records, capacity):
 
 @pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, "word_bpe_49k.json"])
 def test_ids_are_those_of_whole_texts(name):
-    chance, tokenizer, encoder = random.Random(0), Tokenizer.from_str(vocabulary(name)), Encoder(vocabulary(name), 300)
+    chance, tokenizer = random.Random(0), Tokenizer.from_str(vocabulary(name))
+    encoder = Encoder(vocabulary(name), remembered_bytes=10_000)
     for size in (0, 1, 1, 1, 5000, 5000):
         texts = ["".join(chance.choices(FRAGMENTS + ENDINGS, k=chance.randrange(25))) for _ in range(size)]
         texts += [f"a{chr(code)}b {chr(code)}.\n{chr(code)}  {chr(code)}" for code in range(size // 10)]
