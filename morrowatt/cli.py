@@ -15,6 +15,7 @@ from morrowatt.catalog import all_queries, run_query
 from morrowatt.forecasts.evaluation import evaluate
 from morrowatt.forecasts.issuing import predict
 from morrowatt.forecasts.log import publish
+from morrowatt.ingest.arrivals import forget_arrivals
 from morrowatt.ingest.job import SourcesFailed, ingest
 from morrowatt.models.backtests import BACKTEST_START, backtest
 from morrowatt.models.gate import with_gate
@@ -84,6 +85,7 @@ class Commands:
             raise MissingTable(f"{snapshot.folder} holds no zones")
         if self.lake.forecast_log.exists() and not self.options.replace:
             raise FileExistsError(f"{self.lake.folder} has published forecasts: pass --replace to start over")
+        forget_arrivals(self.lake)
         self.lake.import_tables(snapshot, STORED_TABLES)
         if snapshot.model_runs.exists():
             self._registry.record(with_gate(snapshot.model_runs.read()))
