@@ -5,6 +5,8 @@ Many sequences are held as one flat array with *bounds*: sequence ``i`` is ``val
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -16,6 +18,16 @@ import xxhash
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LONG_WORD_BYTES = 64
 HASH_STEP = 1 << 15
+# The numbers of two settings of the GNU C library's allocator.
+M_TRIM_THRESHOLD, M_MMAP_THRESHOLD = -1, -3
+
+
+def reuse_freed_memory() -> None:
+    """Let this process keep up to 256 MB of freed arrays. On a virtual machine, mapping them afresh can be slow."""
+    if platform.libc_ver()[0] == "glibc":
+        set_option = ctypes.CDLL(None).mallopt
+        set_option(M_MMAP_THRESHOLD, 32 << 20)
+        set_option(M_TRIM_THRESHOLD, 256 << 20)
 
 
 def table_of(schema: pa.Schema, *columns: object) -> pa.Table:

@@ -61,6 +61,7 @@ class _Ngrams:
     """The exploded n-grams of one block, each as its place among the block's distinct ``keys``."""
 
     def __init__(self, block: pa.Table, order: int):
+        arrays.reuse_freed_memory()
         data, bounds = arrays.flat_bytes(block["text"])
         words, self.bounds = arrays.word_hashes(arrays.lower_ascii(data), bounds)
         self.block = block
