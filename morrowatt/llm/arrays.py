@@ -18,6 +18,8 @@ import xxhash
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LONG_WORD_BYTES = 64
 HASH_STEP = 1 << 15
+# An Arrow view holds a value of up to this many bytes itself, and points to a longer one.
+INLINE_BYTES = 12
 # The numbers of two settings of the GNU C library's allocator.
 M_TRIM_THRESHOLD, M_MMAP_THRESHOLD = -1, -3
 
@@ -94,6 +96,18 @@ def binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def byte_slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Slices of under 2 GB of bytes as a binary column, without a Python object for each. They may overlap."""
+    # A view is four numbers: the size, the first four bytes, a buffer's number and the start within that buffer.
+    views = np.zeros((len(starts), 4), "<u4")
+    views[:, 0], views[:, 1], views[:, 3] = sizes, eight_bytes(data)[starts], starts
+    short, places = np.flatnonzero(sizes <= INLINE_BYTES), np.arange(INLINE_BYTES)
+    inline = data.take(starts[short, None] + places, mode="clip")
+    views.view(np.uint8)[short, 4:] = inline * (places < sizes[short, None])
+    buffers = [None, pa.py_buffer(views), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary_view(), len(starts), buffers).cast(pa.large_binary())
+
+
 def true_runs(mask: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The starts and stops of the runs of true values within each sequence, and which runs each sequence has."""
     first, last = mask.copy(), mask.copy()

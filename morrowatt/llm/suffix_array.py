@@ -78,10 +78,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     """
     changes = np.flatnonzero(text[:-1] != text[1:])
     smaller = np.append(np.repeat(text[changes] < text[changes + 1], np.diff(changes, prepend=-1)), True)
-    starts, data = np.flatnonzero(smaller), text.astype(np.uint8).tobytes()
-    stops = starts + _suffix_lengths(text)[starts]
-    suffixes = pa.array([data[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())], pa.large_binary())
-    directly_sorted = _by_first_byte(text, starts[pc.array_sort_indices(suffixes).to_numpy()])
+    directly_sorted = _by_first_byte(text, _sort_directly(text, np.flatnonzero(smaller)))
 
     induced, order = defaultdict(list), []
 
@@ -99,17 +96,37 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """How many bytes each suffix in ``order`` shares with the one before it; 0 for the first."""
-    loads, lengths = arrays.eight_bytes(text.astype(np.uint8)).copy(), _suffix_lengths(text)[order]
-    most, shared = np.minimum(lengths, np.roll(lengths, 1)), np.zeros(len(order), np.int64)
+    """How many bytes each suffix in ``order`` shares with the one before it; 0 for the first.
+
+    Neighbours that follow equal bytes need no comparison: their match ends where that of their predecessors does
+    (Kärkkäinen et al., 2009). So a long repeat is compared once, not once for each of its bytes.
+    """
+    loads, lengths, preceding = arrays.eight_bytes(text.astype(np.uint8)).copy(), _suffix_lengths(text), text[order - 1]
+    compared = np.flatnonzero((preceding[:-1] != preceding[1:]) | (preceding[1:] == END))
+    others, starts = order[compared], order[compared + 1]
+    most, shared = np.minimum(lengths[starts], lengths[others]), np.zeros(len(starts), np.int64)
     pairs, depth = np.flatnonzero(most), 0
     while len(pairs):
-        difference = loads[order[pairs] + depth] ^ loads[order[pairs - 1] + depth]
+        difference = loads[starts[pairs] + depth] ^ loads[others[pairs] + depth]
         equal_bytes = np.bitwise_count(~difference & (difference - np.uint64(1))) // 8
         shared[pairs] += equal_bytes
         depth += 8
         pairs = pairs[(equal_bytes == 8) & (most[pairs] > depth)]
-    return np.minimum(shared, most)
+    match_ends = np.arange(len(text))
+    match_ends[starts] += np.minimum(shared, most)
+    return np.maximum.accumulate(match_ends)[order] - order
+
+
+def _sort_directly(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sort suffixes, given by ascending starts, by comparing their bytes. Equal ones keep their order.
+
+    Sorting their first bytes as numbers is cheap, and leaves the comparison sort with nearly sorted input.
+    """
+    data, lengths, start_bits = text.astype(np.uint8), _suffix_lengths(text), len(text).bit_length()
+    unused_bits = np.maximum(64 - 8 * lengths[starts], start_bits).view(np.uint64)
+    heads = arrays.eight_bytes(data)[starts].byteswap() >> unused_bits << unused_bits
+    starts = np.sort(heads | starts.view(np.uint64)).view(np.int64) & ((1 << start_bits) - 1)
+    return starts[pc.array_sort_indices(arrays.byte_slices(data, starts, lengths[starts])).to_numpy()]
 
 
 def _suffix_lengths(text: np.ndarray) -> np.ndarray:

@@ -125,6 +125,24 @@ def test_suffix_array_and_common_prefixes_equal_plain_sorting(alphabet):
         assert common_prefixes(text, order).tolist() == [0, *shared]
 
 
+def test_suffix_array_of_long_repeats_and_of_strings_that_differ_only_in_trailing_zeros():
+    passage = prose(1, 30).encode()
+    strings = [passage, b"<" + passage, passage, passage[:90] + b"!", b"ab" * 70, b"ab\0\0", b"ab", b"ab\0", b"ab"]
+    suffixes = [string[start:] for string in strings for start in range(len(string) + 1)]
+    text = terminated(np.frombuffer(b"".join(strings), np.uint8), arrays.bounds_of(list(map(len, strings))))
+    order = suffix_array(text)
+    assert order.tolist() == sorted(range(len(suffixes)), key=suffixes.__getitem__)
+    shared = [len(os.path.commonprefix([suffixes[a], suffixes[b]])) for a, b in zip(order, order[1:])]
+    assert common_prefixes(text, order).tolist() == [0, *shared]
+
+
+def test_overlapping_byte_slices_of_every_size():
+    data = bytes(range(200, 230))
+    spans = [(start, size) for start in range(len(data)) for size in range(len(data) - start + 1)]
+    column = arrays.byte_slices(np.frombuffer(data, np.uint8), *np.array(spans).T)
+    assert column.to_pylist() == [data[start : start + size] for start, size in spans]
+
+
 def test_every_window_lies_in_exactly_one_of_few_pieces():
     data = np.frombuffer(prose(1, 30_000).encode(), np.uint8)
     bounds = np.array([0, 50, 50, 150, 70_000, len(data)])
