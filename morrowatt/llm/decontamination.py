@@ -19,6 +19,8 @@ from morrowatt.runtime import materialize
 BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 # How many of an item's MinHash values every match holds at least. More values let fewer chance candidates through.
 CERTAIN_HITS = 2
+# A hash of the text tells apart rows that share an id.
+ROW = ("doc_id", "text_hash")
 
 
 def find_contamination(
@@ -35,9 +37,9 @@ def find_contamination(
 
     Returns one row per match: ``doc_id``, ``item_id``, ``item_shingles``, ``shared_shingles`` and ``containment``. A
     containment equal to the threshold matches. A text that is null, empty or shorter than a shingle matches nothing,
-    and long texts are searched whole. Rows that share a ``doc_id`` are one document, and rows without one are left
-    out. Repeated items count once, and an item without an id is searched for like any other. Other columns are
-    ignored, and an empty table gives no rows.
+    and long texts are searched whole. Rows that share a ``doc_id`` are searched apart and their best match with an
+    item counts; rows without one are left out. Repeated items count once, and an item without an id is searched for
+    like any other. Other columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
@@ -49,7 +51,7 @@ def find_contamination(
     is_small = sum(partition.shingles for partition in partitions) <= broadcast_shingles
     lookup = F.broadcast if is_small else lambda rows: rows
 
-    docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).where(F.col("doc_id").isNotNull())
     ceilings = [F.when(F.col("doc_size") >= partition.needed, F.lit(partition.ceiling)) for partition in partitions]
     candidates = _candidates(docs, items, shingle_words, F.array_max(F.array(*ceilings).cast("array<long>")), lookup)
     return _verify(docs, items, materialize(candidates, "contamination-candidates"), shingle_words, lookup)
@@ -78,16 +80,16 @@ def _sketch_items(benchmark: DataFrame, shingle_words: int, threshold: float) ->
 def _candidates(
     docs: DataFrame, items: DataFrame, shingle_words: int, ceiling: Column, lookup: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The pairs of ``doc_id`` and ``item`` whose sketches share as many values as a match must."""
+    """The pairs of a row and an ``item`` whose sketches share as many values as a match must."""
     least_hits = (F.size("sketch") - (F.col("size") - F.col("needed"))).alias("least_hits")
     index = items.select("item", "needed", least_hits, F.explode("sketch").alias("hash"))
-    sized = docs.select("doc_id", _words()).withColumn("doc_size", F.size("words") - shingle_words + 1)
+    sized = docs.select(*ROW, _words()).withColumn("doc_size", F.size("words") - shingle_words + 1)
     sized = sized.withColumn("ceiling", ceiling)
-    shingles = sized.select("doc_id", "doc_size", "ceiling", F.explode(_shingles(shingle_words)).alias("shingle"))
+    shingles = sized.select(*ROW, "doc_size", "ceiling", F.explode(_shingles(shingle_words)).alias("shingle"))
     sketches = shingles.withColumn("hash", _hashed(F.col("shingle"))).where(F.col("hash") <= F.col("ceiling"))
     hits = sketches.join(lookup(index), "hash").where(F.col("doc_size") >= F.col("needed"))
-    hits = hits.groupBy("doc_id", "item", "least_hits").count()
-    return hits.where(F.col("count") >= F.col("least_hits")).select("doc_id", "item")
+    hits = hits.groupBy(*ROW, "item", "least_hits").count()
+    return hits.where(F.col("count") >= F.col("least_hits")).select(*ROW, "item")
 
 
 def _verify(
@@ -97,16 +99,17 @@ def _verify(
     shingle_words: int,
     lookup: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Count, by their text, the shingles of each candidate item that its document has."""
-    suspects = docs.join(candidates, "doc_id", "left_semi").select("doc_id", _words())
-    present = suspects.select("doc_id", F.explode(_shingles(shingle_words)).alias("words"))
-    present = present.select("doc_id", _joined(shingle_words)(F.col("words")).alias("shingle"))
+    """Count, by their text, the shingles of each candidate item that its row has."""
+    suspects = docs.join(candidates, "doc_id", "left_semi").select(*ROW, _words())
+    present = suspects.select(*ROW, F.explode(_shingles(shingle_words)).alias("words"))
+    present = present.select(*ROW, _joined(shingle_words)(F.col("words")).alias("shingle"))
     known = items.select(F.explode("shingles").alias("shingle")).select(F.xxhash64("shingle").alias("hash"))
     present = present.join(lookup(known), F.xxhash64("shingle") == F.col("hash"), "left_semi").distinct()
     wanted = candidates.join(items, "item").withColumn("shingle", F.explode("shingles"))
-    shared = wanted.join(present, ["doc_id", "shingle"], "left_semi")
-    counts = shared.groupBy("doc_id", "item", "item_id", "size", "needed").count()
-    return counts.where(F.col("count") >= F.col("needed")).select(
+    shared = wanted.join(present, [*ROW, "shingle"], "left_semi")
+    counts = shared.groupBy(*ROW, "item", "item_id", "size", "needed").count().where(F.col("count") >= F.col("needed"))
+    best = counts.groupBy("doc_id", "item", "item_id", "size").agg(F.max("count").alias("count"))
+    return best.select(
         "doc_id",
         "item_id",
         F.col("size").cast("long").alias("item_shingles"),
