@@ -11,12 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from morrowatt.runtime import materialize
 
-BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+# The range comes first because it is much cheaper to test than the Unicode category that also holds it.
+WORD = r"[a-z\p{L}\p{M}\p{N}]+"
+LEAST_HASH = -(1 << 63)
 # How many of an item's MinHash values every match holds at least. More values let fewer chance candidates through.
 CERTAIN_HITS = 2
 # A hash of the text tells apart rows that share an id.
@@ -52,8 +54,7 @@ def find_contamination(
     lookup = F.broadcast if is_small else lambda rows: rows
 
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).where(F.col("doc_id").isNotNull())
-    ceilings = [F.when(F.col("doc_size") >= partition.needed, F.lit(partition.ceiling)) for partition in partitions]
-    candidates = _candidates(docs, items, shingle_words, F.array_max(F.array(*ceilings).cast("array<long>")), lookup)
+    candidates = _candidates(docs, items, shingle_words, _ceiling(partitions), lookup)
     return _verify(docs, items, materialize(candidates, "contamination-candidates"), shingle_words, lookup)
 
 
@@ -77,6 +78,15 @@ def _sketch_items(benchmark: DataFrame, shingle_words: int, threshold: float) ->
     return items.withColumns({"needed": needed("size"), "sketch": sketch}).drop("words", "hashes")
 
 
+def _ceiling(partitions: list[Row]) -> Column:
+    """The highest ceiling among the partitions whose items a document of ``doc_size`` shingles can contain.
+
+    It must never be null: the optimizer would test for that at the scan, and split each text again per partition.
+    """
+    ceilings = [F.when(F.col("doc_size") >= partition.needed, F.lit(partition.ceiling)) for partition in partitions]
+    return F.coalesce(F.array_max(F.array(*ceilings).cast("array<long>")), F.lit(LEAST_HASH))
+
+
 def _candidates(
     docs: DataFrame, items: DataFrame, shingle_words: int, ceiling: Column, lookup: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -120,7 +130,7 @@ def _verify(
 
 def _words() -> Column:
     text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return F.array_remove(F.split(text, BETWEEN_WORDS), "").alias("words")
+    return F.regexp_extract_all(text, F.lit(WORD), 0).alias("words")
 
 
 def _shingles(shingle_words: int) -> Column:
