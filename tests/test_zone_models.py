@@ -10,7 +10,7 @@ from morrowatt.functions.metrics import mape
 from morrowatt.models.gate import Gate
 from morrowatt.models.registry import Registry
 from morrowatt.models.zone_models import predict_per_zone, saved_zone_models, train_per_zone
-from morrowatt.models.zone_trees import apply_trees, fit_trees
+from morrowatt.models.zone_trees import apply_trees, fit_trees, tree_outputs
 from tests.awkward import HEALTHY, ISSUED_TODAY
 from tests.builders import NOW, SMALL_SPEC, result_of, rows
 from tests.comparing import assert_has_rows
@@ -28,6 +28,21 @@ def test_the_trees_in_a_task_are_those_that_mllib_grows(spark):
     assert list(apply_trees(inputs, *trees)[:100]) == pytest.approx([fitted.predict(row) for row, *_ in examples[:100]])
 
 
+@pytest.mark.parametrize("depth", [1, 6, 9])
+def test_each_tree_gives_the_leaf_that_a_walk_from_its_root_reaches(depth):
+    draw, inner = np.random.default_rng(0), 2**depth - 1
+    inputs, leaves = draw.integers(0, 4, (101, 3)).astype(float), draw.normal(size=(2, inner + 1))
+    features, thresholds = draw.integers(0, 3, (2, inner)), draw.choice([0, 1, 2, np.inf], (2, inner))
+
+    def walk(tree, row, node=0):
+        while node < inner:
+            node = 2 * node + 1 + int(row[features[tree, node]] > thresholds[tree, node])
+        return leaves[tree, node - inner]
+
+    expected = [[walk(tree, row) for row in inputs] for tree in range(2)]
+    assert [list(output) for output in tree_outputs(inputs, features, thresholds, leaves)] == expected
+
+
 def test_too_few_rows_to_split_give_their_weighted_mean():
     inputs, target, weight = np.array([[1.0], [2.0]]), np.array([1.0, 5.0]), np.array([3.0, 1.0])
     trees = fit_trees(inputs, target, weight, rounds=3, rate=0.1, depth=6, min_leaf_rows=40, bins=8)
