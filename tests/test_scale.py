@@ -8,6 +8,7 @@ from morrowatt.catalog import run_query
 from morrowatt.features.demand import with_demand_features
 from morrowatt.features.table import build_features
 from morrowatt.functions.clock import from_hour_number
+from morrowatt.operators.blocks import HOURS_PER_TASK, HourBlocks, series_spans
 from morrowatt.operators.ranking import in_even_ranges
 from morrowatt.runtime import materialize
 from morrowatt.warehouse.staging import most_final
@@ -89,6 +90,15 @@ def test_one_long_series_is_spread_over_all_tasks(fixed_partitions):
     assert len(tasks) == 8 and max(task.n for task in tasks) < 130_000 / 4
 
 
+@pytest.mark.parametrize("waves", [1, 3])
+def test_resampling_takes_more_tasks_as_the_hours_grow_however_few_bytes_they_fill(spark, waves):
+    tasks = waves * spark.sparkContext.defaultParallelism
+    ends = F.explode(F.lit([1, HOURS_PER_TASK]).cast("array<long>")).alias("hour")
+    points = spark.range(tasks).select("id", ends).withColumn("hour_utc", from_hour_number("hour"))
+    hourly = HourBlocks(["id"]).resample(points, series_spans(points, ["id"]), {"mean": F.avg("hour")})
+    assert hourly.rdd.getNumPartitions() == tasks
+
+
 def test_an_instant_sent_a_million_times_becomes_one_row(spark):
     constants = {"zone_id": 1, "nature_rank": 3, "local_time_matches": True, "source": "realtime"}
     versions = spark.range(1_000_000).toDF("row_id").withColumns({name: F.lit(v) for name, v in constants.items()})
