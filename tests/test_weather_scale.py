@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from morrowatt.functions.clock import from_hour_number
 from morrowatt.runtime import materialize
 from morrowatt.warehouse.marts import weighted_by_area
+from morrowatt.warehouse.staging import MAX_READINGS_PER_TASK, best_temperatures
 
 
 def readings(spark, count, cities):
@@ -19,3 +20,10 @@ def test_stored_readings_are_not_broadcast_to_the_city_list(spark, capsys):
     assert means.collect() == [(1.5, 300_000)]
     means.explain()
     assert "BuildLeft" not in capsys.readouterr().out
+
+
+def test_more_readings_are_staged_by_more_tasks(spark):
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    archive = readings(spark, tasks * MAX_READINGS_PER_TASK // 2 + 1, 1000)
+    staged = best_temperatures(archive, archive.limit(0).withColumn("issued", F.current_date()))
+    assert staged.rdd.getNumPartitions() == tasks
