@@ -1,5 +1,6 @@
 """The shared model's trees: how they are grown over the cluster, applied and saved."""
 
+import gc
 import pickle
 import time
 import timeit
@@ -67,6 +68,19 @@ def test_a_block_from_the_cache_is_tallied_as_fast_as_a_fresh_one():
     assert cached < 3 * fresh
 
 
+def test_a_worker_does_not_walk_its_libraries_after_each_tally(spark):
+    edges = [np.array([0.5])]
+    layout, limit = layout_of(edges), 30_000
+    block = packed([np.arange(100) % 2], edges, layout), np.ones(100, dtype=complex)
+
+    def watched(_):
+        assert len(gc.get_objects()) < limit
+        yield block
+
+    blocks = spark.sparkContext.parallelize(range(2), 2).mapPartitions(watched)
+    assert len(boosting._next_trees(blocks, layout, [1.0], replace(SPEC, depth=1))) == 1
+
+
 def test_a_small_fit_takes_fewer_jobs_than_trees(spark, hours):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", "small-fit")
     model = SharedModel.fit(hours, replace(SPEC, rounds=25))
