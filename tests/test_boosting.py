@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from morrowatt.features.training import TrainingSet
 from morrowatt.models import boosting
 from morrowatt.models.histograms import layout_of, packed, tally
-from morrowatt.models.shared import SharedModel, row_weight
+from morrowatt.models.shared import SharedModel, fit_all, row_weight
 from morrowatt.models.spec import ModelSpec
 from morrowatt.models.store import ModelStore
 from morrowatt.sources.storage import Storage
@@ -81,6 +81,29 @@ def test_a_worker_does_not_walk_its_libraries_after_each_tally(spark):
     assert len(boosting._next_trees(blocks, layout, [1.0], replace(SPEC, depth=1))) == 1
 
 
+def test_fits_side_by_side_share_the_cores_and_grow_the_same_trees(spark, hours, monkeypatch):
+    spec, tasks, next_trees = replace(SPEC, rounds=2, depth=2), [], boosting._next_trees
+    cores, alone = spark.sparkContext.defaultParallelism, SharedModel.fit(hours, spec)
+
+    def recording(blocks, layout, steps, own_spec):
+        if own_spec == spec:
+            tasks.append(blocks.getNumPartitions())
+        return next_trees(blocks, layout, steps, own_spec)
+
+    monkeypatch.setattr(boosting, "boosting_tasks", lambda _, size: 3 * cores if size == 900 else 1)
+    monkeypatch.setattr(boosting, "_next_trees", recording)
+    for model in fit_all(spark, [(hours, spec)] * 4):
+        assert all(np.allclose(own, expected) for own, expected in zip(model.trees, alone.trees))
+    assert set(tasks) == {max(2, (cores + 1) // 2)}
+
+
+def test_fits_run_in_even_waves_that_the_cache_holds(spark):
+    room = spark.sparkContext.defaultParallelism * boosting.MAX_ROWS_PER_TASK
+    fits = [[], [1] * 5, [1] * 10, [room // 4] * 5, [room] * 8]
+    assert [boosting.fits_at_once(spark, sizes) for sizes in fits] == [1, 5, 5, 3, 1]
+    assert boosting.shared_tasks(spark, room, 8) == spark.sparkContext.defaultParallelism
+
+
 def test_a_small_fit_takes_fewer_jobs_than_trees(spark, hours):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", "small-fit")
     model = SharedModel.fit(hours, replace(SPEC, rounds=25))
