@@ -18,11 +18,13 @@ from morrowatt.models.gate import with_gate
 from morrowatt.models.registry import Registry, current_runs
 from morrowatt.models.spec import ModelSpec
 from morrowatt.models.training import ensure_model, train
+from morrowatt.operators.blocks import series_spans, tasks_for
 from morrowatt.operators.pruning import earliest
 from morrowatt.runtime import concurrently
 from morrowatt.sources import schemas
 from morrowatt.sources.lake import SNAPSHOT_TIME, Lake
 from morrowatt.warehouse.marts import Marts, lake_hourly_grid, with_temperature
+from morrowatt.warehouse.staging import measured_instants
 
 
 def predict_day_ahead(
@@ -137,7 +139,9 @@ def monthly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_baseline_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wrong "same hour last week" was, per zone and local day, over the whole history."""
-    return scoring.naive_daily_scores(lake_hourly_grid(Lake(spark, data_dir)))
+    lake = Lake(spark, data_dir)
+    tasks = tasks_for(series_spans(measured_instants(lake), ["zone_id"], "date_heure"))
+    return scoring.naive_daily_scores(lake_hourly_grid(lake), tasks)
 
 
 def check_issue_hours(spark: SparkSession, data_dir: str) -> DataFrame:
