@@ -1,9 +1,12 @@
 """How hourly rows are dealt out to the tasks that look back over them."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from morrowatt.features.table import lagged_axis, zone_spans
 from morrowatt.forecasts.scoring import naive_daily_scores
 from morrowatt.functions.clock import from_hour_number
+from morrowatt.operators.blocks import HOURS_PER_TASK
 
 
 def grid_of(hours):
@@ -12,6 +15,14 @@ def grid_of(hours):
     return filled.withColumn("hour_utc", from_hour_number("hour"))
 
 
+@pytest.mark.parametrize("waves", [1, 2])
+def test_lags_take_more_tasks_as_the_hours_grow_however_few_bytes_they_fill(spark, waves):
+    tasks = waves * spark.sparkContext.defaultParallelism
+    ends = F.explode(F.lit([1, HOURS_PER_TASK]).cast("array<long>"))
+    grid = grid_of(spark.range(tasks).toDF("zone_id").withColumn("hour", ends))
+    assert lagged_axis(grid, zone_spans(grid, grid)).rdd.getNumPartitions() == tasks
+
+
 def test_naive_scores_are_the_same_over_the_tasks_asked_for(spark, capsys):
     grid = grid_of(spark.range(5000).toDF("hour").withColumn("zone_id", F.lit(1)))
     grid = grid.withColumn("consumption_mw", F.pow(2, F.col("hour") % 5))
