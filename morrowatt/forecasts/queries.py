@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from morrowatt.features.demand import LOOK_BACK_HOURS, with_demand_features
-from morrowatt.features.table import demand_axis, zone_spans
+from morrowatt.features.demand import LOOK_BACK_HOURS
+from morrowatt.features.table import lagged_axis, stored_spans
 from morrowatt.forecasts import audit, scoring
 from morrowatt.forecasts.evaluation import evaluate_log
 from morrowatt.forecasts.issuing import TargetDay
@@ -175,7 +175,7 @@ def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     first_target = hour_number(earliest(lake.forecast_log.read(), "target_hour_utc"))
     marts = Marts.derive(lake, since=from_hour_number(first_target - LOOK_BACK_HOURS))
-    lagged = with_demand_features(demand_axis(marts.grid, zone_spans(marts.grid, marts.temperature)))
+    lagged = lagged_axis(marts.grid, stored_spans(marts))
     return audit.input_shift(lake.forecast_log.read(), with_temperature(lagged, marts.temperature))
 
 
