@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from morrowatt.features.training import TrainingSet
 from morrowatt.models import boosting
-from morrowatt.models.histograms import layout_of, packed, tally
+from morrowatt.models.histograms import grow_tree, layout_of, packed, tally
 from morrowatt.models.shared import SharedModel, fit_all, row_weight
 from morrowatt.models.spec import ModelSpec
 from morrowatt.models.store import ModelStore
@@ -104,6 +104,14 @@ def test_fits_run_in_even_waves_that_the_cache_holds(spark):
     assert boosting.shared_tasks(spark, room, 8) == spark.sparkContext.defaultParallelism
 
 
+def test_of_equally_good_cuts_the_middle_of_the_widest_gap_is_taken():
+    edges, side = [np.arange(15) + 0.5] * 2, np.arange(100) % 2
+    layout = layout_of(edges)
+    block = packed([7 + side, 2 + 9 * side], edges, layout), 1 + 1j * side
+    tree = grow_tree(partial(tally, [block], layout), 1.0, depth=1, min_leaf_rows=40)
+    assert [part.tolist() for part in tree] == [[1], [6], [0, 1]]
+
+
 def test_a_small_fit_takes_fewer_jobs_than_trees(spark, hours):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", "small-fit")
     model = SharedModel.fit(hours, replace(SPEC, rounds=25))
