@@ -68,6 +68,33 @@ def test_a_block_from_the_cache_is_tallied_as_fast_as_a_fresh_one():
     assert cached < 3 * fresh
 
 
+def test_one_word_is_tallied_over_several_blocks_before_the_next():
+    edges, read = [np.linspace(0, 1, 63)] * 4, []
+    layout = layout_of(edges)
+
+    class Watched(np.ndarray):
+        def __getitem__(self, word):
+            read.append(word)
+            return np.asarray(self)[word]
+
+    block = packed(np.zeros((4, 10)), edges, layout).view(Watched), np.ones(10, dtype=complex)
+    tally([block] * 3, layout, *np.zeros((3, 0), dtype=int))
+    assert read == [0, 0, 0, 1, 1, 1]
+
+
+@pytest.mark.parametrize("depth", [6, 8])
+def test_the_leaves_over_many_blocks_are_the_means_of_their_rows(depth):
+    edges, inputs = [np.linspace(0, 1, 63)] * 4, np.random.default_rng(0).random((4, 20_000))
+    layout, target = layout_of(edges), np.sin(5 * inputs).sum(axis=0)
+    blocks = list(zip(np.hsplit(packed(inputs, edges, layout), 40), np.split(1 + 1j * target, 40)))
+    features, cuts, leaves = grow_tree(partial(tally, blocks, layout), 1.0, depth, min_leaf_rows=40)
+    bins, node = np.searchsorted(edges[0], inputs), np.zeros(20_000, dtype=int)
+    for _ in range(depth):
+        node = 2 * node + 1 + (bins[features[node], np.arange(20_000)] > cuts[node])
+    reached = np.unique(node)
+    assert leaves[reached - len(features)] == pytest.approx([target[node == leaf].mean() for leaf in reached])
+
+
 def test_a_worker_does_not_walk_its_libraries_after_each_tally(spark):
     edges = [np.array([0.5])]
     layout, limit = layout_of(edges), 30_000
