@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from morrowatt.functions.clock import from_hour_number
 from morrowatt.operators.dealing import ROWS_PER_TASK, in_bounded_tasks
+from morrowatt.quality import suite
 from morrowatt.warehouse import staging
+from morrowatt.warehouse.marts import Marts
 
 SIZE = ROWS_PER_TASK + 2
 
@@ -38,3 +40,16 @@ def test_no_task_ranks_a_whole_large_split_or_all_copies_of_an_instant(spark, mo
     staged = staging.most_final(versions_of(session, F.col("row_id") % instants, splits))
     assert staged.agg(F.count("*"), F.min("row_id")).first() == (instants, SIZE - instants)
     assert largest_task(*ranked) < 0.75 * ROWS_PER_TASK
+
+
+def test_the_data_tests_deal_a_large_split_out_before_they_count_its_keys(spark, capsys):
+    points = versions_of(spark, F.greatest("row_id", F.lit(1)), 1).withColumn("zone_id", F.shiftright("row_id", 16))
+    hours = points.withColumnRenamed("ts_utc", "hour_utc")
+    weather = spark.createDataFrame([], "city string, area_id long, hour_utc timestamp, temperature_c double")
+    staged, marts = staging.Staged(points, weather, weather), Marts(hours, weather, zones=None)
+    relations = list(suite._suite(staged, marts, faults=None, check_freshness=True))
+    for _, counted, _, _ in (relations[1], relations[4]):
+        counted.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Exchange") == 1 and "Aggregate" not in plan.partition("Exchange")[2]
+        assert [key.rows for key in counted.where("rows > 1").collect()] == [2]
