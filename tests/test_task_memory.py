@@ -42,6 +42,13 @@ def test_no_task_ranks_a_whole_large_split_or_all_copies_of_an_instant(spark, mo
     assert largest_task(*ranked) < 0.75 * ROWS_PER_TASK
 
 
+def test_evenly_spread_instants_are_ranked_in_the_bounded_tasks_of_one_shuffle(spark, capsys):
+    staged = staging.most_final(versions_of(spark, F.col("row_id") % (SIZE // 2), 1))
+    staged.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan
+
+
 def test_the_data_tests_deal_a_large_split_out_before_they_count_its_keys(spark, capsys):
     points = versions_of(spark, F.greatest("row_id", F.lit(1)), 1).withColumn("zone_id", F.shiftright("row_id", 16))
     hours = points.withColumnRenamed("ts_utc", "hour_utc")
