@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from morrowatt.features.training import TrainingSet
 from morrowatt.models import boosting
-from morrowatt.models.histograms import grow_tree, layout_of, packed, tally
+from morrowatt.models.histograms import corrected, grow_ahead, grow_tree, layout_of, packed, tally
 from morrowatt.models.shared import SharedModel, fit_all, row_weight
 from morrowatt.models.spec import ModelSpec
 from morrowatt.models.store import ModelStore
@@ -139,6 +139,31 @@ def test_of_equally_good_cuts_the_middle_of_the_widest_gap_is_taken():
     assert [part.tolist() for part in tree] == [[1], [6], [0, 1]]
 
 
+def wavy_blocks():
+    edges, inputs = [np.linspace(0, 1, 63)] * 4, np.random.default_rng(0).random((4, 20_000))
+    layout, target = layout_of(edges), np.sin(5 * inputs).sum(axis=0)
+    return list(zip(np.hsplit(packed(inputs, edges, layout), 2), np.split(1 + 1j * target, 2))), layout
+
+
+def test_guessed_first_splits_save_jobs_and_change_no_tree(spark):
+    (blocks, layout), steps = wavy_blocks(), [0.1] * 4
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "guessing")
+    trees = boosting._next_trees(spark.sparkContext.parallelize(blocks, 2), layout, steps, replace(SPEC, depth=3))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("guessing")) < 3 * len(trees)
+    for step, tree in zip(steps, trees, strict=True):
+        expected = grow_tree(partial(tally, blocks, layout), step, depth=3, min_leaf_rows=40)
+        assert all(np.allclose(own, plain) for own, plain in zip(tree, expected))
+        blocks = [corrected(block, layout, [expected]) for block in blocks]
+
+
+@pytest.mark.parametrize("cut", [3, 63])
+def test_a_wrong_guess_at_the_first_split_is_dropped(cut):
+    tally_all = partial(tally, *wavy_blocks())
+    tree, _ = grow_ahead(tally_all, 1.0, 4, 40, guess=(np.array([2]), np.array([cut])))
+    assert all(np.allclose(own, plain) for own, plain in zip(tree, grow_tree(tally_all, 1.0, 4, 40)))
+
+
 def test_a_small_fit_takes_fewer_jobs_than_trees(spark, hours):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", "small-fit")
     model = SharedModel.fit(hours, replace(SPEC, rounds=25))
