@@ -43,8 +43,8 @@ def test_no_task_ranks_a_whole_large_split_or_all_copies_of_an_instant(spark, mo
 
 
 def test_evenly_spread_instants_are_ranked_in_the_bounded_tasks_of_one_shuffle(spark, capsys):
-    staged = staging.most_final(versions_of(spark, F.col("row_id") % (SIZE // 2), 1))
-    staged.explain()
+    versions = versions_of(spark, F.shiftright("row_id", 2), 1).withColumn("zone_id", F.col("row_id") % 2)
+    staging.most_final(versions).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan
 
